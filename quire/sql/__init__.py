@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) for results that plain SQL can state.
+
+Each ``<name>.sql`` file computes the same rows as the library result of that name over the
+store tables registered as views under their table names. Tests compare the two; the Spark
+code never runs this SQL.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}
