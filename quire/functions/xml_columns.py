@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from quire.functions import xmldoc
 from quire.functions.xmldoc import decode_document, scan_document
@@ -45,7 +46,7 @@ def parse_xml(content: Column, wanted: dict[str, str | None] | None = None,
     return _parse.asNondeterministic()(content)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _decode(contents: pd.Series) -> pd.Series:
     return pd.Series([None if data is None else decode_document(bytes(data)) for data in contents])
 

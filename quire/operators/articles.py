@@ -52,15 +52,16 @@ ARTICLE_ROW_COLUMNS = (JOURNAL_COLUMNS + ["pmid", "pmc", "articleTitle"] + AUTHO
                        + ["volume", "issue", "fpage", "lpage"])
 AUTHOR_TYPE = "array<struct<surname:string,givenNames:string,email:string>>"
 
-_NODES = F.col("doc.nodes")
+def _nodes() -> Column:
+    return F.col("doc.nodes")
 
 
 def _at(path: str) -> Column:
-    return F.filter(_NODES, lambda n: n["path"] == F.lit(path))
+    return F.filter(_nodes(), lambda n: n["path"] == F.lit(path))
 
 
 def _keyed(path: str, key: str) -> Column:
-    return F.filter(_NODES, lambda n: (n["path"] == F.lit(path)) & (n["key"] == F.lit(key)))
+    return F.filter(_nodes(), lambda n: (n["path"] == F.lit(path)) & (n["key"] == F.lit(key)))
 
 
 def _first_text(nodes: Column) -> Column:
@@ -77,7 +78,7 @@ def _joined_text(nodes: Column) -> Column:
 
 def _child_text(parent: Column, path: str) -> Column:
     """Text of the first node at ``path`` inside ``parent``; null when there is none."""
-    return _first_text(F.filter(_NODES, lambda n: (n["path"] == F.lit(path))
+    return _first_text(F.filter(_nodes(), lambda n: (n["path"] == F.lit(path))
                                 & F.array_contains(n["anc"], parent.getField("id"))))
 
 
