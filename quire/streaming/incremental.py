@@ -20,9 +20,10 @@ from quire.sources.sinks import write_pairs
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Rows of ``<folder>/<name>.parquet`` and of any later ``name`` files, as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Rows of the files ``<folder>/<name>*.parquet``, present and arriving later, as a stream."""
+    pattern = f"{name}*.parquet"
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
