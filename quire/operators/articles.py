@@ -168,9 +168,13 @@ def distinct_authors(files: DataFrame) -> Split:
 
 
 def article_table(parsed_rows: DataFrame) -> DataFrame:
-    """Per document: path, every journal, article and date column, and its distinct authors."""
-    return parsed_rows.select("path", *journal_columns(), *article_columns(), *date_columns(),
-                              distinct_author_list().alias("authors"))
+    """Per document: path, every journal, article and date column, and its distinct authors.
+
+    The columns come out of a one-row generator, so filters that Catalyst infers later (such as
+    a non-empty author list before an explode) cannot be pushed below it and copy its work.
+    """
+    columns = [*journal_columns(), *article_columns(), *date_columns(), distinct_author_list().alias("authors")]
+    return parsed_rows.select("path", F.inline(F.array(F.struct(*columns))))
 
 
 def explode_authors(articles: DataFrame, keep_authorless: bool = False) -> DataFrame:

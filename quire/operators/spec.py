@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quire.functions.columns import lenient_date_millis
-from quire.operators.documents import Split, cached, parse_documents, split_parsed
+from quire.operators.documents import Split, cached, parse_documents
 
 FIELD_TYPES = ("STRING", "INT", "DATE_YYYY_MM_DD")
 MAX_SPEC_ROWS = 10_000
@@ -116,30 +116,96 @@ def field_column(xml: Column, field: Field) -> Column:
     return lenient_date_millis(F.xpath_string(xml, path))
 
 
+# Joins the values of several fields in one XPath result. U+0001 is not allowed anywhere in an
+# XML 1.0 document, so it cannot occur inside a value.
+SEPARATOR = "\u0001"
+INT_MIN, INT_MAX = -2 ** 31, 2 ** 31 - 1
+
+
+def _as_string(field: Field) -> str:
+    return f"string(number({field.x_path}))" if field.type == "INT" else f"string({field.x_path})"
+
+
+def fused_expression(fields: list[Field]) -> str:
+    """One XPath whose string value holds every field's value, separated by ``SEPARATOR``."""
+    parts = []
+    for field in fields:
+        parts += [_as_string(field), f"'{SEPARATOR}'"]
+    return f"concat({', '.join(parts[:-1])})"
+
+
+def fused_groups(spark: SparkSession, fields: list[Field]) -> list[list[Field]]:
+    """Split the fields into as few fused XPaths as the XPath engine accepts (it limits the size
+    of one expression); a group that does not compile is halved."""
+    if any(SEPARATOR in f.x_path for f in fields):
+        return [[f] for f in fields]
+    groups, pending = [], [fields]
+    while pending:
+        group = pending.pop(0)
+        if len(group) == 1 or xpath_validity(spark, [fused_expression(group)])[fused_expression(group)]:
+            groups.append(group)
+        else:
+            half = len(group) // 2
+            pending[:0] = [group[:half], group[half:]]
+    return groups
+
+
+def xpath_number_to_int(text: Column) -> Column:
+    """An XPath number, as its string, truncated toward zero and clamped to 32 bits; NaN is 0."""
+    clamped = F.least(F.greatest(text.try_cast("double"), F.lit(float(INT_MIN))), F.lit(float(INT_MAX)))
+    return (F.when(text == "NaN", F.lit(0)).when(text == "Infinity", F.lit(INT_MAX))
+            .when(text == "-Infinity", F.lit(INT_MIN)).otherwise(clamped.cast("int")))
+
+
+def field_texts(xml: Column, fields: list[Field], groups: list[list[Field]]) -> tuple[list[Column], list[Column]]:
+    """Columns to compute once per document (one XPath evaluation per group), and per field the
+    expression over them: STRING text, INT value, or the DATE field's text."""
+    once, per_field = [], {}
+    for i, group in enumerate(groups):
+        name = f"_xpath{i}"
+        if len(group) == 1:
+            field = group[0]
+            kind = F.xpath_int if field.type == "INT" else F.xpath_string
+            once.append(kind(xml, F.lit(field.x_path)).alias(name))
+            per_field[field.name] = F.col(name)
+            continue
+        once.append(F.split(F.xpath_string(xml, F.lit(fused_expression(group))), SEPARATOR, -1).alias(name))
+        for j, field in enumerate(group):
+            value = F.col(name)[j]
+            per_field[field.name] = xpath_number_to_int(value) if field.type == "INT" else value
+    return once, [per_field[f.name].alias(f.name) for f in fields]
+
+
 def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "filePath",
                    cache: list[DataFrame] | None = None) -> Split:
     """One row per well-formed document: its path, then one typed column per field.
 
     Malformed documents and documents whose date fields cannot be read are quarantined with
-    ``(path, length, reason)``.
+    ``(path, length, reason)``. Each document is parsed once in Python and once in the JVM per
+    fused group of fields. With a ``cache`` list, the judged rows (no document text) are cached
+    so that both outputs share one evaluation.
     """
-    split = split_parsed(parse_documents(files, serialise=True))
-    xml = F.col("doc.xml")
+    spark = files.sparkSession
+    parsed = parse_documents(files, serialise=True)
+    well_formed = F.col("doc.error").isNull()
+    once, texts = field_texts(F.when(well_formed, F.col("doc.xml")), fields, fused_groups(spark, fields))
+    # The XPath results come out of a one-row generator: Catalyst cannot push the later filters
+    # below it, so each XPath runs once per document even when nothing is cached.
+    evaluated = parsed.select("path", "length", F.col("doc.error").alias("_error"),
+                              F.inline(F.array(F.struct(*once))))
+    raw = evaluated.select("path", "length", "_error", *texts)
     is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
-    # Dates are read as XPath strings first; each XPath runs once per document.
-    raw = split.rows.select("path", "length", *[
-        (F.xpath_string(xml, F.lit(f.x_path)) if is_date[f.name] else field_column(xml, f)).alias(f.name)
-        for f in fields])
-    typed = raw.select("path", "length", *[
+    typed = raw.select("path", "length", "_error", *[
         (lenient_date_millis(F.col(f.name)) if is_date[f.name] else F.col(f.name)).alias(f.name)
         for f in fields], *[F.col(f.name).alias(f"_raw_{f.name}") for f in fields if is_date[f.name]])
-    reason = F.lit(None).cast("string")
+    reason = F.col("_error")
     for f in reversed(fields):
         if is_date[f.name]:
-            reason = F.when(F.col(f.name).isNull(), F.concat(
+            reason = F.when(F.col("_error").isNull() & F.col(f.name).isNull(), F.concat(
                 F.lit(f"unreadable date in {f.name}: '"), F.col(f"_raw_{f.name}"), F.lit("'"))).otherwise(reason)
-    judged = cached(typed.select("*", reason.alias("_reason")), cache)
+    judged = cached(typed.select("path", "length", *[f.name for f in fields], reason.alias("_reason")), cache)
     rows = judged.filter(F.col("_reason").isNull()).select(
         F.col("path").alias(path_name), *[F.col(f.name) for f in fields])
-    rejected = judged.filter(F.col("_reason").isNotNull()).select("path", "length", F.col("_reason").alias("reason"))
-    return Split(rows, cached(split.quarantine, cache).unionByName(rejected))
+    quarantine = judged.filter(F.col("_reason").isNotNull()).select(
+        "path", "length", F.col("_reason").alias("reason"))
+    return Split(rows, quarantine)

@@ -83,3 +83,30 @@ def test_lenient_dates_roll_over(spark):
     millis = lenient_date_millis(F.col("s"))
     got = dict(df.select("s", F.date_format(F.timestamp_millis(millis), "yyyy-MM-dd")).collect())
     assert got == cases
+
+
+def test_fused_evaluation_equals_one_xpath_per_field(spark, data_root):
+    """Every spec of the sample tables, fused, against Spark's xpath_* run field by field."""
+    import os
+
+    from quire.operators.documents import parse_documents, split_parsed
+    from quire.sources.tables import read_table
+
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        files = read_table(spark, folder, "article_files")
+        specs = read_table(spark, folder, "field_specs")
+        for spec_name in ("article_info", "journal_keys", "review_dates"):
+            fields = spec.load_spec(specs, spec_name)
+            fused = {r.filePath: tuple(r)[1:] for r in spec.extract_fields(files, fields).rows.collect()}
+            parsed = split_parsed(parse_documents(files, serialise=True)).rows
+            direct = parsed.select("path", *[spec.field_column(F.col("doc.xml"), f).alias(f.name) for f in fields])
+            expected = {r.path: tuple(r)[1:] for r in direct.collect() if None not in tuple(r)[1:]}
+            assert fused == expected, (name, spec_name)
+
+
+def test_numbers_from_fused_strings(spark):
+    df = spark.createDataFrame([("NaN",), ("Infinity",), ("-Infinity",), ("12.9",), ("-3.7",),
+                                ("100000000000000000000",), ("0",)], "s string")
+    got = [r[0] for r in df.select(spec.xpath_number_to_int(F.col("s"))).collect()]
+    assert got == [0, 2147483647, -2147483648, 12, -3, 2147483647, 0]
