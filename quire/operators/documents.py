@@ -71,3 +71,32 @@ def fetch_listed(listed: DataFrame, files: DataFrame) -> Split:
     missing = (listed.join(files.select("path"), "path", "left_anti")
                .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))
     return Split(rows, missing)
+
+
+def defect_kind(reason: F.Column, length: F.Column) -> F.Column:
+    """A coarse kind for a quarantine reason given by the XML parser."""
+    return (F.when(length == 0, "empty")
+            .when(reason.rlike("no element found|unclosed token"), "truncated")
+            .when(reason.rlike("junk after document element"), "text after the root")
+            .when(reason.rlike("mismatched tag"), "mismatched tag")
+            .when(reason.rlike("undefined entity"), "undeclared entity")
+            .otherwise("other"))
+
+
+def quarantine_reasons(files: DataFrame) -> DataFrame:
+    """``(defect, files, bytes)``: malformed files counted by kind of defect."""
+    bad = malformed_documents(files)
+    return (bad.groupBy(defect_kind(F.col("reason"), F.col("length")).alias("defect"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+
+
+def duplicate_contents(files: DataFrame) -> DataFrame:
+    """``(content_sha256, files, bytes, first_path)`` for contents stored at two or more paths.
+
+    Only a fixed-size digest per file is shuffled, and each group keeps counts and the smallest
+    path rather than a list, so a content copied many times is still one small row.
+    """
+    digests = files.select("path", "length", F.sha2(F.col("content").cast("binary"), 256).alias("content_sha256"))
+    return (digests.groupBy("content_sha256")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.min("path").alias("first_path"))
+            .filter(F.col("files") >= 2))

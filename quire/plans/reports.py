@@ -214,6 +214,14 @@ def quarantine_malformed_documents(spark, folder):
     return documents.malformed_documents(_files(spark, folder))
 
 
+def quarantine_reasons(spark, folder):
+    return documents.quarantine_reasons(_files(spark, folder))
+
+
+def duplicate_file_contents(spark, folder):
+    return documents.duplicate_contents(_files(spark, folder))
+
+
 def validate_field_spec(spark, folder):
     return spec.validate_field_specs(_t(spark, folder, "field_specs"))
 
