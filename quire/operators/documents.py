@@ -58,15 +58,41 @@ def malformed_documents(files: DataFrame) -> DataFrame:
     return split_parsed(parse_documents(files)).quarantine
 
 
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (-1 or 0: never broadcast)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    units = {"b": 1, "k": 1024, "m": 1024 ** 2, "g": 1024 ** 3}
+    text = value.strip().lower().rstrip("b") or "0"
+    if text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The store files to read for a set of listed paths, without shuffling file contents.
+
+    When the distinct paths are measured to fit the session's broadcast threshold, they are
+    broadcast and the files filtered where they lie. Otherwise every file is kept: the caller
+    parses files in place and joins only the small extracted rows to the listed lines, which
+    drops unlisted files. Either way the bytes of a file never cross the network.
+    """
+    spark = files.sparkSession
+    distinct = paths.select("path").distinct()
+    limit = broadcast_limit(spark)
+    if limit > 0:
+        size = distinct.agg(F.sum(F.octet_length("path") + F.lit(16))).first()[0] or 0
+        if size <= limit:
+            return files.join(F.broadcast(distinct), "path", "left_semi")
+    return files
+
+
 def fetch_listed(listed: DataFrame, files: DataFrame) -> Split:
     """Pair listed paths with the decoded text of the file they name.
 
-    ``listed`` has ``manifest, line_no, path``. Each distinct path is matched once against the
-    store, so repeated lines do not fetch a file twice; lines naming no file are quarantined.
-    The matching file bytes are decoded in the task that holds them.
+    ``listed`` has ``manifest, line_no, path``. Each listed file is decoded once, in the task
+    that read it; repeated lines share that text, and lines naming no file are quarantined.
     """
-    paths = listed.select("path").distinct()
-    fetched = files.join(paths, "path", "left_semi").select("path", decode_xml(F.col("content")).alias("xml"))
+    fetched = files_named(files, listed).select("path", decode_xml(F.col("content")).alias("xml"))
     rows = listed.join(fetched, "path").select("manifest", "line_no", "path", "xml")
     missing = (listed.join(files.select("path"), "path", "left_anti")
                .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quire.operators import articles, manifests, records, spec, store, text
+from quire.operators.documents import files_named
 from quire.operators.ordering import with_position
 from quire.session import check_output
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
@@ -95,9 +96,8 @@ RECORD_VALUE = "value"
 
 
 def _listed_documents(listed: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Files named by the listed paths (each once), and the lines naming no file."""
-    paths = listed.select("path").distinct()
-    documents = files.join(paths, "path", "left_semi")
+    """Files to parse for the listed paths (see ``files_named``), and the lines naming no file."""
+    documents = files_named(files, listed)
     missing = (listed.join(files.select("path"), "path", "left_anti")
                .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))
     return documents, missing

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import articles, manifests
+from quire.operators.documents import files_named
 from quire.plans.jobs import article_rows_for_lines
 from quire.session import fresh_path, list_names, path_exists, rename, write_marker
 from quire.sources.sinks import write_parquet
@@ -65,7 +66,7 @@ def _stage(lines: DataFrame, files: DataFrame, work: str, buckets: int | None) -
         return int(recorded[0])
     parsed = manifests.parse_manifest_space(lines)
     listed = parsed.filter(F.col("path").isNotNull()).select("manifest", "line_no", "path")
-    named = files.join(listed.select("path").distinct(), "path", "left_semi")
+    named = files_named(files, listed)
     if buckets is None:
         total = named.agg(F.sum("length")).first()[0] or 0
         buckets = max(1, min(MAX_BUCKETS, -(-total // BUCKET_BYTES)))

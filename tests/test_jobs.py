@@ -100,3 +100,18 @@ def test_resumable_run_restarts_to_the_same_result(spark, scratch):
     resumed = run_resumable(lines, files, out, work, buckets=4)
     assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.collect()))
     assert resumed.count() == 6 * 3  # six accepted lines, repeats included, three authors each
+
+
+def test_large_listings_parse_in_place_with_the_same_result(spark, scratch):
+    """Without a broadcast of the listed paths, files are parsed where they lie; same rows."""
+    files = article_files(spark)
+    listing = [f"1 {PREFIX}{name}" for name in ["sample.nxml", "truncated.nxml", "absent.nxml", "sample.nxml"]]
+    lines = manifest_lines(spark, {"listing": listing})
+    broadcast = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "a"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        in_place = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "b"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(repr, in_place.rows.collect())) == sorted(map(repr, broadcast.rows.collect()))
+    assert sorted(map(repr, in_place.quarantine.collect())) == sorted(map(repr, broadcast.quarantine.collect()))
