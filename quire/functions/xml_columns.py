@@ -15,31 +15,55 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from quire.functions import xmldoc
-from quire.functions.xmldoc import decode_document, scan_document
+from quire.functions.xmldoc import decode_document, scan_document, wanted_leads
 
 # Ship this module and the parser with the functions themselves, so executors need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(xmldoc)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NODE_TYPE = "struct<id:int,path:string,key:string,text:string,anc:array<int>>"
-PARSED_TYPE = f"struct<error:string,nodes:array<{NODE_TYPE}>,xml:string>"
+NODE_TYPE = "struct<id:int,key:string,text:string,anc:array<int>>"
+
+
+def node_fields(wanted: dict[str, str | None]) -> dict[str, str]:
+    """The struct field that holds the nodes of each wanted path."""
+    return {path: f"n{i}" for i, path in enumerate(wanted)}
+
+
+def parsed_type(wanted: dict[str, str | None]) -> str:
+    fields = ["error:string", "xml:string"]
+    if wanted:
+        per_path = ",".join(f"{name}:array<{NODE_TYPE}>" for name in node_fields(wanted).values())
+        fields.append(f"nodes:struct<{per_path}>")
+    return f"struct<{','.join(fields)}>"
 
 
 def parse_xml(content: Column, wanted: dict[str, str | None] | None = None,
               serialise: bool = False) -> Column:
-    """Struct ``(error, nodes, xml)`` for a binary column of XML files; see ``scan_document``."""
+    """Struct ``(error, xml, nodes)`` for a binary column of XML files; see ``scan_document``.
+
+    ``nodes`` has one array per wanted path (field names from ``node_fields``), in document
+    order, so a column reads the nodes of its path without searching the others.
+    """
     wanted = dict(wanted or {})
+    leads = wanted_leads(wanted)
+    fields = node_fields(wanted)
 
-    @pandas_udf(PARSED_TYPE)
+    @pandas_udf(parsed_type(wanted))
     def _parse(contents: pd.Series) -> pd.DataFrame:
         errors, nodes, xmls = [], [], []
         for data in contents:
-            error, found, xml = scan_document(data, wanted, serialise)
+            error, found, xml = scan_document(data, wanted, serialise, leads)
             errors.append(error)
-            nodes.append(found)
             xmls.append(xml)
-        return pd.DataFrame({"error": errors, "nodes": nodes, "xml": xmls})
+            grouped = {name: [] for name in fields.values()}
+            for node in found:
+                grouped[fields[node.pop("path")]].append(node)
+            nodes.append(grouped)
+        columns = {"error": errors, "xml": xmls}
+        if wanted:
+            columns["nodes"] = nodes
+        return pd.DataFrame(columns)
 
     # Marked non-deterministic only so that Catalyst never copies the call into a pushed-down
     # filter, which would parse every document twice.

@@ -53,22 +53,36 @@ def _escape_attr(text: str) -> str:
 
 
 class _Scan:
-    """Collects what one expat pass over a document yields."""
+    """Collects what one expat pass over a document yields.
 
-    def __init__(self, wanted: dict[str, str | None], serialise: bool):
+    Only subtrees that can lead to a wanted path are tracked, and character data is delivered
+    to Python only while a wanted element is open (or when serialising), so most of a large
+    document is handled inside expat.
+    """
+
+    def __init__(self, parser, wanted: dict[str, str | None], leads: frozenset[str], serialise: bool):
+        self.parser = parser
         self.wanted = wanted
+        self.leads = leads
         self.serialise = serialise
-        self.names: list[str] = []
+        self.paths: list[str | None] = []
         self.open_nodes: list[dict] = []
-        self.open_flags: list[bool] = []
         self.nodes: list[dict] = []
         self.out: list[str] = []
 
     def start(self, name, attrs):
-        self.names.append(name)
-        path = "/".join(self.names[1:])
-        hit = path in self.wanted
-        if hit:
+        if not self.paths:
+            path = ""
+        else:
+            parent = self.paths[-1]
+            if parent is None and not self.serialise:
+                self.paths.append(None)
+                return
+            path = None if parent is None else (name if parent == "" else f"{parent}/{name}")
+            if path is not None and path not in self.wanted and path not in self.leads:
+                path = None
+        self.paths.append(path)
+        if path is not None and path in self.wanted:
             key_attr = self.wanted[path]
             key = None
             if key_attr is not None:
@@ -80,7 +94,8 @@ class _Scan:
                     "anc": [n["id"] for n in self.open_nodes]}
             self.nodes.append(node)
             self.open_nodes.append(node)
-        self.open_flags.append(hit)
+            if not self.serialise and len(self.open_nodes) == 1:
+                self.parser.CharacterDataHandler = self.chars
         if self.serialise:
             parts = ["<", name]
             for i in range(0, len(attrs), 2):
@@ -89,9 +104,11 @@ class _Scan:
             self.out.append("".join(parts))
 
     def end(self, name):
-        self.names.pop()
-        if self.open_flags.pop():
+        path = self.paths.pop()
+        if path is not None and path in self.wanted:
             self.open_nodes.pop()
+            if not self.serialise and not self.open_nodes:
+                self.parser.CharacterDataHandler = None
         if self.serialise:
             self.out.append(f"</{name}>")
 
@@ -110,8 +127,35 @@ class _Scan:
             self.out.append(f"<?{target} {data}?>" if data else f"<?{target}?>")
 
 
+def wanted_leads(wanted: dict[str, str | None] | None) -> frozenset[str]:
+    """Every proper ancestor path of the wanted paths: the subtrees worth following."""
+    return frozenset(p.rsplit("/", i)[0] for p in (wanted or {}) for i in range(1, p.count("/") + 1))
+
+
+def _fails_after_root(data: bytes) -> bool:
+    """Whether a malformed document's root element had closed before the error (malformed
+    documents are few, so this second pass is cheap overall)."""
+    depth = [0, False]
+
+    def start(name, attrs):
+        depth[0] += 1
+
+    def end(name):
+        depth[0] -= 1
+        depth[1] = depth[1] or depth[0] == 0
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    try:
+        parser.Parse(bytes(data), True)
+    except (expat.ExpatError, ValueError, LookupError):
+        pass
+    return depth[1]
+
+
 def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = None,
-                  serialise: bool = False) -> tuple[str | None, list[dict], str | None]:
+                  serialise: bool = False, leads: frozenset[str] | None = None,
+                  ) -> tuple[str | None, list[dict], str | None]:
     """Parse one document once.
 
     Returns ``(error, nodes, xml)``. ``error`` is None for a well-formed XML 1.0 document and a
@@ -119,27 +163,31 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     (root name excluded, e.g. ``front/journal-meta/issn``) is a key of ``wanted``: its id, path,
     the value of the attribute ``wanted[path]`` names, its full descendant text and the ids of
     wanted ancestors. ``xml`` is the document re-serialised without prolog or DOCTYPE, with every
-    entity resolved, when ``serialise`` is set.
+    entity resolved, when ``serialise`` is set. ``leads`` may pass ``wanted_leads(wanted)``
+    computed once for many documents.
 
     An external DTD is never fetched. When a document names one, a reference to an entity
     declared nowhere is dropped, as a validating parser without the DTD would skip it.
     """
     if data is None:
         return "no content", [], None
-    scan = _Scan(wanted or {}, serialise)
     parser = expat.ParserCreate()
     parser.ordered_attributes = True
     parser.buffer_text = True
-    parser.StartElementHandler = scan.start
-    parser.EndElementHandler = scan.end
-    parser.CharacterDataHandler = scan.chars
+    wanted = wanted or {}
+    scan = _Scan(parser, wanted, wanted_leads(wanted) if leads is None else leads, serialise)
+    if wanted or serialise:
+        parser.StartElementHandler = scan.start
+        parser.EndElementHandler = scan.end
     if serialise:
+        parser.CharacterDataHandler = scan.chars
         parser.CommentHandler = scan.comment
         parser.ProcessingInstructionHandler = scan.pi
     try:
         parser.Parse(bytes(data), True)
     except expat.ExpatError as err:
-        return f"malformed XML: {err}", [], None
+        where = "markup after the root element" if _fails_after_root(data) else "malformed XML"
+        return f"{where}: {err}", [], None
     except (ValueError, LookupError) as err:
         return f"unreadable document: {err}", [], None
     nodes = [{"id": n["id"], "path": n["path"], "key": n["key"], "text": "".join(n["chunks"]),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.columns import partial_date, valid_int
+from quire.functions.xml_columns import node_fields
 from quire.operators.documents import Split, parse_documents, split_parsed
 
 JOURNAL = "front/journal-meta"
@@ -52,16 +53,16 @@ ARTICLE_ROW_COLUMNS = (JOURNAL_COLUMNS + ["pmid", "pmc", "articleTitle"] + AUTHO
                        + ["volume", "issue", "fpage", "lpage"])
 AUTHOR_TYPE = "array<struct<surname:string,givenNames:string,email:string>>"
 
-def _nodes() -> Column:
-    return F.col("doc.nodes")
+_FIELDS = node_fields(WANTED_PATHS)
 
 
 def _at(path: str) -> Column:
-    return F.filter(_nodes(), lambda n: n["path"] == F.lit(path))
+    """The nodes at ``path``, in document order."""
+    return F.col("doc.nodes").getField(_FIELDS[path])
 
 
 def _keyed(path: str, key: str) -> Column:
-    return F.filter(_nodes(), lambda n: (n["path"] == F.lit(path)) & (n["key"] == F.lit(key)))
+    return F.filter(_at(path), lambda n: n["key"] == F.lit(key))
 
 
 def _first_text(nodes: Column) -> Column:
@@ -78,8 +79,7 @@ def _joined_text(nodes: Column) -> Column:
 
 def _child_text(parent: Column, path: str) -> Column:
     """Text of the first node at ``path`` inside ``parent``; null when there is none."""
-    return _first_text(F.filter(_nodes(), lambda n: (n["path"] == F.lit(path))
-                                & F.array_contains(n["anc"], parent.getField("id"))))
+    return _first_text(F.filter(_at(path), lambda n: F.array_contains(n["anc"], parent.getField("id"))))
 
 
 def _last_valid_int(nodes: Column) -> Column:

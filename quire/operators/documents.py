@@ -103,7 +103,7 @@ def defect_kind(reason: F.Column, length: F.Column) -> F.Column:
     """A coarse kind for a quarantine reason given by the XML parser."""
     return (F.when(length == 0, "empty")
             .when(reason.rlike("no element found|unclosed token"), "truncated")
-            .when(reason.rlike("junk after document element"), "text after the root")
+            .when(reason.rlike("^markup after the root element"), "text after the root")
             .when(reason.rlike("mismatched tag"), "mismatched tag")
             .when(reason.rlike("undefined entity"), "undeclared entity")
             .otherwise("other"))

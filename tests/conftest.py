@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers start in the driver's working directory; starting them away from the
+    # repository checks that the library reaches executors with the pickled functions alone.
+    os.chdir(tempfile.mkdtemp(prefix="quire-test-cwd-"))
     builder = (SparkSession.builder.master("local[4]").appName("quire-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
