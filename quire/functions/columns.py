@@ -35,8 +35,9 @@ def drop_one_trailing_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def lenient_date_millis(text: Column) -> Column:
-    """Epoch milliseconds of UTC midnight for a lenient ``year-month-day`` reading.
+def lenient_date_millis(text: Column, zone: str = "UTC") -> Column:
+    """Epoch milliseconds of midnight in ``zone`` (UTC by default) for a lenient
+    ``year-month-day`` reading.
 
     Leading ``digits-digits-digits`` are read and trailing text ignored. Months and days out of
     range roll into neighbouring months, so ``2011-13-32`` is 2012-02-01 and ``2011-0-0`` is
@@ -50,7 +51,12 @@ def lenient_date_millis(text: Column) -> Column:
     sane = (text.rlike(pattern) & year.between(1, 9999) & month.between(0, 120_000)
             & day.between(0, 3_650_000))
     date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    millis = F.unix_date(date).cast("bigint") * F.lit(MILLIS_PER_DAY)
+    if zone == "UTC":
+        millis = F.unix_date(date).cast("bigint") * F.lit(MILLIS_PER_DAY)
+    else:
+        midnight = F.make_timestamp(F.year(date), F.month(date), F.dayofmonth(date), F.lit(0), F.lit(0),
+                                    F.lit(0), F.lit(zone))
+        millis = F.unix_millis(midnight)
     return F.when(sane, F.when(F.year(date).between(1, 9999), millis))
 
 

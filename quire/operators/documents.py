@@ -86,16 +86,23 @@ def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
     return files
 
 
-def fetch_listed(listed: DataFrame, files: DataFrame) -> Split:
+def fetch_listed(listed: DataFrame, files: DataFrame, on_missing: str = "fail") -> Split:
     """Pair listed paths with the decoded text of the file they name.
 
     ``listed`` has ``manifest, line_no, path``. Each listed file is decoded once, in the task
-    that read it; repeated lines share that text, and lines naming no file are quarantined.
+    that read it; repeated lines share that text. A line naming no file fails the call, or with
+    ``on_missing="quarantine"`` goes to the quarantine output.
     """
+    if on_missing not in ("fail", "quarantine"):
+        raise ValueError("on_missing is 'fail' or 'quarantine'")
     fetched = files_named(files, listed).select("path", decode_xml(F.col("content")).alias("xml"))
     rows = listed.join(fetched, "path").select("manifest", "line_no", "path", "xml")
     missing = (listed.join(files.select("path"), "path", "left_anti")
                .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))
+    if on_missing == "fail":
+        first = missing.first()
+        if first is not None:
+            raise FileNotFoundError(f"{first.manifest} line {first.line_no} lists a missing file: {first.path}")
     return Split(rows, missing)
 
 

@@ -177,11 +177,11 @@ def field_texts(xml: Column, fields: list[Field], groups: list[list[Field]]) ->
 
 
 def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "filePath",
-                   cache: list[DataFrame] | None = None) -> Split:
+                   cache: list[DataFrame] | None = None, zone: str = "UTC") -> Split:
     """One row per well-formed document: its path, then one typed column per field.
 
     Malformed documents and documents whose date fields cannot be read are quarantined with
-    ``(path, length, reason)``. Each document is parsed once in Python and once in the JVM per
+    ``(path, length, reason)``. Dates are midnight in ``zone``. Each document is parsed once in Python and once in the JVM per
     fused group of fields. With a ``cache`` list, the judged rows (no document text) are cached
     so that both outputs share one evaluation.
     """
@@ -196,7 +196,7 @@ def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "file
     raw = evaluated.select("path", "length", "_error", *texts)
     is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
     typed = raw.select("path", "length", "_error", *[
-        (lenient_date_millis(F.col(f.name)) if is_date[f.name] else F.col(f.name)).alias(f.name)
+        (lenient_date_millis(F.col(f.name), zone) if is_date[f.name] else F.col(f.name)).alias(f.name)
         for f in fields], *[F.col(f.name).alias(f"_raw_{f.name}") for f in fields if is_date[f.name]])
     reason = F.col("_error")
     for f in reversed(fields):

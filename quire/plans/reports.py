@@ -160,7 +160,7 @@ def manifest_size_mismatch(spark, folder):
 def fetch_listed_documents(spark, folder):
     listed = manifests.parse_manifest_space(_lines(spark, folder)).filter(F.col("path").isNotNull())
     return documents.fetch_listed(listed.select("manifest", "line_no", "path"),
-                                  _t(spark, folder, "article_files")).rows
+                                  _t(spark, folder, "article_files"), on_missing="quarantine").rows
 
 
 # ---- records ----------------------------------------------------------------------------------

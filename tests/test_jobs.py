@@ -115,3 +115,15 @@ def test_large_listings_parse_in_place_with_the_same_result(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(map(repr, in_place.rows.collect())) == sorted(map(repr, broadcast.rows.collect()))
     assert sorted(map(repr, in_place.quarantine.collect())) == sorted(map(repr, broadcast.quarantine.collect()))
+
+
+def test_fetching_a_missing_file_fails_unless_quarantined(spark):
+    from quire.operators.documents import fetch_listed
+    files = article_files(spark)
+    listed = spark.createDataFrame([("m", 1, PREFIX + "sample.nxml"), ("m", 2, PREFIX + "absent.nxml")],
+                                   "manifest string, line_no bigint, path string")
+    with pytest.raises(FileNotFoundError):
+        fetch_listed(listed, files)
+    split = fetch_listed(listed, files, on_missing="quarantine")
+    assert [r.line_no for r in split.rows.collect()] == [1]
+    assert [r.line_no for r in split.quarantine.collect()] == [2]

@@ -110,3 +110,9 @@ def test_numbers_from_fused_strings(spark):
                                 ("100000000000000000000",), ("0",)], "s string")
     got = [r[0] for r in df.select(spec.xpath_number_to_int(F.col("s"))).collect()]
     assert got == [0, 2147483647, -2147483648, 12, -3, 2147483647, 0]
+
+
+def test_dates_at_midnight_of_another_zone(spark):
+    df = spark.createDataFrame([("2011-09-28",)], "s string")
+    utc, tokyo = df.select(lenient_date_millis(F.col("s")), lenient_date_millis(F.col("s"), "Asia/Tokyo")).first()
+    assert utc == 1317168000000 and utc - tokyo == 9 * 3600 * 1000
