@@ -8,6 +8,7 @@ XPath arguments must be literals for Spark, which is why the spec is collected.
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +82,15 @@ def validate_field_specs(specs: DataFrame) -> DataFrame:
             .withColumn("valid", F.col("problems") == 0))
 
 
+def specs_from_json(spark: SparkSession, path: str, spec_name: str = "spec") -> DataFrame:
+    """A field spec file, a JSON array of ``{"xPath", "name", "type"}`` objects, as rows of the
+    ``field_specs`` shape under ``spec_name``; positions follow the array order."""
+    text = "\n".join(row.value for row in spark.read.text(path).collect())
+    entries = json.loads(text)
+    rows = [(spec_name, i + 1, e.get("name"), e.get("type"), e.get("xPath")) for i, e in enumerate(entries)]
+    return spark.createDataFrame(rows, "spec_name string, position int, name string, type string, x_path string")
+
+
 def load_spec(specs: DataFrame, spec_name: str) -> list[Field]:
     """The fields of one spec in position order; raises when the spec is missing or faulty."""
     rows = sorted((r for r in _collect_specs(specs) if r.spec_name == spec_name), key=lambda r: r.position)
