@@ -21,6 +21,8 @@ from quire.operators.documents import Split, cached, parse_documents
 FIELD_TYPES = ("STRING", "INT", "DATE_YYYY_MM_DD")
 MAX_SPEC_ROWS = 10_000
 _PROBE_DOCUMENT = "<r/>"
+# Whether an expression compiles does not change, so each is checked once per process.
+_known_validity: dict[str, bool] = {}
 
 
 class Field(NamedTuple):
@@ -36,8 +38,8 @@ def xpath_validity(spark: SparkSession, expressions: list[str]) -> dict[str, boo
     All expressions are tried in one tiny query; a failing group is halved until each broken
     expression stands alone, so a valid spec costs a single query.
     """
-    result: dict[str, bool] = {}
-    pending = [list(dict.fromkeys(expressions))]
+    result: dict[str, bool] = {x: _known_validity[x] for x in expressions if x in _known_validity}
+    pending = [[x for x in dict.fromkeys(expressions) if x not in result]]
     while pending:
         group = pending.pop()
         if not group:
@@ -51,6 +53,7 @@ def xpath_validity(spark: SparkSession, expressions: list[str]) -> dict[str, boo
             else:
                 half = len(group) // 2
                 pending += [group[:half], group[half:]]
+    _known_validity.update(result)
     return result
 
 
