@@ -8,8 +8,11 @@ into one bucket and each file is parsed once. The run goes in three durable step
 2. Buckets: each bucket not yet marked done is flattened from its own partitions only
    (partition pruning, no rescan of the store); its rows and quarantine are written and only
    then is its done marker created. A restart skips buckets that have a marker.
-3. Publish: all bucket rows are written to a temporary folder that is renamed to the output in
-   one step, so readers see either no output or all of it.
+3. Publish: all bucket rows are written to a new folder that is renamed to the output in one
+   step, so readers see either no output or all of it.
+
+Every step writes into a folder of its own attempt and records it with a marker when complete
+(``session.commit``); a restart uses recorded attempts and never removes what was written.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from quire.operators import articles, manifests
 from quire.operators.documents import files_named
 from quire.plans.jobs import article_rows_for_lines
-from quire.session import fresh_path, list_names, path_exists, rename, write_marker
+from quire.session import (commit, committed, fresh_path, list_names, new_attempt, path_exists, rename,
+                           write_marker)
 from quire.sources.sinks import write_parquet
 from quire.sources.tables import read_table
 
@@ -39,70 +43,85 @@ def run_resumable(lines: DataFrame, files: DataFrame, out: str, work: str, bucke
     ``work`` holds the durable progress; run again with the same arguments to resume.
     ``buckets`` defaults to one per ``BUCKET_BYTES`` of listed files (at most ``MAX_BUCKETS``)
     and is fixed by the first run. ``stop_after`` ends the run after that many buckets, as an
-    interruption would; it returns None then.
+    interruption would; it returns None then. Every attempt writes new folders and records them
+    with a marker once complete; nothing already written is removed.
     """
     spark = lines.sparkSession
     if path_exists(spark, out):
         return spark.read.parquet(out)
-    buckets = _stage(lines, files, work, buckets)
-    done = set(list_names(spark, f"{work}/done"))
+    stage, buckets = _stage(lines, files, work, buckets)
+    done = committed(spark, work)
     processed = 0
     for bucket in range(buckets):
-        if str(bucket) in done:
+        if f"bucket{bucket}" in done:
             continue
         if stop_after is not None and processed >= stop_after:
             return None
-        _flatten_bucket(spark, work, bucket)
+        _flatten_bucket(spark, work, stage, bucket)
         processed += 1
-    _publish(spark, work, out)
+    _publish(spark, work, out, buckets)
     return spark.read.parquet(out)
 
 
-def _stage(lines: DataFrame, files: DataFrame, work: str, buckets: int | None) -> int:
-    """Write the bucketed work once; returns the bucket count recorded with it."""
+def _stage(lines: DataFrame, files: DataFrame, work: str, buckets: int | None) -> tuple[str, int]:
+    """Write the bucketed work once; returns its folder and bucket count."""
     spark = lines.sparkSession
-    recorded = [n for n in list_names(spark, f"{work}/buckets") if n.isdigit()]
-    if path_exists(spark, f"{work}/_staged") and recorded:
-        return int(recorded[0])
+    done = committed(spark, work)
+    if "stage" in done:
+        folder = f"{work}/stage/attempt={done['stage']}"
+        return folder, int(next(n for n in list_names(spark, f"{folder}/buckets") if n.isdigit()))
     parsed = manifests.parse_manifest_space(lines)
     listed = parsed.filter(F.col("path").isNotNull()).select("manifest", "line_no", "path")
     named = files_named(files, listed)
     if buckets is None:
         total = named.agg(F.sum("length")).first()[0] or 0
         buckets = max(1, min(MAX_BUCKETS, -(-total // BUCKET_BYTES)))
+    attempt = new_attempt()
+    folder = f"{work}/stage/attempt={attempt}"
     no_path = parsed.filter(F.col("path").isNull()).select(
         "manifest", "line_no", "path", F.lit("no path on the line").alias("reason"))
-    (listed.withColumn("bucket", _bucket(F.col("path"), buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/lines"))
-    no_path.write.mode("overwrite").parquet(f"{work}/rejected_lines")
+    listed.withColumn("bucket", _bucket(F.col("path"), buckets)).write.partitionBy("bucket").parquet(
+        f"{folder}/lines")
+    no_path.write.parquet(f"{folder}/rejected_lines")
     (named.select("path", "length", "content", _bucket(F.col("path"), buckets).alias("bucket"))
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/files"))
-    write_marker(spark, f"{work}/buckets/{buckets}")
-    write_marker(spark, f"{work}/_staged")
-    return buckets
+     .write.partitionBy("bucket").parquet(f"{folder}/files"))
+    write_marker(spark, f"{folder}/buckets/{buckets}")
+    commit(spark, work, "stage", attempt)
+    return folder, buckets
 
 
-def _flatten_bucket(spark: SparkSession, work: str, bucket: int) -> None:
-    listed = spark.read.parquet(f"{work}/lines").filter(F.col("bucket") == bucket).drop("bucket")
-    files = spark.read.parquet(f"{work}/files").filter(F.col("bucket") == bucket).drop("bucket")
+def _flatten_bucket(spark: SparkSession, work: str, stage: str, bucket: int) -> None:
+    listed = spark.read.parquet(f"{stage}/lines").filter(F.col("bucket") == bucket).drop("bucket")
+    files = spark.read.parquet(f"{stage}/files").filter(F.col("bucket") == bucket).drop("bucket")
     cache: list[DataFrame] = []
     result = article_rows_for_lines(listed, files, cache)
-    result.rows.select(*articles.ARTICLE_ROW_COLUMNS).write.mode("overwrite").parquet(
-        f"{work}/rows/bucket={bucket}")
-    result.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/bucket={bucket}")
+    attempt = new_attempt()
+    result.rows.select(*articles.ARTICLE_ROW_COLUMNS).write.parquet(
+        f"{work}/rows/bucket={bucket}/attempt={attempt}")
+    result.quarantine.write.parquet(f"{work}/quarantine/bucket={bucket}/attempt={attempt}")
     for df in cache:
         df.unpersist()
-    write_marker(spark, f"{work}/done/{bucket}")
-
-
-def _publish(spark: SparkSession, work: str, out: str) -> None:
-    staging = f"{work}/publishing"
-    rows = spark.read.parquet(f"{work}/rows").drop("bucket").select(*articles.ARTICLE_ROW_COLUMNS)
-    write_parquet(rows, staging, mode="overwrite")
-    quarantine = (spark.read.parquet(f"{work}/quarantine").drop("bucket")
-                  .unionByName(spark.read.parquet(f"{work}/rejected_lines")))
-    quarantine.write.mode("overwrite").parquet(f"{out}.quarantine")
-    rename(spark, staging, out)
+    commit(spark, work, f"bucket{bucket}", attempt)
+
+
+def _publish(spark: SparkSession, work: str, out: str, buckets: int) -> None:
+    """Write the final rows to a new folder and rename it to ``out`` in one step."""
+    done = committed(spark, work)
+    stage = f"{work}/stage/attempt={done['stage']}"
+    parts = [(b, done[f"bucket{b}"]) for b in range(buckets)]
+    rows = (spark.read.option("basePath", f"{work}/rows")
+            .parquet(*[f"{work}/rows/bucket={b}/attempt={a}" for b, a in parts])
+            .select(*articles.ARTICLE_ROW_COLUMNS))
+    quarantine = (spark.read.option("basePath", f"{work}/quarantine")
+                  .parquet(*[f"{work}/quarantine/bucket={b}/attempt={a}" for b, a in parts])
+                  .select("manifest", "line_no", "path", "reason")
+                  .unionByName(spark.read.parquet(f"{stage}/rejected_lines")))
+    folder = f"{work}/publish/attempt={new_attempt()}"
+    write_parquet(rows, f"{folder}/rows")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    if not path_exists(spark, f"{out}.quarantine"):
+        rename(spark, f"{folder}/quarantine", f"{out}.quarantine")
+    rename(spark, f"{folder}/rows", out)
 
 
 def resumable_article_extraction(spark, folder):

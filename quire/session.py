@@ -65,6 +65,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"could not rename {source} to {target}")
 
 
+def committed(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Units of work recorded as done below ``folder`` by ``commit``: unit -> attempt."""
+    result = {}
+    for name in list_names(spark, f"{folder.rstrip('/')}/_committed"):
+        if name.startswith(".") or name.endswith(".crc") or "=" not in name:
+            continue
+        unit, attempt = name.split("=", 1)
+        result.setdefault(unit, attempt)
+    return result
+
+
+def commit(spark: SparkSession, folder: str, unit: str, attempt: str) -> None:
+    """Record that ``attempt`` of ``unit`` finished writing (an empty marker file)."""
+    write_marker(spark, f"{folder.rstrip('/')}/_committed/{unit}={attempt}")
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; its presence records that a step finished."""
     hadoop_path, fs = _fs(spark, path)

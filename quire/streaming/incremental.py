@@ -3,9 +3,11 @@
 A store table is a folder of Parquet files; new files are new arrivals. Each job reads the
 table as a file stream, so progress (which files were taken into which batch) is recorded in
 the query's checkpoint folder, and a restarted query resumes after the last committed batch.
-Outputs are written per batch with ``foreachBatch`` into ``batch=<id>`` folders that a replay of
-the same batch overwrites, so a file is never counted twice or skipped, whatever the batch
-sizes. Modification times play no part: late files are processed like any other.
+Outputs are written per batch with ``foreachBatch``: each attempt at a batch writes a new
+folder and then records it with a marker; a replayed batch that is already recorded is skipped
+(its rows would be the same), and readers read recorded attempts only. So a file is never
+counted twice or skipped, whatever the batch sizes, and nothing written is ever deleted.
+Modification times play no part: late files are processed like any other.
 """
 
 from __future__ import annotations
@@ -15,10 +17,23 @@ from pyspark.sql import functions as F
 
 from quire.operators import articles, spec, text
 from quire.operators.documents import Split
-from quire.session import fresh_path, path_exists
+from quire.operators.articles import ARTICLE_ROW_COLUMNS
+from quire.session import commit, committed, fresh_path, new_attempt
 from quire.sources.sinks import write_pairs
 
 
+_SPEC_TYPES = {"STRING": "string", "INT": "int", "DATE_YYYY_MM_DD": "bigint"}
+
+
+def _article_row_schema() -> str:
+    """DDL of the article-author rows, used when no batch has been committed yet."""
+    def kind(column):
+        if column in ("pmid", "pmc", "volume", "issue", "fpage", "lpage"):
+            return "int"
+        return "date" if column.startswith("pubDate") else "string"
+    return ", ".join(["path string", "author_no int"] + [f"{c} {kind(c)}" for c in ARTICLE_ROW_COLUMNS])
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of the files ``<folder>/<name>*.parquet``, present and arriving later, as a stream."""
     pattern = f"{name}*.parquet"
@@ -36,18 +51,30 @@ def _run(frame: DataFrame, handler, checkpoint: str, output_mode: str = "append"
     query.awaitTermination()
 
 
-def _batch_path(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/batch={batch_id}"
+def _attempt_path(folder: str, batch_id: int, attempt: str) -> str:
+    return f"{folder.rstrip('/')}/batch={batch_id}/attempt={attempt}"
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
+def _once_per_batch(write):
+    """A ``foreachBatch`` handler that runs ``write(batch, batch_id, attempt)`` unless the batch
+    was already committed, and commits it afterwards."""
+    def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
+        spark = batch.sparkSession
+        if str(batch_id) in committed(spark, folder):
+            return
+        attempt = new_attempt()
+        write(batch, batch_id, attempt)
+        commit(spark, folder, str(batch_id), attempt)
+    return handle
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not path_exists(spark, folder):
+def _read_batches(spark: SparkSession, folder: str, schema: str, subfolder: str = "") -> DataFrame:
+    """Rows of every committed batch, with its ``batch`` number."""
+    base = f"{folder.rstrip('/')}{subfolder}"
+    paths = [_attempt_path(base, int(b), a) for b, a in sorted(committed(spark, folder).items())]
+    if not paths:
         return spark.createDataFrame([], schema + ", batch int")
-    return spark.read.parquet(folder)
+    return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
 
 
 # ---- running word counts ----------------------------------------------------------------------
@@ -59,7 +86,8 @@ def run_word_count(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     publishes only the words it changed, and the current count of a word is its latest publish.
     """
     counts = text.file_tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts, lambda df, batch_id: _write_batch(df, out, batch_id), checkpoint, output_mode="update")
+    publish = _once_per_batch(lambda df, batch_id, attempt: df.write.parquet(_attempt_path(out, batch_id, attempt)))
+    _run(counts, lambda df, batch_id: publish(df, batch_id, out), checkpoint, output_mode="update")
     return current_word_counts(stream.sparkSession, out)
 
 
@@ -74,7 +102,8 @@ def run_line_counters(stream: DataFrame, out: str, checkpoint: str) -> DataFrame
     """Keep the long, short and digit-bearing long line counters up to date."""
     lines = text.read_text_lines(stream)
     counters = lines.agg(*text.line_counter_columns(F.col("line")))
-    _run(counters, lambda df, batch_id: _write_batch(df, out, batch_id), checkpoint, output_mode="update")
+    publish = _once_per_batch(lambda df, batch_id, attempt: df.write.parquet(_attempt_path(out, batch_id, attempt)))
+    _run(counters, lambda df, batch_id: publish(df, batch_id, out), checkpoint, output_mode="update")
     spark = stream.sparkSession
     published = _read_batches(spark, out, "long_lines bigint, short_lines bigint, digit_lines bigint")
     latest = published.orderBy(F.desc("batch")).limit(1).drop("batch")
@@ -85,14 +114,15 @@ def run_line_counters(stream: DataFrame, out: str, checkpoint: str) -> DataFrame
 # ---- appending jobs ---------------------------------------------------------------------------
 
 def _append_split(make_split, out: str, quarantine: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
         cache: list[DataFrame] = []
         split: Split = make_split(batch, cache)
-        _write_batch(split.rows, out, batch_id)
-        _write_batch(split.quarantine, quarantine, batch_id)
+        split.rows.write.parquet(_attempt_path(out, batch_id, attempt))
+        split.quarantine.write.parquet(_attempt_path(quarantine, batch_id, attempt))
         for df in cache:
             df.unpersist()
-    return handle
+    publish = _once_per_batch(write)
+    return lambda batch, batch_id: publish(batch, batch_id, out)
 
 
 def run_article_rows(stream: DataFrame, out: str, quarantine: str, checkpoint: str) -> DataFrame:
@@ -101,7 +131,7 @@ def run_article_rows(stream: DataFrame, out: str, quarantine: str, checkpoint: s
         parsed = articles.parse_articles(batch, cache)
         return Split(articles.explode_authors(articles.article_table(parsed.rows)), parsed.quarantine)
     _run(stream, _append_split(make, out, quarantine), checkpoint)
-    return stream.sparkSession.read.parquet(out).drop("batch")
+    return _read_batches(stream.sparkSession, out, _article_row_schema()).drop("batch")
 
 
 def run_spec_extraction(stream: DataFrame, fields: list[spec.Field], out: str, quarantine: str,
@@ -109,17 +139,19 @@ def run_spec_extraction(stream: DataFrame, fields: list[spec.Field], out: str, q
     """Append one record per arriving accepted file; the spec was checked before the start."""
     _run(stream, _append_split(lambda batch, cache: spec.extract_fields(batch, fields, cache=cache),
                                out, quarantine), checkpoint)
-    return stream.sparkSession.read.parquet(out).drop("batch")
+    schema = ", ".join(["filePath string"] + [f"{f.name} {_SPEC_TYPES[f.type]}" for f in fields])
+    return _read_batches(stream.sparkSession, out, schema).drop("batch")
 
 
 def run_store_listing(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append ``size<TAB>path`` entries (and a Parquet copy) for each arriving file."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
         entries = batch.select(F.col("length").alias("size"), "path")
-        write_pairs(entries, "size", "path", _batch_path(f"{out}/text", batch_id), mode="overwrite")
-        _write_batch(entries, f"{out}/rows", batch_id)
-    _run(stream, handle, checkpoint)
-    return stream.sparkSession.read.parquet(f"{out}/rows").drop("batch")
+        write_pairs(entries, "size", "path", _attempt_path(f"{out}/text", batch_id, attempt))
+        entries.write.parquet(_attempt_path(f"{out}/rows", batch_id, attempt))
+    publish = _once_per_batch(write)
+    _run(stream, lambda batch, batch_id: publish(batch, batch_id, out), checkpoint)
+    return _read_batches(stream.sparkSession, out, "size bigint, path string", "/rows").drop("batch")
 
 
 # ---- results over a store folder --------------------------------------------------------------

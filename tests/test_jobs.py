@@ -96,7 +96,8 @@ def test_resumable_run_restarts_to_the_same_result(spark, scratch):
     out, work = os.path.join(scratch, "resumed"), os.path.join(scratch, "work")
     assert run_resumable(lines, files, out, work, buckets=4, stop_after=2) is None
     assert not os.path.exists(out)
-    assert len([n for n in os.listdir(os.path.join(work, "done")) if not n.startswith(".")]) == 2
+    markers = os.listdir(os.path.join(work, "_committed"))
+    assert len([n for n in markers if n.startswith("bucket")]) == 2
     resumed = run_resumable(lines, files, out, work, buckets=4)
     assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.collect()))
     assert resumed.count() == 6 * 3  # six accepted lines, repeats included, three authors each
