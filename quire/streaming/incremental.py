@@ -22,6 +22,7 @@ from quire.session import commit, committed, fresh_path, new_attempt
 from quire.sources.sinks import write_pairs
 
 
+MAX_FILE_AGE = "36500d"
 _SPEC_TYPES = {"STRING": "string", "INT": "int", "DATE_YYYY_MM_DD": "bigint"}
 
 
@@ -38,7 +39,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Rows of the files ``<folder>/<name>*.parquet``, present and arriving later, as a stream."""
     pattern = f"{name}*.parquet"
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    # By default a file older than a week relative to the newest one seen is ignored; late files
+    # must count, so the age limit is set far beyond the life of a store.
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+              .option("maxFileAge", MAX_FILE_AGE))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

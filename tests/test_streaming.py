@@ -60,3 +60,19 @@ def test_article_rows_arrive_once(spark, scratch):
     expected = articles.article_author_rows(files).rows
     assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
     assert spark.read.parquet(quarantine).count() == 3
+
+
+def test_late_files_are_not_dropped(spark, scratch):
+    """A file arriving with a modification time years older than the files already seen counts."""
+    files = text_files(spark, CONTENTS)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    first, second = files.limit(6), files.subtract(files.limit(6))
+    land(first, landing, "text_files", 1)
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    incremental.run_word_count(incremental.table_stream(spark, landing, "text_files"), out, checkpoint)
+    land(second, landing, "text_files", 1)
+    late = sorted(os.listdir(landing))[-1]
+    os.utime(os.path.join(landing, late), (1_000_000_000, 1_000_000_000))  # made up: a 2001 timestamp
+    result = incremental.run_word_count(incremental.table_stream(spark, landing, "text_files"), out, checkpoint)
+    assert sorted(result.collect()) == sorted(text.word_count(files).collect())
