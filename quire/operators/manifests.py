@@ -139,3 +139,22 @@ def host_counts(lines: DataFrame) -> DataFrame:
     rows = parse_manifest_space(lines).filter(F.col("path").isNotNull())
     return (rows.groupBy("manifest", uri_host(F.col("path")).alias("host"))
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def coverage(lines: DataFrame, store: DataFrame, pattern: str = OLD_HOST, replacement: str = NEW_HOST) -> DataFrame:
+    """``(manifest, lines, accepted, missing, stale)`` per manifest.
+
+    ``accepted`` lines have a valid size and a path; ``missing`` ones of those name no stored
+    file after relocation, and ``stale`` ones name a file whose length differs from the listed
+    size. One left join of accepted lines with the store's ``(path, length)`` feeds all counts.
+    """
+    totals = lines.groupBy("manifest").agg(F.count(F.lit(1)).alias("lines"))
+    accepted = relocate(lines, pattern, replacement).rows
+    matched = accepted.join(store.select("path", F.col("length").alias("_length")), "path", "left")
+    counts = matched.groupBy("manifest").agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count_if(F.col("_length").isNull()).alias("missing"),
+        F.count_if(F.col("_length") != F.col("size")).alias("stale"))
+    return (totals.join(counts, "manifest", "left")
+            .select("manifest", "lines", *[F.coalesce(F.col(c), F.lit(0)).alias(c)
+                                            for c in ("accepted", "missing", "stale")]))

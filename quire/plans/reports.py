@@ -157,6 +157,10 @@ def manifest_size_mismatch(spark, folder):
                                      manifests.store_paths(*_stores(spark, folder)))
 
 
+def manifest_coverage(spark, folder):
+    return manifests.coverage(_lines(spark, folder), manifests.store_paths(*_stores(spark, folder)))
+
+
 def fetch_listed_documents(spark, folder):
     listed = manifests.parse_manifest_space(_lines(spark, folder)).filter(F.col("path").isNotNull())
     return documents.fetch_listed(listed.select("manifest", "line_no", "path"),
@@ -295,6 +299,15 @@ def journal_article_counts(spark, folder):
     return per_doc.groupBy("nlmTa").agg(F.count(F.lit(1)).alias("articles"), F.sum("n").alias("authors"))
 
 
+def issn_journal_conflicts(spark, folder):
+    """Print ISSNs that articles attribute to more than one journal abbreviation."""
+    meta = articles.journal_metadata(_files(spark, folder)).rows.filter(F.col("ppub").isNotNull())
+    return (meta.groupBy("ppub")
+            .agg(F.count_distinct("nlmTa").alias("journals"), F.count(F.lit(1)).alias("articles"),
+                 F.min("nlmTa").alias("first_nlmTa"), F.max("nlmTa").alias("last_nlmTa"))
+            .filter(F.col("journals") >= 2))
+
+
 def duplicate_articles_by_pmid(spark, folder):
     meta = articles.article_metadata(_files(spark, folder)).rows.filter(F.col("pmid").isNotNull())
     return (meta.groupBy("pmid").agg(F.count_distinct("path").alias("files"))
