@@ -21,6 +21,9 @@ from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_p
 from quire.sources.tables import read_manifest_text
 
 
+RECORD_VALUE = "value"
+
+
 class JobResult(NamedTuple):
     rows: DataFrame
     quarantine: DataFrame | None = None
@@ -84,17 +87,10 @@ def relocate_job(lines: DataFrame, out: str, quarantine: str | None = None, mode
     check_output(spark, q_path, mode)
     parsed = manifests.relocate(lines, pattern, replacement)
     write_pairs(parsed.rows, "size", "path", out, mode=mode)
-    parsed.rejected.write.mode(_mode(mode)).parquet(q_path)
+    write_parquet(parsed.rejected, q_path, mode=mode)
     return JobResult(parsed.rows, parsed.rejected)
 
 
-def _mode(mode: str) -> str:
-    return "errorifexists" if mode in ("error", "default") else mode
-
-
-RECORD_VALUE = "value"
-
-
 def _listed_documents(listed: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Files to parse for the listed paths (see ``files_named``), and the lines naming no file."""
     documents = files_named(files, listed)
@@ -149,7 +145,7 @@ def xml_to_avro_job(lines: DataFrame, files: DataFrame, specs: DataFrame, out: s
     result = spec_records(lines, files, fields, cache)
     schema = avro_schema_json(result.rows, record_name="ArticleRecord", required=True)
     write_avro(result.rows, out, mode=mode, schema_json=schema)
-    result.quarantine.write.mode(_mode(mode)).parquet(q_path)
+    write_parquet(result.quarantine, q_path, mode=mode)
     _release(cache)
     return JobResult(read_avro(spark, out), spark.read.parquet(q_path))
 
@@ -189,7 +185,7 @@ def xml_to_parquet_job(lines: DataFrame, files: DataFrame, out: str, quarantine:
     result = article_rows_for_lines(listed, files, cache)
     table = result.rows.select(*articles.ARTICLE_ROW_COLUMNS)
     write_parquet(table, out, mode=mode)
-    result.quarantine.write.mode(_mode(mode)).parquet(q_path)
+    write_parquet(result.quarantine, q_path, mode=mode)
     _release(cache)
     return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))
 
