@@ -1,0 +1,5 @@
+-- Conformed legacy records in key/value envelopes.
+SELECT 1 AS key, {'filePath': filePath, 'articleTitle': articleTitle,
+                  'articlePublisherId': TRY_CAST(articlePublisherId AS INTEGER),
+                  'articleIssnPPub': articleIssnPPub, 'articleDateAccepted': articleDateAccepted} AS value
+FROM legacy_records

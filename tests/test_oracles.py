@@ -5,8 +5,9 @@ import os
 import duckdb
 import pytest
 
-from quire.plans import reports
+from quire.plans import reports, resumable
 from quire.sql import oracle_queries
+from quire.streaming import incremental
 
 TABLES = ["article_files", "text_files", "manifest_lines", "field_specs", "article_records", "legacy_records"]
 ORACLES = oracle_queries()
@@ -15,6 +16,8 @@ ORACLES = oracle_queries()
 def normal(value):
     if isinstance(value, float):
         return round(value, 6)
+    if isinstance(value, dict):
+        return tuple(normal(v) for v in value.values())
     if hasattr(value, "asDict") or isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     return value
@@ -34,5 +37,6 @@ def test_matches_sql(spark, folder, name):
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     expected = sorted((normal(r) for r in con.execute(ORACLES[name]).fetchall()), key=repr)
-    got = sorted((normal(r) for r in getattr(reports, name)(spark, folder).collect()), key=repr)
+    module = next(m for m in (reports, incremental, resumable) if hasattr(m, name))
+    got = sorted((normal(r) for r in getattr(module, name)(spark, folder).collect()), key=repr)
     assert got == expected
