@@ -3,8 +3,9 @@
 The work is cut into buckets by a hash of the listed path, so all lines naming one file fall
 into one bucket and each file is parsed once. The run goes in three durable steps:
 
-1. Stage: the accepted manifest lines and the bytes of the files they name are written once,
-   partitioned by bucket, and a marker records that staging finished.
+1. Stage: the accepted manifest lines and, when there is more than one bucket, the bytes of the
+   files they name are written once, partitioned by bucket, and a marker records that staging
+   finished. A single bucket reads the store directly.
 2. Buckets: each bucket not yet marked done is flattened from its own partitions only
    (partition pruning, no rescan of the store); its rows and quarantine are written and only
    then is its done marker created. A restart skips buckets that have a marker.
@@ -57,7 +58,7 @@ def run_resumable(lines: DataFrame, files: DataFrame, out: str, work: str, bucke
             continue
         if stop_after is not None and processed >= stop_after:
             return None
-        _flatten_bucket(spark, work, stage, bucket)
+        _flatten_bucket(spark, work, stage, bucket, files)
         processed += 1
     _publish(spark, work, out, buckets)
     return spark.read.parquet(out)
@@ -83,16 +84,21 @@ def _stage(lines: DataFrame, files: DataFrame, work: str, buckets: int | None) -
     listed.withColumn("bucket", _bucket(F.col("path"), buckets)).write.partitionBy("bucket").parquet(
         f"{folder}/lines")
     no_path.write.parquet(f"{folder}/rejected_lines")
-    (named.select("path", "length", "content", _bucket(F.col("path"), buckets).alias("bucket"))
-     .write.partitionBy("bucket").parquet(f"{folder}/files"))
+    if buckets > 1:
+        # Several buckets: copy the listed files once, so no bucket rescans the store.
+        (named.select("path", "length", "content", _bucket(F.col("path"), buckets).alias("bucket"))
+         .write.partitionBy("bucket").parquet(f"{folder}/files"))
     write_marker(spark, f"{folder}/buckets/{buckets}")
     commit(spark, work, "stage", attempt)
     return folder, buckets
 
 
-def _flatten_bucket(spark: SparkSession, work: str, stage: str, bucket: int) -> None:
+def _flatten_bucket(spark: SparkSession, work: str, stage: str, bucket: int, store: DataFrame) -> None:
     listed = spark.read.parquet(f"{stage}/lines").filter(F.col("bucket") == bucket).drop("bucket")
-    files = spark.read.parquet(f"{stage}/files").filter(F.col("bucket") == bucket).drop("bucket")
+    if path_exists(spark, f"{stage}/files"):
+        files = spark.read.parquet(f"{stage}/files").filter(F.col("bucket") == bucket).drop("bucket")
+    else:  # a single bucket reads the store directly
+        files = store
     cache: list[DataFrame] = []
     result = article_rows_for_lines(listed, files, cache)
     attempt = new_attempt()

@@ -128,3 +128,14 @@ def test_fetching_a_missing_file_fails_unless_quarantined(spark):
     split = fetch_listed(listed, files, on_missing="quarantine")
     assert [r.line_no for r in split.rows.collect()] == [1]
     assert [r.line_no for r in split.quarantine.collect()] == [2]
+
+
+def test_single_bucket_run_reads_the_store_directly(spark, scratch):
+    files = article_files(spark)
+    lines = manifest_lines(spark, {"listing": [f"1 {PREFIX}sample.nxml", f"2 {PREFIX}bom.nxml", f"3 {PREFIX}x"]})
+    once = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "once")).rows
+    work = os.path.join(scratch, "work")
+    resumed = run_resumable(lines, files, os.path.join(scratch, "out"), work)
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.collect()))
+    stage = os.path.join(work, "stage")
+    assert not any(name == "files" for _, dirs, _ in os.walk(stage) for name in dirs)
