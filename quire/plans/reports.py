@@ -31,42 +31,52 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # ---- plain text -------------------------------------------------------------------------------
 
 def read_text_lines(spark, folder):
+    """Every text file as one row per line (path, line_no, line), blank lines kept."""
     return text.read_text_lines(_t(spark, folder, "text_files"))
 
 
 def tokenize_words(spark, folder):
+    """Every token occurrence of the text files, with its line and position in the line."""
     return text.tokenize_words(read_text_lines(spark, folder))
 
 
 def word_count(spark, folder):
+    """Occurrences of each distinct token over all text files."""
     return text.word_count(_t(spark, folder, "text_files"))
 
 
 def sort_counts_by_key(spark, folder):
+    """Word counts with their 1-based position in byte order of the word."""
     return with_position(word_count(spark, folder), "word")
 
 
 def word_file_counts(spark, folder):
+    """Occurrences of each token and the number of distinct files holding it."""
     return text.word_file_counts(_t(spark, folder, "text_files"))
 
 
 def word_count_by_journal(spark, folder):
+    """Token counts per folder that holds the text files."""
     return text.word_count_by_folder(_t(spark, folder, "text_files"))
 
 
 def long_lines(spark, folder):
+    """Line occurrences longer than 10 UTF-8 bytes."""
     return text.long_lines(read_text_lines(spark, folder))
 
 
 def line_frequency(spark, folder):
+    """Occurrences of each distinct long line; boilerplate surfaces with high counts."""
     return text.line_frequency(read_text_lines(spark, folder))
 
 
 def line_length_counts(spark, folder):
+    """Lines on each side of the 10-byte threshold, blank lines included."""
     return text.line_length_counts(read_text_lines(spark, folder))
 
 
 def digit_line_count(spark, folder):
+    """Long-line occurrences holding an ASCII digit."""
     return text.digit_line_count(read_text_lines(spark, folder))
 
 
@@ -91,18 +101,22 @@ def _stores(spark, folder):
 
 
 def list_store_files(spark, folder):
+    """Every stored file as (size, path), for building manifests."""
     return store.list_store_files(*_stores(spark, folder))
 
 
 def store_growth_by_month(spark, folder):
+    """Files and bytes per UTC month of last modification."""
     return store.growth_by_month(*_stores(spark, folder))
 
 
 def journal_corpus_sizes(spark, folder):
+    """Files and bytes per folder name (journal) across the store."""
     return store.folder_sizes(*_stores(spark, folder))
 
 
 def approx_file_size_quantiles(spark, folder):
+    """Median, 90th and 99th percentile file size, from a quantile sketch."""
     return store.size_quantiles(*_stores(spark, folder))
 
 
@@ -113,55 +127,67 @@ def _lines(spark, folder):
 
 
 def parse_manifest_tab(spark, folder):
+    """Manifest lines in the tab dialect as (size, path); lines without a tab are set aside."""
     return manifests.parse_manifest_tab(_lines(spark, folder)).rows
 
 
 def parse_manifest_space(spark, folder):
+    """Manifest lines of either dialect as (size, path), split at the first run of blanks."""
     return manifests.parse_manifest_space(_lines(spark, folder))
 
 
 def rewrite_manifest_paths(spark, folder):
+    """Parsed manifest paths moved from the retired host to the new one."""
     return manifests.relocated_paths(_lines(spark, folder))
 
 
 def bad_manifest_lines(spark, folder):
+    """Manifest lines a relocation would skip or reject, with the reason."""
     return manifests.manifest_line_problems(_lines(spark, folder))
 
 
 def manifest_host_counts(spark, folder):
+    """Manifest lines per manifest and storage host."""
     return manifests.host_counts(_lines(spark, folder))
 
 
 def sort_manifest_by_size(spark, folder):
+    """Parsed manifest entries with their position by numeric size, path, manifest, line."""
     rows = manifests.parse_manifest_space(_lines(spark, folder)).filter(F.col("size").isNotNull())
     ranked = with_position(rows, "size", "path", "manifest", "line_no")
     return ranked.select("position", "manifest", "line_no", "size", "path")
 
 
 def manifest_missing_files(spark, folder):
+    """Relocated manifest paths that name no stored file, with their line counts."""
     return manifests.missing_files(manifests.relocated_paths(_lines(spark, folder)),
                                    manifests.store_paths(*_stores(spark, folder)))
 
 
 def unlisted_store_files(spark, folder):
+    """XML files that no relocated manifest path names."""
     return manifests.unlisted_files(_t(spark, folder, "article_files"),
                                     manifests.relocated_paths(_lines(spark, folder)))
 
 
 def duplicate_manifest_paths(spark, folder):
+    """Paths listed on two or more manifest lines, and in how many manifests."""
     return manifests.duplicate_paths(manifests.relocated_paths(_lines(spark, folder)))
 
 
 def manifest_size_mismatch(spark, folder):
+    """Manifest lines whose listed size differs from the file's length."""
     return manifests.size_mismatches(manifests.relocated_paths(_lines(spark, folder)),
                                      manifests.store_paths(*_stores(spark, folder)))
 
 
 def manifest_coverage(spark, folder):
+    """Per manifest: lines, accepted lines, accepted lines naming missing files, stale sizes."""
     return manifests.coverage(_lines(spark, folder), manifests.store_paths(*_stores(spark, folder)))
 
 
 def fetch_listed_documents(spark, folder):
+    """Each manifest line paired with the decoded XML text of the file it lists."""
     listed = manifests.parse_manifest_space(_lines(spark, folder)).filter(F.col("path").isNotNull())
     return documents.fetch_listed(listed.select("manifest", "line_no", "path"),
                                   _t(spark, folder, "article_files"), on_missing="quarantine").rows
@@ -170,18 +196,22 @@ def fetch_listed_documents(spark, folder):
 # ---- records ----------------------------------------------------------------------------------
 
 def read_record_envelopes(spark, folder):
+    """Key/value article records with the five record fields as columns."""
     return records.read_record_envelopes(_t(spark, folder, "article_records"))
 
 
 def conform_records(spark, folder):
+    """Legacy flat records in the five-field record schema, taken by column name."""
     return records.conform_records(_t(spark, folder, "legacy_records"))
 
 
 def record_field_completeness(spark, folder):
+    """Per record field: records, nulls and empty placeholders."""
     return records.field_completeness(_t(spark, folder, "article_records"))
 
 
 def duplicate_record_paths(spark, folder):
+    """File paths held by several records, and how many distinct versions they have."""
     return records.duplicate_record_paths(_t(spark, folder, "article_records"))
 
 
@@ -195,6 +225,7 @@ def write_record_envelopes(spark, folder):
 
 
 def avro_to_parquet_job(spark, folder):
+    """Key/value records landed as flat Parquet rows (Snappy, 128 MiB row groups), read back."""
     return jobs.avro_to_parquet_job(_t(spark, folder, "article_records"), fresh_path(spark, "records-parquet")).rows
 
 
@@ -215,27 +246,33 @@ def _files(spark, folder):
 
 
 def quarantine_malformed_documents(spark, folder):
+    """Article files that are not well-formed XML, with the parser's reason."""
     return documents.malformed_documents(_files(spark, folder))
 
 
 def quarantine_reasons(spark, folder):
+    """Malformed article files counted by kind of defect."""
     return documents.quarantine_reasons(_files(spark, folder))
 
 
 def duplicate_file_contents(spark, folder):
+    """Groups of byte-identical article files, by SHA-256 of their bytes."""
     return documents.duplicate_contents(_files(spark, folder))
 
 
 def validate_field_spec(spark, folder):
+    """Every configured field spec with its number of fields and faulty fields."""
     return spec.validate_field_specs(_t(spark, folder, "field_specs"))
 
 
 def extract_spec_fields(spark, folder, spec_name: str = JOURNAL_KEYS):
+    """The typed fields of a field spec for every well-formed article file."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), spec_name)
     return spec.extract_fields(_files(spark, folder), fields).rows
 
 
 def accepted_per_issn_year(spark, folder):
+    """Articles accepted per print ISSN and UTC year, from the article_info spec."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)
     extracted = spec.extract_fields(_files(spark, folder), fields).rows
     year = F.year(millis_to_utc_date(F.col("articleDateAccepted"))).cast("int")
@@ -244,30 +281,37 @@ def accepted_per_issn_year(spark, folder):
 
 
 def journal_metadata(spark, folder):
+    """Journal identifiers, title, ISSNs and publisher of every article file."""
     return articles.journal_metadata(_files(spark, folder)).rows
 
 
 def article_metadata(spark, folder):
+    """Article ids, title, volume, issue and pages of every article file."""
     return articles.article_metadata(_files(spark, folder)).rows
 
 
 def publication_dates(spark, folder):
+    """Electronic, archive-release and print publication dates of every article file."""
     return articles.publication_dates(_files(spark, folder)).rows
 
 
 def extract_authors(spark, folder):
+    """The authors of every article file in document order, repeats kept."""
     return articles.extract_authors(_files(spark, folder)).rows
 
 
 def distinct_authors(spark, folder):
+    """The authors of every article file with later repeats removed."""
     return articles.distinct_authors(_files(spark, folder)).rows
 
 
 def article_author_rows(spark, folder):
+    """One row per article and distinct author with the article's columns."""
     return articles.article_author_rows(_files(spark, folder)).rows
 
 
 def article_rows_keep_authorless(spark, folder):
+    """Like article_author_rows, keeping authorless articles as one row."""
     return articles.article_author_rows(_files(spark, folder), keep_authorless=True).rows
 
 
@@ -277,23 +321,27 @@ def _author_identities(spark, folder):
 
 
 def author_publication_counts(spark, folder):
+    """Articles listing each distinct author identity."""
     return (_author_identities(spark, folder).groupBy("surname", "givenNames", "email")
             .agg(F.count(F.lit(1)).alias("articles")))
 
 
 def approx_distinct_authors(spark, folder):
+    """A HyperLogLog estimate of the number of distinct author identities."""
     identity = F.struct("surname", "givenNames", "email")
     return _author_identities(spark, folder).agg(
         F.approx_count_distinct(identity, 0.01).cast("double").alias("distinct_authors"))
 
 
 def author_count_histogram(spark, folder):
+    """Articles per number of distinct authors, zero included."""
     lists = articles.distinct_authors(_files(spark, folder)).rows
     return (lists.groupBy(F.size("authors").cast("int").alias("authors"))
             .agg(F.count(F.lit(1)).alias("documents")))
 
 
 def journal_article_counts(spark, folder):
+    """Articles and distinct-author listings per journal abbreviation."""
     parsed = articles.parse_articles(_files(spark, folder)).rows
     per_doc = parsed.select(articles.journal_columns()[0], F.size(articles.distinct_author_list()).alias("n"))
     return per_doc.groupBy("nlmTa").agg(F.count(F.lit(1)).alias("articles"), F.sum("n").alias("authors"))
@@ -309,18 +357,21 @@ def issn_journal_conflicts(spark, folder):
 
 
 def duplicate_articles_by_pmid(spark, folder):
+    """PubMed ids held by two or more article files."""
     meta = articles.article_metadata(_files(spark, folder)).rows.filter(F.col("pmid").isNotNull())
     return (meta.groupBy("pmid").agg(F.count_distinct("path").alias("files"))
             .filter(F.col("files") >= 2))
 
 
 def publication_year_counts(spark, folder):
+    """Articles per year of electronic publication, undated ones as one group."""
     dates = articles.publication_dates(_files(spark, folder)).rows
     return (dates.groupBy(F.year("pubDateEpub").cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("articles")))
 
 
 def title_word_count(spark, folder):
+    """Token counts over all article titles."""
     meta = articles.article_metadata(_files(spark, folder)).rows
     words = meta.select(F.explode(F.regexp_extract_all("articleTitle", F.lit(TOKEN_PATTERN), F.lit(0))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -329,18 +380,22 @@ def title_word_count(spark, folder):
 # ---- jobs -------------------------------------------------------------------------------------
 
 def word_count_job(spark, folder):
+    """Run the word count job; returns (position, word, count) as written."""
     return jobs.word_count_job(_t(spark, folder, "text_files"), fresh_path(spark, "word-count")).rows
 
 
 def line_count_job(spark, folder):
+    """Run the line count job; returns (position, line, count) as written."""
     return jobs.line_count_job(_t(spark, folder, "text_files"), fresh_path(spark, "line-count")).rows
 
 
 def manifest_job(spark, folder):
+    """Run the listing job over the whole store; returns (position, size, path)."""
     return jobs.manifest_job(*_stores(spark, folder), out=fresh_path(spark, "manifest")).rows
 
 
 def relocate_job(spark, folder):
+    """Run the relocation job over all manifest lines; returns the accepted, rewritten lines."""
     return jobs.relocate_job(_lines(spark, folder), fresh_path(spark, "relocated")).rows
 
 
@@ -352,27 +407,32 @@ def write_tab_pairs(spark, folder):
 
 
 def xml_to_avro_job(spark, folder):
+    """Run spec extraction for every tab-dialect manifest line; returns the written records."""
     return jobs.xml_to_avro_job(_lines(spark, folder), _files(spark, folder), _t(spark, folder, "field_specs"),
                                 fresh_path(spark, "records-avro"), spec_name=ARTICLE_INFO).rows
 
 
 def xml_to_parquet_job(spark, folder):
+    """Run article flattening for every manifest line; returns the written rows."""
     return jobs.xml_to_parquet_job(_lines(spark, folder), _files(spark, folder),
                                    fresh_path(spark, "article-table")).rows
 
 
 def spec_records_to_parquet(spark, folder):
+    """Chain: spec records from listed files, written, read back and landed as Parquet."""
     return jobs.spec_records_to_parquet(
         _lines(spark, folder), _files(spark, folder), _t(spark, folder, "field_specs"),
         fresh_path(spark, "records-avro"), fresh_path(spark, "records-parquet"), spec_name=ARTICLE_INFO).rows
 
 
 def store_to_article_table(spark, folder):
+    """Chain: list the XML files into a manifest, then flatten every listed article."""
     return jobs.store_to_article_table(_files(spark, folder), fresh_path(spark, "xml-manifest"),
                                        fresh_path(spark, "article-table")).rows
 
 
 def relocated_manifest_extraction(spark, folder):
+    """Chain: relocate the manifest, then extract the spec from every listed file."""
     return jobs.relocated_manifest_extraction(
         _lines(spark, folder), _files(spark, folder), _t(spark, folder, "field_specs"),
         fresh_path(spark, "relocated"), fresh_path(spark, "records-avro"), spec_name=ARTICLE_INFO).rows

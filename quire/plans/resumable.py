@@ -131,5 +131,6 @@ def _publish(spark: SparkSession, work: str, out: str, buckets: int) -> None:
 
 
 def resumable_article_extraction(spark, folder):
+    """The restartable article flattening over all manifest lines, run to completion."""
     return run_resumable(read_table(spark, folder, "manifest_lines"), read_table(spark, folder, "article_files"),
                          fresh_path(spark, "article-table"), fresh_path(spark, "article-table-work"))

@@ -161,22 +161,26 @@ def run_store_listing(stream: DataFrame, out: str, checkpoint: str) -> DataFrame
 # ---- results over a store folder --------------------------------------------------------------
 
 def streaming_word_count(spark, folder):
+    """Running token counts over the text files read as a stream."""
     return run_word_count(table_stream(spark, folder, "text_files"), fresh_path(spark, "stream-words"),
                           fresh_path(spark, "stream-words-checkpoint"))
 
 
 def streaming_line_counters(spark, folder):
+    """Running long, short and digit-bearing long line counters over the text files."""
     return run_line_counters(table_stream(spark, folder, "text_files"), fresh_path(spark, "stream-lines"),
                              fresh_path(spark, "stream-lines-checkpoint"))
 
 
 def streaming_article_rows(spark, folder):
+    """Article-author rows appended as article files arrive."""
     return run_article_rows(table_stream(spark, folder, "article_files"), fresh_path(spark, "stream-articles"),
                             fresh_path(spark, "stream-articles-quarantine"),
                             fresh_path(spark, "stream-articles-checkpoint"))
 
 
 def streaming_spec_extraction(spark, folder, spec_name: str = "article_info"):
+    """The article_info spec's record appended for each arriving accepted file."""
     fields = spec.load_spec(spark.read.parquet(f"{folder.rstrip('/')}/field_specs.parquet"), spec_name)
     return run_spec_extraction(table_stream(spark, folder, "article_files"), fields,
                                fresh_path(spark, "stream-records"), fresh_path(spark, "stream-records-quarantine"),
@@ -184,6 +188,7 @@ def streaming_spec_extraction(spark, folder, spec_name: str = "article_info"):
 
 
 def streaming_store_listing(spark, folder):
+    """A manifest entry appended for each arriving file of either table."""
     columns = ["path", "length"]
     stream = (table_stream(spark, folder, "article_files").select(*columns)
               .unionByName(table_stream(spark, folder, "text_files").select(*columns)))
