@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for results that plain SQL can state.
+"""Equivalent SQL (DuckDB dialect) for results that plain SQL can state.
 
 Each ``<name>.sql`` file computes the same rows as the library result of that name over the
 store tables registered as views under their table names. Tests compare the two; the Spark

@@ -1,4 +1,4 @@
-"""Incremental jobs: files arrive in several rounds; restarts neither repeat nor skip a file."""
+"""Incremental jobs: files arrive in several waves; restarts neither repeat nor skip a file."""
 
 import os
 

@@ -20,7 +20,7 @@ def lines_of(spark, contents):
     return text.read_text_lines(text_files(spark, contents))
 
 
-def test_reference_word_count(spark):
+def test_word_count_example(spark):
     counts = dict(text.word_count(text_files(spark, {"x.txt": "test 123 inca un test"})).collect())
     assert counts == {"123": 1, "inca": 1, "test": 2, "un": 1}
 
@@ -63,7 +63,7 @@ def test_line_thresholds_count_bytes(spark):
     assert counters["digit_lines"] == 1  # "test 123 inca un test"
 
 
-def test_reference_line_counters(spark):
+def test_line_counter_examples(spark):
     lines = lines_of(spark, {"r.txt": "linie mai lunga de 10 caractere\nlinie si mai lunga de 10 caractere\nlinie\n"})
     assert text.line_length_counts(lines).first().asDict() == {"long_lines": 2, "short_lines": 1}
     again = lines_of(spark, {"r.txt": "linie mai lunga de 10 caractere\nlinie mai lunga de 10 caractere\n"
