@@ -105,3 +105,18 @@ def test_job_results_have_exact_positions(spark, folder):
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
         values = [r[key] for r in rows]
         assert values == sorted(values)
+
+
+def test_results_ignore_the_session_time_zone(spark, folder):
+    def run():
+        return (sorted(map(tuple, reports.store_growth_by_month(spark, folder).collect())),
+                sorted(map(tuple, reports.accepted_per_issn_year(spark, folder).collect())),
+                sorted(map(repr, reports.publication_dates(spark, folder).collect())))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    first = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        second = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert first == second
