@@ -116,3 +116,12 @@ def test_dates_at_midnight_of_another_zone(spark):
     df = spark.createDataFrame([("2011-09-28",)], "s string")
     utc, tokyo = df.select(lenient_date_millis(F.col("s")), lenient_date_millis(F.col("s"), "Asia/Tokyo")).first()
     assert utc == 1317168000000 and utc - tokyo == 9 * 3600 * 1000
+
+
+def test_large_specs_are_split_into_groups_the_engine_accepts(spark):
+    fields = [spec.Field(i, f"accepted{i}", "DATE_YYYY_MM_DD", ACCEPTED) for i in range(1, 25)]
+    groups = spec.fused_groups(spark, fields)
+    assert len(groups) > 1 and [f for g in groups for f in g] == fields
+    rows = spec.extract_fields(article_files(spark), fields).rows.collect()
+    sample = next(r for r in rows if r.filePath == PREFIX + "sample.nxml")
+    assert set(tuple(sample)[1:]) == {1317168000000}
