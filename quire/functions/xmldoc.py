@@ -60,10 +60,13 @@ class _Scan:
     document is handled inside expat.
     """
 
-    def __init__(self, parser, wanted: dict[str, str | None], leads: frozenset[str], serialise: bool):
+    def __init__(self, parser, wanted: dict[str, str | None], leads: frozenset[str], serialise: bool,
+                 stop_after: frozenset[str] | None = None):
         self.parser = parser
         self.wanted = wanted
         self.leads = leads
+        self.stop_after = stop_after
+        self.closed: set[str] = set()
         self.serialise = serialise
         self.paths: list[str | None] = []
         self.open_nodes: list[dict] = []
@@ -109,6 +112,10 @@ class _Scan:
             self.open_nodes.pop()
             if not self.serialise and not self.open_nodes:
                 self.parser.CharacterDataHandler = None
+        if self.stop_after is not None and path in self.stop_after:
+            self.closed.add(path)
+            if self.closed == self.stop_after:
+                raise _Complete()
         if self.serialise:
             self.out.append(f"</{name}>")
 
@@ -171,25 +178,74 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     """
     if data is None:
         return "no content", [], None
+    data = bytes(data)
+    wanted = wanted or {}
+    tops = _stop_after(data, wanted) if wanted and not serialise else None
+    if tops is not None or not (wanted or serialise):
+        # Judge the whole document without Python callbacks (expat's own speed) ...
+        error = _parse(expat.ParserCreate(), data)
+        if error is not None or not wanted:
+            return error, [], None
+    # ... then collect nodes, stopping early when the wanted subtrees are known to be complete.
     parser = expat.ParserCreate()
     parser.ordered_attributes = True
     parser.buffer_text = True
-    wanted = wanted or {}
-    scan = _Scan(parser, wanted, wanted_leads(wanted) if leads is None else leads, serialise)
-    if wanted or serialise:
-        parser.StartElementHandler = scan.start
-        parser.EndElementHandler = scan.end
+    scan = _Scan(parser, wanted, wanted_leads(wanted) if leads is None else leads, serialise, tops)
+    parser.StartElementHandler = scan.start
+    parser.EndElementHandler = scan.end
     if serialise:
         parser.CharacterDataHandler = scan.chars
         parser.CommentHandler = scan.comment
         parser.ProcessingInstructionHandler = scan.pi
+    error = _parse(parser, data)
+    if error is not None:
+        return error, [], None
+    nodes = [{"id": n["id"], "path": n["path"], "key": n["key"], "text": "".join(n["chunks"]),
+              "anc": n["anc"]} for n in scan.nodes]
+    return None, nodes, ("".join(scan.out) if serialise else None)
+
+
+# Root children that hold each set of wanted paths, computed once per set.
+_TOPS: dict[tuple[str, ...], frozenset[str]] = {}
+
+
+class _Complete(Exception):
+    """Raised by a handler once every wanted subtree has been read."""
+
+
+def _parse(parser, data: bytes) -> str | None:
+    """Run ``parser`` over ``data``; the reason it is not well-formed, or None."""
     try:
-        parser.Parse(bytes(data), True)
+        parser.Parse(data, True)
+    except _Complete:
+        return None
     except expat.ExpatError as err:
         where = "markup after the root element" if _fails_after_root(data) else "malformed XML"
-        return f"{where}: {err}", [], None
+        return f"{where}: {err}"
     except (ValueError, LookupError) as err:
-        return f"unreadable document: {err}", [], None
-    nodes = [{"id": n["id"], "path": n["path"], "key": n["key"], "text": "".join(n["chunks"]),
-              "anc": n["anc"]} for n in scan.nodes]
-    return None, nodes, ("".join(scan.out) if serialise else None)
+        return f"unreadable document: {err}"
+    return None
+
+
+def _stop_after(data: bytes, wanted: dict[str, str | None]) -> frozenset[str] | None:
+    """The root children below which all wanted paths lie, when reading may stop once they have
+    closed: each start tag of those names occurs exactly once in the bytes, and their end tags
+    lie in the first half of the document (otherwise one full pass is cheaper than two). None
+    means read everything; so does a name that occurs zero or several times, or a text that is
+    not ASCII-based, so the result is always exact."""
+    key = tuple(wanted)
+    tops = _TOPS.get(key)
+    if tops is None:
+        tops = _TOPS.setdefault(key, frozenset(p.split("/", 1)[0] for p in wanted))
+    last_end = 0
+    for top in tops:
+        name = top.encode("utf-8")
+        # Every start tag of the name contains these bytes, so a count of one leaves at most one
+        # such element; a false match (a longer name, a comment) only forces the full pass.
+        if data.count(b"<" + name) != 1:
+            return None
+        end = data.find(b"</" + name)
+        if end < 0:
+            return None
+        last_end = max(last_end, end)
+    return tops if last_end * 2 <= len(data) else None
