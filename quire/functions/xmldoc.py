@@ -180,6 +180,15 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
         return "no content", [], None
     data = bytes(data)
     wanted = wanted or {}
+    if serialise and not wanted:
+        # Most documents need no rewriting for an XPath engine: judge them at expat's speed and
+        # hand over the decoded text without its prolog.
+        error = _parse(expat.ParserCreate(), data)
+        if error is not None:
+            return error, [], None
+        plain = _plain_text(data)
+        if plain is not None:
+            return None, [], plain
     tops = _stop_after(data, wanted) if wanted and not serialise else None
     if tops is not None or not (wanted or serialise):
         # Judge the whole document without Python callbacks (expat's own speed) ...
@@ -205,6 +214,31 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     return None, nodes, ("".join(scan.out) if serialise else None)
 
 
+# An XML declaration, and a DOCTYPE that names an external DTD only (no internal subset).
+_DECLARATION = re.compile(r"\A\s*<\?xml\s[^>]*\?>")
+_EXTERNAL_DOCTYPE = re.compile(r"<!DOCTYPE\s+[^\s>\[]+(?:\s+(?:SYSTEM|PUBLIC)(?:\s+(?:\"[^\"]*\"|'[^']*'))+)?\s*>")
+# A reference to anything but the five predefined entities or a character.
+_OTHER_ENTITY = re.compile(r"&(?!(?:amp|lt|gt|apos|quot);|#)")
+
+
+def _plain_text(data: bytes) -> str | None:
+    """A well-formed document's decoded text without XML declaration or DOCTYPE, when that is
+    all an XPath engine needs: no internal DTD subset and no entity but the predefined ones.
+    None when the document must be re-serialised instead."""
+    text = decode_document(data)
+    if _OTHER_ENTITY.search(text):
+        return None
+    start = text.find("<!DOCTYPE")
+    if start >= 0:
+        following = text.find("<", start + 1)
+        if "[" in text[start:following if following >= 0 else None]:
+            return None
+        text = _EXTERNAL_DOCTYPE.sub("", text, count=1)
+        if "<!DOCTYPE" in text:
+            return None
+    return _DECLARATION.sub("", text, count=1)
+
+
 # Root children that hold each set of wanted paths, computed once per set.
 _TOPS: dict[tuple[str, ...], frozenset[str]] = {}
 
