@@ -225,6 +225,8 @@ def _plain_text(data: bytes) -> str | None:
     """A well-formed document's decoded text without XML declaration or DOCTYPE, when that is
     all an XPath engine needs: no internal DTD subset and no entity but the predefined ones.
     None when the document must be re-serialised instead."""
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff") or b"\x00" in data[:4]:
+        return None  # UTF-16 or UTF-32: let the parser's own decoding rewrite it
     text = decode_document(data)
     if _OTHER_ENTITY.search(text):
         return None
