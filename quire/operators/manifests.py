@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.columns import drop_one_trailing_cr, unsigned_long, uri_host
+from quire.operators.ordering import with_position
 
 OLD_HOST = "nn-old.store.invalid"
 NEW_HOST = "nn-new.store.invalid"
@@ -94,6 +95,14 @@ def relocate(lines: DataFrame, pattern: str = OLD_HOST, replacement: str = NEW_H
     return Parsed(accepted, manifest_line_problems(lines))
 
 
+def sort_by_size(rows: DataFrame) -> DataFrame:
+    """Manifest rows with a 1-based ``position`` by numeric size, then path bytes (and manifest
+    and line number when present), as the listing job emits them; rows without a size are
+    left out."""
+    keys = ["size", "path"] + [c for c in ("manifest", "line_no") if c in rows.columns]
+    return with_position(rows.filter(F.col("size").isNotNull()), *keys)
+
+
 def store_paths(*stores: DataFrame) -> DataFrame:
     """``(path, length)`` of every file in the given store tables."""
     parts = [s.select("path", "length") for s in stores]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.columns import LINE_BREAK, TOKEN_PATTERN, folder_name
+from quire.operators.ordering import with_position
 
 LONG_LINE_BYTES = 10
 
@@ -45,6 +46,12 @@ def tokenize_words(lines: DataFrame) -> DataFrame:
         "path", "line_no", (F.col("pos") + 1).cast("int").alias("token_no"), "word")
 
 
+def sort_by_key(counts: DataFrame, key: str = "word") -> DataFrame:
+    """Counts with a 1-based ``position`` in unsigned byte order of ``key``, as the counting jobs
+    write them (Spark's binary string order is UTF-8 byte order)."""
+    return with_position(counts, key)
+
+
 def file_tokens(files: DataFrame) -> DataFrame:
     """``(path, word)`` per token occurrence, straight from file contents.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quire.functions.columns import TOKEN_PATTERN, millis_to_utc_date
 from quire.operators import articles, documents, manifests, records, spec, store, text
-from quire.operators.ordering import with_position
 from quire.plans import jobs
 from quire.session import fresh_path
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
@@ -47,7 +46,7 @@ def word_count(spark, folder):
 
 def sort_counts_by_key(spark, folder):
     """Word counts with their 1-based position in byte order of the word."""
-    return with_position(word_count(spark, folder), "word")
+    return text.sort_by_key(word_count(spark, folder))
 
 
 def word_file_counts(spark, folder):
@@ -153,8 +152,7 @@ def manifest_host_counts(spark, folder):
 
 def sort_manifest_by_size(spark, folder):
     """Parsed manifest entries with their position by numeric size, path, manifest, line."""
-    rows = manifests.parse_manifest_space(_lines(spark, folder)).filter(F.col("size").isNotNull())
-    ranked = with_position(rows, "size", "path", "manifest", "line_no")
+    ranked = manifests.sort_by_size(manifests.parse_manifest_space(_lines(spark, folder)))
     return ranked.select("position", "manifest", "line_no", "size", "path")
 
 

@@ -30,3 +30,23 @@ def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("manifest"),
         (F.monotonically_increasing_id() + 1).alias("line_no"),
         F.col("value").alias("line"))
+
+
+def read_manifest(spark: SparkSession, path: str, dialect: str = "tab"):
+    """Manifest text files at ``path``, parsed: a ``Parsed`` pair of ``(manifest, line_no, size,
+    path)`` rows and the lines set aside with a reason.
+
+    ``dialect="tab"`` splits at the first tab and sets aside lines without one; ``"space"``
+    splits once at the first run of spaces or tabs and sets aside blank lines.
+    """
+    from pyspark.sql import functions as F
+
+    from quire.operators import manifests
+
+    lines = read_manifest_text(spark, path)
+    if dialect == "tab":
+        return manifests.parse_manifest_tab(lines)
+    if dialect == "space":
+        blank = manifests.manifest_line_problems(lines).filter(F.col("reason") == "blank")
+        return manifests.Parsed(manifests.parse_manifest_space(lines), blank)
+    raise ValueError("dialect is 'tab' or 'space'")

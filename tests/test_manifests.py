@@ -80,3 +80,21 @@ def test_sizes_sort_numerically_with_exact_positions(spark):
     assert [r.position for r in ranked] == list(range(1, len(ranked) + 1))
     sizes = [r.size for r in ranked]
     assert sizes == sorted(sizes) and sizes[-1] == 3000000000
+
+
+def test_manifest_files_read_in_either_dialect(spark, scratch):
+    import os
+
+    from quire.sources.tables import read_manifest
+    folder = os.path.join(scratch, "m")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000"), "w") as handle:
+        handle.write(f"10\t{NEW}a b.nxml\n\n7 {NEW}c.nxml\n")
+    tab = read_manifest(spark, folder, "tab")
+    assert [(r.size, r.path) for r in tab.rows.collect()] == [(10, f"{NEW}a b.nxml")]
+    assert tab.rejected.count() == 2
+    space = read_manifest(spark, folder, "space")
+    assert sorted((r.size, r.path) for r in space.rows.collect()) == [(7, f"{NEW}c.nxml"), (10, f"{NEW}a b.nxml")]
+    assert [r.reason for r in space.rejected.collect()] == ["blank"]
+    ranked = manifests.sort_by_size(space.rows).orderBy("position").collect()
+    assert [(r.position, r.size) for r in ranked] == [(1, 7), (2, 10)]
