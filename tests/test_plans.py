@@ -3,6 +3,8 @@ and pruned scans."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from quire.operators import articles, manifests, text
 from quire.plans import reports
 from samples import article_files
@@ -44,3 +46,33 @@ def test_manifest_parsing_prunes_nothing_it_needs(spark, small):
     assert "ReadSchema: struct<manifest:string,line_no:bigint,line:string>" in plan
     assert os.path.isdir(small)
     assert "Exchange" not in plan_of(text.read_text_lines(reports._t(spark, small, "text_files")))
+
+
+def exchanged_columns(df):
+    """Output columns of every shuffle exchange in the formatted physical plan."""
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    columns, current = [], None
+    for line in text.splitlines():
+        if line.startswith("(") and ")" in line:
+            current = line.split(")", 1)[1].strip()
+        elif line.startswith(("Input", "Output")) and current and "Exchange" in current.split(" ")[0]:
+            columns.append(f"{current}: {line}")
+    return columns
+
+
+def test_file_bytes_are_never_shuffled(spark):
+    from samples import PREFIX, manifest_lines
+    from quire.plans.jobs import article_rows_for_lines
+    files = article_files(spark).repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    listed = manifest_lines(spark, {"m": [f"1 {PREFIX}sample.nxml", f"2 {PREFIX}bom.nxml"]}).select(
+        "manifest", "line_no", F.substring_index("line", " ", -1).alias("path"))
+    for threshold in ("10485760", "-1"):  # listed paths broadcast, then parsed in place
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            result = article_rows_for_lines(listed, files)
+            outputs = exchanged_columns(result.rows) + exchanged_columns(result.quarantine)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert any("Exchange" in line for line in outputs)
+        assert not any("content" in line for line in outputs), outputs
