@@ -58,32 +58,39 @@ def malformed_documents(files: DataFrame) -> DataFrame:
     return split_parsed(parse_documents(files)).quarantine
 
 
-def broadcast_limit(spark) -> int:
-    """The session's broadcast threshold in bytes (-1 or 0: never broadcast)."""
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    units = {"b": 1, "k": 1024, "m": 1024 ** 2, "g": 1024 ** 3}
-    text = value.strip().lower().rstrip("b") or "0"
-    if text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
+# Largest set of listed paths broadcast to filter the store; measured before use.
+LISTING_BROADCAST_BYTES = 256 * 1024 ** 2
+# Below this share of listed files, a shuffle join on path beats parsing every file.
+PARSE_IN_PLACE_SHARE = 0.25
 
 
-def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
-    """The store files to read for a set of listed paths, without shuffling file contents.
+def _bytes_setting(spark, key: str, default: str) -> int:
+    value = spark.conf.get(key, default).strip().lower().rstrip("b") or "0"
+    units = {"k": 1024, "m": 1024 ** 2, "g": 1024 ** 3}
+    if value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
+
 
-    When the distinct paths are measured to fit the session's broadcast threshold, they are
-    broadcast and the files filtered where they lie. Otherwise every file is kept: the caller
-    parses files in place and joins only the small extracted rows to the listed lines, which
-    drops unlisted files. Either way the bytes of a file never cross the network.
+def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The store files to read for a set of listed paths.
+
+    The distinct paths are measured first. When they fit ``LISTING_BROADCAST_BYTES`` (and the
+    session allows broadcast joins) they are broadcast and the files filtered where they lie.
+    Otherwise, when at least ``PARSE_IN_PLACE_SHARE`` of the files are listed, every file is kept:
+    the caller parses files in place and joins only the small extracted rows to the listed lines,
+    so file bytes never cross the network. Only for a small share of a store too large to
+    broadcast the listing of are the files joined by path with a shuffle.
     """
     spark = files.sparkSession
     distinct = paths.select("path").distinct()
-    limit = broadcast_limit(spark)
-    if limit > 0:
-        size = distinct.agg(F.sum(F.octet_length("path") + F.lit(16))).first()[0] or 0
-        if size <= limit:
-            return files.join(F.broadcast(distinct), "path", "left_semi")
-    return files
+    listed, size = distinct.agg(F.count(F.lit(1)), F.sum(F.octet_length("path") + F.lit(16))).first()
+    broadcasts = _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10485760") > 0
+    if broadcasts and (size or 0) <= LISTING_BROADCAST_BYTES:
+        return files.join(F.broadcast(distinct), "path", "left_semi")
+    if listed >= PARSE_IN_PLACE_SHARE * files.count():
+        return files
+    return files.join(distinct, "path", "left_semi")
 
 
 def fetch_listed(listed: DataFrame, files: DataFrame, on_missing: str = "fail") -> Split:

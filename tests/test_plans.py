@@ -61,18 +61,25 @@ def exchanged_columns(df):
     return columns
 
 
-def test_file_bytes_are_never_shuffled(spark):
+def test_file_bytes_cross_the_network_only_for_a_small_share_too_large_to_broadcast(spark):
     from samples import PREFIX, manifest_lines
     from quire.plans.jobs import article_rows_for_lines
     files = article_files(spark).repartition(spark.sparkContext.defaultParallelism).checkpoint()
-    listed = manifest_lines(spark, {"m": [f"1 {PREFIX}sample.nxml", f"2 {PREFIX}bom.nxml"]}).select(
-        "manifest", "line_no", F.substring_index("line", " ", -1).alias("path"))
-    for threshold in ("10485760", "-1"):  # listed paths broadcast, then parsed in place
+    names = ["sample.nxml", "bom.nxml", "latin.nxml", "nbsp.nxml", "html.nxml"]
+
+    def exchanged(listed_names, threshold):
+        lines = manifest_lines(spark, {"m": [f"1 {PREFIX}{n}" for n in listed_names]})
+        listed = lines.select("manifest", "line_no", F.substring_index("line", " ", -1).alias("path"))
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         try:
             result = article_rows_for_lines(listed, files)
-            outputs = exchanged_columns(result.rows) + exchanged_columns(result.quarantine)
+            return exchanged_columns(result.rows) + exchanged_columns(result.quarantine)
         finally:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        assert any("Exchange" in line for line in outputs)
-        assert not any("content" in line for line in outputs), outputs
+
+    broadcast = exchanged(names[:2], "10485760")  # paths broadcast, files filtered in place
+    in_place = exchanged(names, "-1")  # half the files listed: all parsed where they lie
+    shuffled = exchanged(names[:1], "-1")  # one file in ten, no broadcast: join by path
+    assert any("Exchange" in line for line in broadcast + in_place)
+    assert not any("content" in line for line in broadcast + in_place)
+    assert any("content" in line for line in shuffled)
