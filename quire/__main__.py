@@ -10,6 +10,10 @@ files. Examples::
     python -m quire xml-to-avro manifest_lines.parquet article_files.parquet spec.json out/records
     python -m quire avro-to-parquet out/records out/flat
     python -m quire xml-to-parquet manifest_lines.parquet article_files.parquet out/articles
+    python -m quire stream-word-count landing/ out/counts state/words
+
+Streaming jobs read ``<folder>/<table>*.parquet`` files as they arrive, process what is there,
+record their progress under the checkpoint folder and stop; run them again to pick up new files.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from quire.plans import jobs
 from quire.sources.files import read_files
 from quire.sources.sinks import read_avro
 from quire.sources.tables import read_manifest_text
+from quire.streaming import incremental
 
 
 def _table(spark, path, files=False, text=False):
@@ -58,6 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
     job("avro-to-parquet", "input", "output", files=False)
     job("xml-to-parquet", "manifest", "store", "output", manifest=True)
+    for name, table in (("stream-word-count", "text_files"), ("stream-line-counters", "text_files"),
+                        ("stream-articles", "article_files"), ("stream-listing", "text_files")):
+        sub = job(name, "folder", "output", "checkpoint", files=False)
+        sub.add_argument("--table", default=table, help="table name of the arriving files")
+        sub.add_argument("--files-per-batch", type=int, default=None)
     return parser
 
 
@@ -81,9 +91,20 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
                                       spec_name=args.spec_name or "spec", mode=args.mode)
     elif args.job == "avro-to-parquet":
         result = jobs.avro_to_parquet_job(read_avro(spark, args.input), args.output, args.mode)
-    else:
+    elif args.job == "xml-to-parquet":
         result = jobs.xml_to_parquet_job(_manifest(spark, args.manifest, args.text_manifest),
                                          _table(spark, args.store, files), args.output, mode=args.mode)
+    else:
+        stream = incremental.table_stream(spark, args.folder, args.table, args.files_per_batch)
+        if args.job == "stream-word-count":
+            rows = incremental.run_word_count(stream, args.output, args.checkpoint)
+        elif args.job == "stream-line-counters":
+            rows = incremental.run_line_counters(stream, args.output, args.checkpoint)
+        elif args.job == "stream-articles":
+            rows = incremental.run_article_rows(stream, args.output, f"{args.output}.quarantine", args.checkpoint)
+        else:
+            rows = incremental.run_store_listing(stream.select("path", "length"), args.output, args.checkpoint)
+        result = jobs.JobResult(rows)
     return result
 
 
