@@ -51,7 +51,6 @@ AUTHOR_COLUMNS = ["authorSurname", "authorGivenNames", "authorEmail"]
 # Column order of the flattened article table.
 ARTICLE_ROW_COLUMNS = (JOURNAL_COLUMNS + ["pmid", "pmc", "articleTitle"] + AUTHOR_COLUMNS + DATE_COLUMNS
                        + ["volume", "issue", "fpage", "lpage"])
-AUTHOR_TYPE = "array<struct<surname:string,givenNames:string,email:string>>"
 
 _FIELDS = node_fields(WANTED_PATHS)
 

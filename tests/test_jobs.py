@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quire.plans import jobs
 from quire.plans.resumable import run_resumable
