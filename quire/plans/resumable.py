@@ -9,8 +9,9 @@ into one bucket and each file is parsed once. The run goes in three durable step
 2. Buckets: each bucket not yet marked done is flattened from its own partitions only
    (partition pruning, no rescan of the store); its rows and quarantine are written and only
    then is its done marker created. A restart skips buckets that have a marker.
-3. Publish: all bucket rows are written to a new folder that is renamed to the output in one
-   step, so readers see either no output or all of it.
+3. Publish: the committed part files are moved into one new folder, which is then renamed to
+   the output in one step, so readers see either no output or all of it and the rows are not
+   written twice.
 
 Every step writes into a folder of its own attempt and records it with a marker when complete
 (``session.commit``); a restart uses recorded attempts and never removes what was written.
@@ -102,8 +103,7 @@ def _flatten_bucket(spark: SparkSession, work: str, stage: str, bucket: int, sto
     cache: list[DataFrame] = []
     result = article_rows_for_lines(listed, files, cache)
     attempt = new_attempt()
-    result.rows.select(*articles.ARTICLE_ROW_COLUMNS).write.parquet(
-        f"{work}/rows/bucket={bucket}/attempt={attempt}")
+    write_parquet(result.rows.select(*articles.ARTICLE_ROW_COLUMNS), f"{work}/rows/bucket={bucket}/attempt={attempt}")
     result.quarantine.write.parquet(f"{work}/quarantine/bucket={bucket}/attempt={attempt}")
     for df in cache:
         df.unpersist()
@@ -111,20 +111,28 @@ def _flatten_bucket(spark: SparkSession, work: str, stage: str, bucket: int, sto
 
 
 def _publish(spark: SparkSession, work: str, out: str, buckets: int) -> None:
-    """Write the final rows to a new folder and rename it to ``out`` in one step."""
+    """Gather the committed part files into one folder and rename it to ``out``.
+
+    Only file names change (metadata operations), so the result is not written a second time.
+    The publishing folder is recorded before anything moves; a restart during publishing moves
+    whatever is still left and then renames, so each part file ends up in the output once.
+    """
     done = committed(spark, work)
+    attempt = done.get("publish")
+    if attempt is None:
+        attempt = new_attempt()
+        commit(spark, work, "publish", attempt)
+    folder = f"{work}/publish/attempt={attempt}"
     stage = f"{work}/stage/attempt={done['stage']}"
-    parts = [(b, done[f"bucket{b}"]) for b in range(buckets)]
-    rows = (spark.read.option("basePath", f"{work}/rows")
-            .parquet(*[f"{work}/rows/bucket={b}/attempt={a}" for b, a in parts])
-            .select(*articles.ARTICLE_ROW_COLUMNS))
-    quarantine = (spark.read.option("basePath", f"{work}/quarantine")
-                  .parquet(*[f"{work}/quarantine/bucket={b}/attempt={a}" for b, a in parts])
-                  .select("manifest", "line_no", "path", "reason")
-                  .unionByName(spark.read.parquet(f"{stage}/rejected_lines")))
-    folder = f"{work}/publish/attempt={new_attempt()}"
-    write_parquet(rows, f"{folder}/rows")
-    quarantine.write.parquet(f"{folder}/quarantine")
+    sources = {"rows": [f"{work}/rows/bucket={b}/attempt={done[f'bucket{b}']}" for b in range(buckets)],
+               "quarantine": [f"{work}/quarantine/bucket={b}/attempt={done[f'bucket{b}']}" for b in range(buckets)]
+               + [f"{stage}/rejected_lines"]}
+    for kind, folders in sources.items():
+        for source in folders:
+            for name in list_names(spark, source):
+                if name.endswith(".parquet") and not name.startswith("."):
+                    rename(spark, f"{source}/{name}", f"{folder}/{kind}/{name}", make_parent=True)
+        write_marker(spark, f"{folder}/{kind}/_SUCCESS")
     if not path_exists(spark, f"{out}.quarantine"):
         rename(spark, f"{folder}/quarantine", f"{out}.quarantine")
     rename(spark, f"{folder}/rows", out)

@@ -57,10 +57,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str, make_parent: bool = False) -> None:
     """Atomic rename within one file system (one metadata operation on HDFS)."""
     src, fs = _fs(spark, source)
     dst, _ = _fs(spark, target)
+    if make_parent:
+        fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not rename {source} to {target}")
 

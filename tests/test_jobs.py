@@ -138,3 +138,28 @@ def test_single_bucket_run_reads_the_store_directly(spark, scratch):
     assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.collect()))
     stage = os.path.join(work, "stage")
     assert not any(name == "files" for _, dirs, _ in os.walk(stage) for name in dirs)
+
+
+def test_a_run_stopped_while_publishing_finishes_on_restart(spark, scratch, monkeypatch):
+    from quire.plans import resumable
+    files = article_files(spark)
+    listing = [f"1 {PREFIX}{name}" for name in ["sample.nxml", "bom.nxml", "latin.nxml", "nbsp.nxml", "truncated.nxml"]]
+    lines = manifest_lines(spark, {"listing": listing})
+    once = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "once"))
+    out, work = os.path.join(scratch, "out"), os.path.join(scratch, "work")
+    real_rename, calls = resumable.rename, []
+
+    def failing_rename(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("interrupted")  # made up: the process stops while publishing
+        return real_rename(*args, **kwargs)
+
+    monkeypatch.setattr(resumable, "rename", failing_rename)
+    with pytest.raises(RuntimeError):
+        run_resumable(lines, files, out, work, buckets=3)
+    monkeypatch.setattr(resumable, "rename", real_rename)
+    resumed = run_resumable(lines, files, out, work, buckets=3)
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.rows.collect()))
+    quarantine = spark.read.parquet(out + ".quarantine")
+    assert sorted(r.reason.split(":")[0] for r in quarantine.collect()) == ["malformed XML"]
