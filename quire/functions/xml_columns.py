@@ -65,9 +65,7 @@ def parse_xml(content: Column, wanted: dict[str, str | None] | None = None,
             columns["nodes"] = nodes
         return pd.DataFrame(columns)
 
-    # Marked non-deterministic only so that Catalyst never copies the call into a pushed-down
-    # filter, which would parse every document twice.
-    return _parse.asNondeterministic()(content)
+    return _parse(content)
 
 
 @pandas_udf(StringType())

@@ -26,9 +26,15 @@ class Split(NamedTuple):
 
 def parse_documents(files: DataFrame, wanted: dict[str, str | None] | None = None,
                     serialise: bool = False, keep: tuple[str, ...] = ("path", "length")) -> DataFrame:
-    """``keep`` columns plus ``doc``, the parse result of each file's ``content``."""
+    """``keep`` columns plus ``doc``, the parse result of each file's ``content``.
+
+    The parse comes out of a one-row generator: Catalyst cannot push later filters (such as
+    ``doc.error IS NULL``) below it and so never copies the parse into a second evaluation,
+    while the parse stays deterministic, so a lost executor's work is simply recomputed.
+    """
     files = spread(files.select(*keep, "content"))
-    return files.select(*keep, parse_xml(F.col("content"), wanted, serialise).alias("doc"))
+    parsed = F.struct(parse_xml(F.col("content"), wanted, serialise).alias("doc"))
+    return files.select(*keep, F.inline(F.array(parsed)))
 
 
 def cached(df: DataFrame, cache: list[DataFrame] | None) -> DataFrame:
