@@ -22,14 +22,19 @@ def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
 
     ``manifest`` is the part file's name and ``line_no`` a unique, increasing id in reading
     order. No window or shuffle numbers the lines, so a manifest of any size is read in parallel
-    splits; downstream steps use ``line_no`` only as a key.
+    splits; downstream steps use ``line_no`` only as a key. The numbered lines are checkpointed
+    (below ``spark.checkpoint.dir``), so work recomputed after a lost executor sees the same
+    numbers.
     """
     from pyspark.sql import functions as F
 
+    from quire.session import scratch_root
+
+    scratch_root(spark)
     return spark.read.text(path).select(
         F.col("_metadata.file_name").alias("manifest"),
         (F.monotonically_increasing_id() + 1).alias("line_no"),
-        F.col("value").alias("line"))
+        F.col("value").alias("line")).checkpoint(eager=True)
 
 
 def read_manifest(spark: SparkSession, path: str, dialect: str = "tab"):
