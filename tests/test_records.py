@@ -72,3 +72,11 @@ def test_parquet_settings_and_overwrite(spark, envelopes, scratch):
     assert files and all(".snappy." in f for f in files)
     meta = pq.ParquetFile(files[0]).metadata
     assert meta.row_group(0).column(0).compression == "SNAPPY"
+
+
+def test_written_envelopes_flatten_back_to_the_conformed_rows(spark, small):
+    from quire.plans import reports
+    written = reports.write_record_envelopes(spark, small)
+    assert {r.key for r in written.collect()} == {1}
+    flat = written.select("value.*")
+    assert sorted(map(repr, flat.collect())) == sorted(map(repr, reports.conform_records(spark, small).collect()))
