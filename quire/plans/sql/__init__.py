@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+# Batch results keep their SQL here; streaming results beside the streaming jobs.
+_FOLDERS = (Path(__file__).parent, Path(__file__).parent.parent.parent / "streaming" / "sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    return {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}
+    return {path.stem: path.read_text() for folder in _FOLDERS for path in sorted(folder.glob("*.sql"))}
