@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from quire.plans import reports, resumable
-from quire.sql import oracle_queries
+from quire.plans.sql import oracle_queries
 from quire.streaming import incremental
 
 TABLES = ["article_files", "text_files", "manifest_lines", "field_specs", "article_records", "legacy_records"]
