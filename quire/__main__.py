@@ -10,6 +10,7 @@ files. Examples::
     python -m quire xml-to-avro manifest_lines.parquet article_files.parquet spec.json out/records
     python -m quire avro-to-parquet out/records out/flat
     python -m quire xml-to-parquet manifest_lines.parquet article_files.parquet out/articles
+    python -m quire resume-xml-to-parquet manifest_lines.parquet article_files.parquet out/articles work/
     python -m quire stream-word-count landing/ out/counts state/words
 
 Streaming jobs read ``<folder>/<table>*.parquet`` files as they arrive, process what is there,
@@ -26,6 +27,7 @@ from pyspark.sql import SparkSession
 
 from quire.operators.spec import specs_from_json
 from quire.plans import jobs
+from quire.plans.resumable import run_resumable
 from quire.sources.files import read_files
 from quire.sources.sinks import read_avro
 from quire.sources.tables import read_manifest_text
@@ -63,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
     job("avro-to-parquet", "input", "output", files=False)
     job("xml-to-parquet", "manifest", "store", "output", manifest=True)
+    job("resume-xml-to-parquet", "manifest", "store", "output", "work", manifest=True).add_argument(
+        "--buckets", type=int, default=None, help="number of restartable units (default: by size)")
     for name, table in (("stream-word-count", "text_files"), ("stream-line-counters", "text_files"),
                         ("stream-articles", "article_files"), ("stream-listing", "text_files")):
         sub = job(name, "folder", "output", "checkpoint", files=False)
@@ -91,6 +95,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
                                       spec_name=args.spec_name or "spec", mode=args.mode)
     elif args.job == "avro-to-parquet":
         result = jobs.avro_to_parquet_job(read_avro(spark, args.input), args.output, args.mode)
+    elif args.job == "resume-xml-to-parquet":
+        rows = run_resumable(_manifest(spark, args.manifest, args.text_manifest), _table(spark, args.store, files),
+                             args.output, args.work, buckets=args.buckets)
+        result = jobs.JobResult(rows, spark.read.parquet(f"{args.output}.quarantine"))
     elif args.job == "xml-to-parquet":
         result = jobs.xml_to_parquet_job(_manifest(spark, args.manifest, args.text_manifest),
                                          _table(spark, args.store, files), args.output, mode=args.mode)
