@@ -22,7 +22,7 @@ from quire.functions.xmldoc import decode_document, scan_document, wanted_leads
 cloudpickle.register_pickle_by_value(xmldoc)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NODE_TYPE = "struct<id:int,key:string,text:string,anc:array<int>>"
+NODE_TYPE = "struct<id:int,key:string,text:string,anc:array<int>,kids:array<struct<path:string,text:string>>>"
 
 
 def node_fields(wanted: dict[str, str | None]) -> dict[str, str]:

@@ -168,8 +168,8 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     Returns ``(error, nodes, xml)``. ``error`` is None for a well-formed XML 1.0 document and a
     reason otherwise. ``nodes`` holds, in document order, every element whose path below the root
     (root name excluded, e.g. ``front/journal-meta/issn``) is a key of ``wanted``: its id, path,
-    the value of the attribute ``wanted[path]`` names, its full descendant text and the ids of
-    wanted ancestors. ``xml`` is the document re-serialised without prolog or DOCTYPE, with every
+    the value of the attribute ``wanted[path]`` names, its full descendant text, the ids of
+    wanted ancestors, and ``kids``: the first text of each wanted path below it. ``xml`` is the document re-serialised without prolog or DOCTYPE, with every
     entity resolved, when ``serialise`` is set. ``leads`` may pass ``wanted_leads(wanted)``
     computed once for many documents.
 
@@ -209,9 +209,21 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     error = _parse(parser, data)
     if error is not None:
         return error, [], None
+    return None, _finished_nodes(scan.nodes), ("".join(scan.out) if serialise else None)
+
+
+def _finished_nodes(found: list[dict]) -> list[dict]:
+    """Output nodes in document order; each lists the first text of every wanted path below it
+    (``kids``, keyed by the path relative to the node), so children need no search later."""
     nodes = [{"id": n["id"], "path": n["path"], "key": n["key"], "text": "".join(n["chunks"]),
-              "anc": n["anc"]} for n in scan.nodes]
-    return None, nodes, ("".join(scan.out) if serialise else None)
+              "anc": n["anc"], "kids": {}} for n in found]
+    for node in nodes:
+        for ancestor in node["anc"]:
+            above = nodes[ancestor]
+            above["kids"].setdefault(node["path"][len(above["path"]) + 1:], node["text"])
+    for node in nodes:
+        node["kids"] = [{"path": path, "text": text} for path, text in node["kids"].items()]
+    return nodes
 
 
 # An XML declaration, and a DOCTYPE that names an external DTD only (no internal subset).

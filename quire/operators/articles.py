@@ -76,9 +76,13 @@ def _joined_text(nodes: Column) -> Column:
     return F.array_join(F.transform(nodes, lambda n: n["text"]), "")
 
 
-def _child_text(parent: Column, path: str) -> Column:
-    """Text of the first node at ``path`` inside ``parent``; null when there is none."""
-    return _first_text(F.filter(_at(path), lambda n: F.array_contains(n["anc"], parent.getField("id"))))
+def _child_text(parent: Column, relative: str) -> Column:
+    """Text of the first node at path ``relative`` below ``parent``; null when there is none.
+
+    The parse lists, on each node, the first text of every wanted path below it, so this is a
+    map lookup rather than a search of all nodes at that path.
+    """
+    return F.try_element_at(F.map_from_entries(parent.getField("kids")), F.lit(relative))
 
 
 def _last_valid_int(nodes: Column) -> Column:
@@ -110,8 +114,7 @@ def article_columns() -> list[Column]:
 
 def _pub_date(pub_type: str) -> Column:
     date = F.try_element_at(_keyed(PUB_DATE, pub_type), F.lit(-1))
-    return partial_date(_child_text(date, f"{PUB_DATE}/year"), _child_text(date, f"{PUB_DATE}/month"),
-                        _child_text(date, f"{PUB_DATE}/day"))
+    return partial_date(_child_text(date, "year"), _child_text(date, "month"), _child_text(date, "day"))
 
 
 def date_columns() -> list[Column]:
@@ -125,9 +128,9 @@ def author_list() -> Column:
     given names and email (null when absent, '' when empty). Repeats are kept."""
     contribs = F.filter(_at(CONTRIB), lambda c: c["key"] == F.lit("author"))
     return F.transform(contribs, lambda c: F.struct(
-        _child_text(c, f"{CONTRIB}/name/surname").alias("surname"),
-        _child_text(c, f"{CONTRIB}/name/given-names").alias("givenNames"),
-        _child_text(c, f"{CONTRIB}/address/email").alias("email")))
+        _child_text(c, "name/surname").alias("surname"),
+        _child_text(c, "name/given-names").alias("givenNames"),
+        _child_text(c, "address/email").alias("email")))
 
 
 def distinct_author_list() -> Column:
