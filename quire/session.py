@@ -7,9 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark ships Avro as an external module; when its short name is not registered, the same
-# reader and writer are reachable by class name.
-_AVRO_CANDIDATES = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# Spark ships Avro as an external module. Its class name reaches the same reader and writer
+# whether or not the short name "avro" is registered in this deployment.
+_AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 _avro_cache: dict[int, str] = {}
 
 
@@ -114,17 +114,18 @@ def check_output(spark: SparkSession, path: str | None, mode: str) -> None:
 
 
 def avro_format(spark: SparkSession) -> str:
-    """The format name under which this session reads and writes Avro container files."""
+    """The format name under which this session reads and writes Avro container files.
+
+    The class name when the Avro module is on the class path; otherwise the short name, so that
+    a missing module fails with Spark's own deployment advice.
+    """
     key = id(spark)
     if key not in _avro_cache:
-        chosen = _AVRO_CANDIDATES[-1]
-        for name in _AVRO_CANDIDATES:
-            try:
-                spark.read.format(name).schema("x int").load(fresh_path(spark, "avro-probe"))
-            except Exception as err:  # a missing path is fine, a missing format is not
-                if "Failed to find data source" in str(err) or "DATA_SOURCE_NOT_FOUND" in str(err):
-                    continue
-            chosen = name
-            break
-        _avro_cache[key] = chosen
+        jvm = spark.sparkContext._jvm
+        loader = jvm.org.apache.spark.util.Utils.getContextOrSparkClassLoader()
+        try:
+            jvm.java.lang.Class.forName(_AVRO_CLASS, False, loader)
+            _avro_cache[key] = _AVRO_CLASS
+        except Exception:  # py4j raises the JVM's ClassNotFoundException
+            _avro_cache[key] = "avro"
     return _avro_cache[key]
