@@ -189,15 +189,9 @@ def field_texts(xml: Column, fields: list[Field], groups: list[list[Field]]) ->
     return once, [per_field[f.name].alias(f.name) for f in fields]
 
 
-def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "filePath",
-                   cache: list[DataFrame] | None = None, zone: str = "UTC") -> Split:
-    """One row per well-formed document: its path, then one typed column per field.
-
-    Malformed documents and documents whose date fields cannot be read are quarantined with
-    ``(path, length, reason)``. Dates are midnight in ``zone``. Each document is parsed once in Python and once in the JVM per
-    fused group of fields. With a ``cache`` list, the judged rows (no document text) are cached
-    so that both outputs share one evaluation.
-    """
+def _typed_fields(files: DataFrame, fields: list[Field], zone: str) -> DataFrame:
+    """``path, length, _error`` and each field typed (a date null when unreadable), plus the
+    raw text of each date field as ``_raw_<name>``."""
     spark = files.sparkSession
     parsed = parse_documents(files, serialise=True)
     well_formed = F.col("doc.error").isNull()
@@ -208,9 +202,22 @@ def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "file
                               F.inline(F.array(F.struct(*once))))
     raw = evaluated.select("path", "length", "_error", *texts)
     is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
-    typed = raw.select("path", "length", "_error", *[
+    return raw.select("path", "length", "_error", *[
         (lenient_date_millis(F.col(f.name), zone) if is_date[f.name] else F.col(f.name)).alias(f.name)
         for f in fields], *[F.col(f.name).alias(f"_raw_{f.name}") for f in fields if is_date[f.name]])
+
+
+def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "filePath",
+                   cache: list[DataFrame] | None = None, zone: str = "UTC") -> Split:
+    """One row per well-formed document: its path, then one typed column per field.
+
+    Malformed documents and documents whose date fields cannot be read are quarantined with
+    ``(path, length, reason)``. Dates are midnight in ``zone``. Each document is parsed once in Python and once in the JVM per
+    fused group of fields. With a ``cache`` list, the judged rows (no document text) are cached
+    so that both outputs share one evaluation.
+    """
+    typed = _typed_fields(files, fields, zone)
+    is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
     reason = F.col("_error")
     for f in reversed(fields):
         if is_date[f.name]:
@@ -222,3 +229,35 @@ def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "file
     quarantine = judged.filter(F.col("_reason").isNotNull()).select(
         "path", "length", F.col("_reason").alias("reason"))
     return Split(rows, quarantine)
+
+
+# What an XPath field holds when its expression matches nothing: XPath's string of an empty
+# node-set, and the integer the INT conversion gives for NaN.
+NO_MATCH = {"STRING": "", "INT": 0}
+
+
+def field_coverage(files: DataFrame, fields: list[Field], zone: str = "UTC") -> DataFrame:
+    """``(position, field, type, documents, no_match, unreadable)`` for each field of a spec.
+
+    ``documents`` counts the well-formed documents; ``no_match`` those where a STRING or INT
+    field holds its no-match value (``''`` or ``0``), a sign that the XPath misses them;
+    ``unreadable`` those where a DATE field cannot be read, which rejects the document. One
+    aggregate pass, summed per task before the single final row, whatever the corpus size.
+    """
+    typed = _typed_fields(files, fields, zone)
+    well_formed = F.col("_error").isNull()
+    aggs = [F.count_if(well_formed).alias("documents")]
+    for i, f in enumerate(fields):
+        if f.type in NO_MATCH:
+            no_match = F.count_if(well_formed & (F.col(f.name) == F.lit(NO_MATCH[f.type])))
+            unreadable = F.lit(0).cast("bigint")
+        else:
+            no_match = F.lit(0).cast("bigint")
+            unreadable = F.count_if(well_formed & F.col(f.name).isNull())
+        aggs += [no_match.alias(f"m{i}"), unreadable.alias(f"u{i}")]
+    totals = typed.agg(*aggs)
+    per_field = F.array(*[F.struct(F.lit(f.position).alias("position"), F.lit(f.name).alias("field"),
+                                   F.lit(f.type).alias("type"), F.col(f"m{i}").alias("no_match"),
+                                   F.col(f"u{i}").alias("unreadable")) for i, f in enumerate(fields)])
+    return totals.select("documents", F.inline(per_field)).select(
+        "position", "field", "type", "documents", "no_match", "unreadable")

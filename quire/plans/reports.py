@@ -269,6 +269,13 @@ def extract_spec_fields(spark, folder, spec_name: str = JOURNAL_KEYS):
     return spec.extract_fields(_files(spark, folder), fields).rows
 
 
+def spec_field_coverage(spark, folder, spec_name: str = ARTICLE_INFO):
+    """Per field of the article_info spec: documents where its XPath finds nothing, or its
+    date cannot be read, out of all well-formed article files."""
+    fields = spec.load_spec(_t(spark, folder, "field_specs"), spec_name)
+    return spec.field_coverage(_files(spark, folder), fields)
+
+
 def accepted_per_issn_year(spark, folder):
     """Articles accepted per print ISSN and UTC year, from the article_info spec."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)

@@ -116,3 +116,18 @@ def test_spec_matches_a_hand_evaluation(spark, folder, spec_name, expected):
         if None not in values:
             want[path] = values
     assert got == want
+
+
+@pytest.mark.parametrize("spec_name, expected", [("journal_keys", expected_journal_keys),
+                                                  ("article_info", expected_article_info)])
+def test_field_coverage_matches_a_hand_count(spark, folder, spec_name, expected):
+    fields = spec.load_spec(read_table(spark, folder, "field_specs"), spec_name)
+    got = [tuple(r) for r in spec.field_coverage(read_table(spark, folder, "article_files"), fields).collect()]
+    values = [expected(doc) for doc in documents(folder).values() if doc is not None]
+    want = []
+    for i, f in enumerate(fields):
+        column = [v[i] for v in values]
+        no_match = sum(1 for v in column if v == spec.NO_MATCH.get(f.type, object()))
+        unreadable = sum(1 for v in column if v is None) if f.type == "DATE_YYYY_MM_DD" else 0
+        want.append((f.position, f.name, f.type, len(values), no_match, unreadable))
+    assert sorted(got) == sorted(want)
