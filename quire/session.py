@@ -97,8 +97,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
     A large scan already yields many splits and is returned unchanged, with no shuffle; only an
-    input with fewer partitions than the cluster's default parallelism is redistributed.
+    input with fewer partitions than the cluster's default parallelism is redistributed. A
+    streaming input is returned as it is (its micro-batches are planned per batch).
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
