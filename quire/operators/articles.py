@@ -9,6 +9,9 @@ rows leave in the partitions they were read in.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +58,25 @@ ARTICLE_ROW_COLUMNS = (JOURNAL_COLUMNS + ["pmid", "pmc", "articleTitle"] + AUTHO
 _FIELDS = node_fields(WANTED_PATHS)
 
 
+def _built_once(build):
+    """Build a column expression once per JVM and reuse it.
+
+    The expressions are unresolved trees that belong to no session, so every query can share
+    them; building the higher-order functions from Python takes hundreds of calls into the JVM,
+    which would otherwise be repeated for each query.
+    """
+    built: dict[int, object] = {}
+
+    @functools.wraps(build)
+    def get():
+        key = id(SparkContext._gateway)
+        if key not in built:
+            built[key] = build()
+        return built[key]
+
+    return get
+
+
 def _at(path: str) -> Column:
     """The nodes at ``path``, in document order."""
     return F.col("doc.nodes").getField(_FIELDS[path])
@@ -90,8 +112,9 @@ def _last_valid_int(nodes: Column) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def journal_columns() -> list[Column]:
-    return [
+@_built_once
+def journal_columns() -> tuple[Column, ...]:
+    return (
         _last_text(_keyed(f"{JOURNAL}/journal-id", "nlm-ta")).alias("nlmTa"),
         _last_text(_keyed(f"{JOURNAL}/journal-id", "iso-abbrev")).alias("isoAbbrev"),
         _first_text(_at(f"{JOURNAL}/journal-title-group/journal-title")).alias("journalTitle"),
@@ -99,17 +122,18 @@ def journal_columns() -> list[Column]:
         _last_text(_keyed(f"{JOURNAL}/issn", "epub")).alias("epub"),
         _joined_text(_at(f"{JOURNAL}/publisher/publisher-name")).alias("publisherName"),
         _joined_text(_at(f"{JOURNAL}/publisher/publisher-loc")).alias("publisherLoc"),
-    ]
+    )
 
 
-def article_columns() -> list[Column]:
-    return [
+@_built_once
+def article_columns() -> tuple[Column, ...]:
+    return (
         _last_valid_int(_keyed(f"{ARTICLE}/article-id", "pmid")).alias("pmid"),
         _last_valid_int(_keyed(f"{ARTICLE}/article-id", "pmc")).alias("pmc"),
         _first_text(_at(f"{ARTICLE}/title-group/article-title")).alias("articleTitle"),
         *[valid_int(_first_text(_at(f"{ARTICLE}/{name}"))).alias(name)
           for name in ("volume", "issue", "fpage", "lpage")],
-    ]
+    )
 
 
 def _pub_date(pub_type: str) -> Column:
@@ -117,12 +141,14 @@ def _pub_date(pub_type: str) -> Column:
     return partial_date(_child_text(date, "year"), _child_text(date, "month"), _child_text(date, "day"))
 
 
-def date_columns() -> list[Column]:
-    return [_pub_date("epub").alias("pubDateEpub"),
+@_built_once
+def date_columns() -> tuple[Column, ...]:
+    return (_pub_date("epub").alias("pubDateEpub"),
             _pub_date("pmc-release").alias("pubDatePmcRelease"),
-            _pub_date("ppub").alias("pubDatePpub")]
+            _pub_date("ppub").alias("pubDatePpub"))
 
 
+@_built_once
 def author_list() -> Column:
     """Authors in document order: contribs of type exactly 'author', with their first surname,
     given names and email (null when absent, '' when empty). Repeats are kept."""
@@ -133,6 +159,7 @@ def author_list() -> Column:
         _child_text(c, "address/email").alias("email")))
 
 
+@_built_once
 def distinct_author_list() -> Column:
     """Authors with later repeats of a (surname, givenNames, email) triple removed; null equals
     null, null differs from ''. First occurrences keep their order."""
