@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -46,6 +46,18 @@ def parse_xml(content: Column, wanted: dict[str, str | None] | None = None,
     order, so a column reads the nodes of its path without searching the others.
     """
     wanted = dict(wanted or {})
+    key = (id(SparkContext._gateway), tuple(wanted.items()), serialise)
+    if key not in _parsers:
+        _parsers[key] = _parser(wanted, serialise)
+    return _parsers[key](content)
+
+
+# One function per kind of parse and JVM: a Python function is pickled (with this module and the
+# parser, shipped by value) once per function object, not each time a query uses it.
+_parsers: dict = {}
+
+
+def _parser(wanted: dict[str, str | None], serialise: bool):
     leads = wanted_leads(wanted)
     fields = node_fields(wanted)
 
@@ -65,7 +77,7 @@ def parse_xml(content: Column, wanted: dict[str, str | None] | None = None,
             columns["nodes"] = nodes
         return pd.DataFrame(columns)
 
-    return _parse(content)
+    return _parse
 
 
 @pandas_udf(StringType())
