@@ -181,6 +181,13 @@ def article_metadata(files: DataFrame) -> Split:
     return Split(split.rows.select("path", *article_columns()), split.quarantine)
 
 
+def page_count(fpage: Column, lpage: Column) -> Column:
+    """Printed pages ``lpage - fpage + 1`` (64-bit), or null when either page number is missing
+    or the range runs backwards."""
+    first, last = fpage.cast("bigint"), lpage.cast("bigint")
+    return F.when(last >= first, last - first + 1)
+
+
 def publication_dates(files: DataFrame) -> Split:
     split = parse_articles(files)
     return Split(split.rows.select("path", *date_columns()), split.quarantine)

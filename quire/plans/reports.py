@@ -345,6 +345,14 @@ def author_count_histogram(spark, folder):
             .agg(F.count(F.lit(1)).alias("documents")))
 
 
+def page_count_histogram(spark, folder):
+    """Articles per number of printed pages; articles without a usable page range form the
+    null group."""
+    pages = articles.article_metadata(_files(spark, folder)).rows.select(
+        articles.page_count(F.col("fpage"), F.col("lpage")).alias("pages"))
+    return pages.groupBy("pages").agg(F.count(F.lit(1)).alias("articles"))
+
+
 def journal_article_counts(spark, folder):
     """Articles and distinct-author listings per journal abbreviation."""
     parsed = articles.parse_articles(_files(spark, folder)).rows

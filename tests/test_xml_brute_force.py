@@ -155,3 +155,16 @@ def test_author_rows_follow_the_distinct_lists(spark, folder):
     assert got == {p: a for p, a in expected.items() if a}
     kept = reports.article_rows_keep_authorless(spark, folder).collect()
     assert {r.path for r in kept} == set(expected)
+
+
+def test_page_count_histogram_matches_the_dom_walk(spark, folder):
+    counts = {}
+    for doc in documents(folder).values():
+        if doc is None:
+            continue
+        row = expected_row(doc)
+        first, last = row["fpage"], row["lpage"]
+        pages = last - first + 1 if first is not None and last is not None and last >= first else None
+        counts[pages] = counts.get(pages, 0) + 1
+    got = {r.pages: r.articles for r in reports.page_count_histogram(spark, folder).collect()}
+    assert got == counts
