@@ -81,22 +81,26 @@ def _bytes_setting(spark, key: str, default: str) -> int:
 def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
     """The store files to read for a set of listed paths.
 
-    The distinct paths are measured first. When they fit ``LISTING_BROADCAST_BYTES`` (and the
-    session allows broadcast joins) they are broadcast and the files filtered where they lie.
-    Otherwise, when at least ``PARSE_IN_PLACE_SHARE`` of the files are listed, every file is kept:
-    the caller parses files in place and joins only the small extracted rows to the listed lines,
-    so file bytes never cross the network. Only for a small share of a store too large to
-    broadcast the listing of are the files joined by path with a shuffle.
+    The listing is measured in one pass summed per task, without a shuffle: the bytes of all
+    listed paths bound the listing's size from above, so when they fit ``LISTING_BROADCAST_BYTES``
+    (and the session allows broadcast joins) the paths are broadcast as they are (a semi join
+    ignores repeats) and the files filtered where they lie. Otherwise, when an estimate of the
+    distinct listed paths reaches ``PARSE_IN_PLACE_SHARE`` of the files, every file is kept: the
+    caller parses files in place and joins only the small extracted rows to the listed lines, so
+    file bytes never cross the network. Only for a small share of a store too large to broadcast
+    the listing of are the files joined by path with a shuffle, after repeats of a path are
+    collapsed. The three plans give the same rows; the estimate only chooses between them.
     """
     spark = files.sparkSession
-    distinct = paths.select("path").distinct()
-    listed, size = distinct.agg(F.count(F.lit(1)), F.sum(F.octet_length("path") + F.lit(16))).first()
+    listed_paths = paths.select("path")
+    size, listed = listed_paths.agg(F.sum(F.octet_length("path") + F.lit(16)),
+                                    F.approx_count_distinct("path", 0.02)).first()
     broadcasts = _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10485760") > 0
     if broadcasts and (size or 0) <= LISTING_BROADCAST_BYTES:
-        return files.join(F.broadcast(distinct), "path", "left_semi")
+        return files.join(F.broadcast(listed_paths), "path", "left_semi")
     if listed >= PARSE_IN_PLACE_SHARE * files.count():
         return files
-    return files.join(distinct, "path", "left_semi")
+    return files.join(listed_paths.distinct(), "path", "left_semi")
 
 
 def fetch_listed(listed: DataFrame, files: DataFrame, on_missing: str = "fail") -> Split:
