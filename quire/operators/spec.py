@@ -212,9 +212,9 @@ def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "file
     """One row per well-formed document: its path, then one typed column per field.
 
     Malformed documents and documents whose date fields cannot be read are quarantined with
-    ``(path, length, reason)``. Dates are midnight in ``zone``. Each document is parsed once in Python and once in the JVM per
-    fused group of fields. With a ``cache`` list, the judged rows (no document text) are cached
-    so that both outputs share one evaluation.
+    ``(path, length, reason)``. Dates are midnight in ``zone``. Each document is parsed once in
+    Python and once in the JVM per fused group of fields. With a ``cache`` list, the judged rows
+    (no document text) are cached so that both outputs share one evaluation.
     """
     typed = _typed_fields(files, fields, zone)
     is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
