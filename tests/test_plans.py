@@ -83,3 +83,26 @@ def test_file_bytes_cross_the_network_only_for_a_small_share_too_large_to_broadc
     assert any("Exchange" in line for line in broadcast + in_place)
     assert not any("content" in line for line in broadcast + in_place)
     assert any("content" in line for line in shuffled)
+
+
+def test_every_fetch_plan_gives_the_same_rows(spark):
+    from samples import PREFIX, manifest_lines
+    from quire.plans.jobs import article_rows_for_lines
+    files = article_files(spark)
+    names = ["sample.nxml", "bom.nxml", "latin.nxml", "nbsp.nxml", "html.nxml", "truncated.nxml", "missing.nxml"]
+
+    def rows(listed_names, threshold):
+        # a repeated line and a path with no file are part of the listing on purpose
+        lines = manifest_lines(spark, {"m": [f"1 {PREFIX}{n}" for n in listed_names + listed_names[:1]]})
+        listed = lines.select("manifest", "line_no", F.substring_index("line", " ", -1).alias("path"))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            result = article_rows_for_lines(listed, files)
+            return sorted(map(tuple, result.rows.collect())), sorted(map(tuple, result.quarantine.collect()))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    for listed_names in (names, names[:1] + names[-1:]):
+        broadcast = rows(listed_names, "10485760")
+        assert broadcast == rows(listed_names, "-1")  # parse in place or join by path
+        assert broadcast[0] or broadcast[1]
