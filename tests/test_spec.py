@@ -125,3 +125,19 @@ def test_large_specs_are_split_into_groups_the_engine_accepts(spark):
     rows = spec.extract_fields(article_files(spark), fields).rows.collect()
     sample = next(r for r in rows if r.filePath == PREFIX + "sample.nxml")
     assert set(tuple(sample)[1:]) == {1317168000000}
+
+
+def test_field_coverage_counts_misses_and_unreadable_dates(spark):
+    meta = "/article/front/article-meta"
+    fields = [spec.Field(1, "title", "STRING", f"string({meta}/title-group/article-title)"),
+              spec.Field(2, "publisher", "INT", f"{meta}/article-id[@pub-id-type='publisher-id']"),
+              spec.Field(3, "absent", "INT", f"{meta}/no-such-element"),
+              spec.Field(4, "accepted", "DATE_YYYY_MM_DD",
+                         f"concat({meta}/history/date[@date-type='accepted']/year, '-', "
+                         f"{meta}/history/date[@date-type='accepted']/month, '-', "
+                         f"{meta}/history/date[@date-type='accepted']/day)")]
+    got = sorted(tuple(r) for r in spec.field_coverage(article_files(spark), fields).collect())
+    # Seven files are well-formed: six copies of the made-up article and one HTML page, which
+    # matches none of the paths; the truncated, empty and doubly closed files are not counted.
+    assert got == [(1, "title", "STRING", 7, 1, 0), (2, "publisher", "INT", 7, 1, 0),
+                   (3, "absent", "INT", 7, 7, 0), (4, "accepted", "DATE_YYYY_MM_DD", 7, 0, 1)]
