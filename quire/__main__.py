@@ -8,6 +8,7 @@ files. Examples::
     python -m quire list-files --files /corpus/articles out/manifest
     python -m quire relocate manifest_lines.parquet out/relocated
     python -m quire xml-to-avro manifest_lines.parquet article_files.parquet spec.json out/records
+    python -m quire spec-coverage article_files.parquet spec.json
     python -m quire avro-to-parquet out/records out/flat
     python -m quire xml-to-parquet manifest_lines.parquet article_files.parquet out/articles
     python -m quire resume-xml-to-parquet manifest_lines.parquet article_files.parquet out/articles work/
@@ -25,7 +26,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quire.operators.spec import specs_from_json
+from quire.operators.spec import field_coverage, load_spec, specs_from_json
 from quire.plans import jobs
 from quire.plans.resumable import run_resumable
 from quire.sources.files import read_files
@@ -63,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     job("relocate", "manifest", "output", files=False, manifest=True)
     job("xml-to-avro", "manifest", "store", "spec", "output", manifest=True).add_argument(
         "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
+    job("spec-coverage", "store", "spec").add_argument(
+        "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
     job("avro-to-parquet", "input", "output", files=False)
     job("xml-to-parquet", "manifest", "store", "output", manifest=True)
     job("resume-xml-to-parquet", "manifest", "store", "output", "work", manifest=True).add_argument(
@@ -93,6 +96,12 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
         result = jobs.xml_to_avro_job(_manifest(spark, args.manifest, args.text_manifest),
                                       _table(spark, args.store, files), specs, args.output,
                                       spec_name=args.spec_name or "spec", mode=args.mode)
+    elif args.job == "spec-coverage":
+        specs = spark.read.parquet(args.spec) if args.spec_name else specs_from_json(spark, args.spec)
+        rows = field_coverage(_table(spark, args.store, files), load_spec(specs, args.spec_name or "spec"))
+        for row in rows.collect():  # one row per field of the spec
+            print(json.dumps(row.asDict()))
+        result = jobs.JobResult(rows)
     elif args.job == "avro-to-parquet":
         result = jobs.avro_to_parquet_job(read_avro(spark, args.input), args.output, args.mode)
     elif args.job == "resume-xml-to-parquet":
