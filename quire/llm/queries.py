@@ -4,10 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import quality_rules
+from quire.llm import fingerprints, mixing, quality_rules, simhash
 from quire.sources.tables import read_table
 
 
 def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the keep-or-drop verdict of the quality rules for every document."""
     return quality_rules.judge_documents(read_table(spark, folder, "documents"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken of every document when the sources are mixed at weights 5, 2 and 1."""
+    return mixing.mix_documents(read_table(spark, folder, "documents"))
+
+
+def fingerprint_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketches of every document and of an edited copy, with their likeness."""
+    return fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.group_near_duplicates(read_table(spark, folder, "documents"))

@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared scratch folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quire.session import fresh_path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back.
+
+    Later steps read the files instead of repeating the work, also after an executor is lost, and
+    see the same rows each time.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
