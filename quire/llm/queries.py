@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm import fingerprints, mixing, quality_rules, simhash
+from quire.llm import (fingerprints, html_text, mixing, quality_classifier, quality_rules, sentencepiece, simhash,
+                       toxicity, url_filter, warc)
+from quire.session import fresh_path
 from quire.sources.tables import read_table
 
 
-def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and the keep-or-drop verdict of the quality rules for every document."""
-    return quality_rules.judge_documents(read_table(spark, folder, "documents"))
+def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
+    """
+    vocabulary = sentencepiece.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return sentencepiece.encode_documents(read_table(spark, folder, "documents"), vocabulary)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +31,39 @@ def fingerprint_texts(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return html_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to web archives below the scratch folder, as read back from them."""
+    return warc.archive_pages(read_table(spark, folder, "pages"), fresh_path(spark, "archives"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every web page is allowed, by the rule list or by mined rules."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a grammar trained on the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    return toxicity.score_documents(documents, toxicity.fit_grammar(documents, read_table(spark, folder, "labels")))
+
+
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most three bits."""
     return simhash.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the keep-or-drop verdict of the quality rules for every document."""
+    return quality_rules.judge_documents(read_table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, by trees trained on the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    model = quality_classifier.fit_quality(documents, read_table(spark, folder, "labels"))
+    return quality_classifier.score_documents(documents, model)
