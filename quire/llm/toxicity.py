@@ -187,10 +187,10 @@ def learn_insults(sample: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...],
             break
         chosen.add(best)
         open_docs -= holds[best]
-    # a stem that one sure word accounts for hints at nothing else
+    # a stem that one sure word mostly accounts for hints at nothing else
     sure_words = [m for m in chosen & sure_marks if m.endswith(" ")]
     hints = _longest_of_equals({m for m in chosen - sure_marks if not any(
-        w.startswith(m) and holds[m] <= holds[w] for w in sure_words)}, holds)
+        w.startswith(m) and len(holds[m] - holds[w]) <= 0.2 * len(holds[m]) for w in sure_words)}, holds)
     # longer forms of a hint are pure by accident
     sure_marks = {m for m in chosen & sure_marks if not m.startswith(tuple(hints))}
     whole = {m for m in sure_marks if m.endswith(" ")}
