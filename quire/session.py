@@ -98,7 +98,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large scan already yields many splits and is returned unchanged, with no shuffle; only an
     input with fewer partitions than the cluster's default parallelism is redistributed. A
-    streaming input is returned as it is (its micro-batches are planned per batch).
+    streaming input is returned as it is (its micro-batches are planned per batch). Meant for
+    tables as they are read: counting the partitions of a join would run its shuffles.
     """
     if df.isStreaming:
         return df
@@ -108,6 +109,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back.
+
+    Later steps read the files instead of repeating the work, also after an executor is lost, and
+    see the same rows each time.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def check_output(spark: SparkSession, path: str | None, mode: str) -> None:
     """Refuse an existing output folder unless the mode allows writing over it."""
     if not path:
