@@ -103,6 +103,14 @@ def _last_merge(piece: str, by_text: dict[str, int], rank: np.ndarray) -> tuple[
     return None if None in pair else pair
 
 
+class _Numbers(dict):
+    """Numbers keys in the order they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Codec:
     """Encodes and decodes batches of texts; keeps the words it has met, up to a limit."""
 
@@ -137,7 +145,7 @@ class Codec:
         return found
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.word_sizes, self.word_starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.word_ids = np.zeros(0, np.int32)
 
@@ -246,7 +254,7 @@ class Codec:
 
     def _split(self, text: str) -> list[str]:
         words = self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        if any(len(w) > LONG_WORD for w in words):  # also cut where no piece has these two characters
+        if max(map(len, words), default=0) > LONG_WORD:  # also cut where no piece has these two characters
             words = list(chain.from_iterable(self._cut(w) if len(w) > LONG_WORD else [w] for w in words))
         return words
 
@@ -275,7 +283,7 @@ class Codec:
         for text in texts:
             words = self._split(text)
             sizes.append(len(words))
-            codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
+            codes.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
         if len(known) > met:
             new_ids, new_sizes = self._encode_words(list(known)[met:])
             starts = len(self.word_ids) + np.cumsum(new_sizes) - new_sizes

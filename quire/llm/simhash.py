@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.llm.components import connected_components
-from quire.llm.tables import stored
+from quire.operators.components import connected_components
+from quire.session import stored
 from quire.llm.words import unused_name
 
 BITS = 64

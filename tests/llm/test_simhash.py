@@ -6,7 +6,6 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 from quire.llm import simhash
-from quire.llm.components import connected_components
 from quire.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates, link_fingerprints, near_links
 
 
@@ -71,13 +70,6 @@ def test_links_connect_what_all_pairs_connect_also_in_split_buckets(spark, monke
         assert groups(len(values), links) == want
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(200)] + [(1000, 1001 + i) for i in range(300)] + [(7, 7)]
-    rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
-    assert len(rows) == 201 + 301
-    assert len({r.root for r in rows if r.node <= 200}) == 1 and len({r.root for r in rows}) == 2
-
-
 def test_groups_of_documents_and_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(400))
     other = " ".join(f"v{i}" for i in range(400))
