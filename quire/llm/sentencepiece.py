@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 BASE = 0x9E3779B97F4A7C15  # of the rolling hash, modulo 2 ** 64
+SLOT = 0x2545F4914F6CDD1D
+MIX = np.uint64(0xD6E8FEB86659FD93)  # spreads the hashes of short strings over all 64 bits
 NEVER = np.int64(1 << 40)
 NONE, UNKNOWN = -1, -2  # no piece yet; a character that is not in the vocabulary
 LONG_WORD = 48
 TEXT_AT_ONCE = 4 << 20
-WORDS_KEPT = 400_000
-FILTER_BITS, CACHE_BITS = 20, 20
+WORDS_KEPT = 700_000
+CHARACTERS_AT_ONCE = 1 << 18  # so that a search stays in the processor's cache
+BUCKET_BITS, CACHE_BITS = 17, 21
 
 
 @dataclass(frozen=True)
@@ -121,20 +124,18 @@ class Codec:
         self.power = np.array([pow(BASE, k, 1 << 64) for k in range(2 * self.longest + 1)], np.uint64)
         self.hashes = np.array([self._hash(p) for p in v.pieces], np.uint64)
         real = np.flatnonzero(self.sizes)
-        order = real[np.argsort(self.hashes[real])]
-        self.keys, self.ids = self.hashes[order], order
-        # a bit table in front of the sorted keys answers most of the substrings that are no piece
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
-        self.pairs = np.full(1 << CACHE_BITS, -1, np.int64)
-        self.apart = np.zeros(1 << CACHE_BITS, bool)
+        keys = self.hashes[real] * MIX
+        order = np.argsort(keys)
+        self.keys, self.ids = keys[order], real[order]
+        # where the keys with the same first bits begin, and how many there are: mostly none
+        bucket = (self.keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        self.bucket_sizes = np.bincount(bucket, minlength=1 << BUCKET_BITS).astype(np.uint8)
+        self.bucket_starts = (np.cumsum(self.bucket_sizes, dtype=np.int64) - self.bucket_sizes).astype(np.int32)
+        self.pairs = np.full(1 << CACHE_BITS, -1, np.int64)  # twice the pair, plus one if it stays apart
         self.joined = {a + b for p in v.pieces for a, b in zip(p, p[1:])}
         inner = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in v.pieces)
         lines = any("\n" in p and len(p) > 1 for p in v.pieces)
         self.words = re.compile("(?s).+" if inner or lines else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self.text_sizes = np.array([len(t) for t in v.texts])
-        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
-        self.text_bytes = np.frombuffer(b"".join(v.texts), np.uint8)
         self._forget()
 
     @staticmethod
@@ -151,11 +152,17 @@ class Codec:
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes, or NONE."""
-        found = np.full(len(keys), NONE)
-        maybe = np.flatnonzero(self.filter[keys >> np.uint64(64 - FILTER_BITS)])
-        at = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
-        hit = self.keys[at] == keys[maybe]
-        found[maybe[hit]] = self.ids[at[hit]]
+        found = np.full(keys.shape, NONE, np.int32)
+        flat, keys = found.reshape(-1), keys.reshape(-1) * MIX
+        bucket = (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        sizes = self.bucket_sizes[bucket]
+        rows = np.flatnonzero(sizes)
+        key, at, left = keys[rows], self.bucket_starts[bucket[rows]], sizes[rows]
+        while len(rows):
+            hit = self.keys[at] == key
+            flat[rows[hit]] = self.ids[at[hit]]
+            go = ~hit & (left > 1)
+            rows, key, at, left = rows[go], key[go], at[go] + 1, left[go] - 1
         return found
 
     def _stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -181,19 +188,14 @@ class Codec:
 
     def _may_follow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """``_stay_apart`` with a memory of pairs; anything may follow the start or an unknown character."""
-        ok = np.ones(len(a), bool)
-        real = np.flatnonzero(a >= 0)
-        pair = a[real] * len(self.sizes) + b[real]
-        slot = (pair.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(64 - CACHE_BITS)
-        new = np.flatnonzero(self.pairs[slot] != pair)
-        ok[real] = self.apart[slot]
+        pair = a * len(self.sizes) + b
+        slot = (pair * SLOT) >> (63 - CACHE_BITS) & ((1 << CACHE_BITS) - 1)
+        known = self.pairs[slot]
+        ok = (known & 1).astype(bool) | (a < 0)
+        new = np.flatnonzero((known >> 1 != pair) & (a >= 0))
         if len(new):
-            found = self._stay_apart(a[real[new]], b[real[new]])
-            ok[real[new]] = found
-            self.pairs[slot[new]] = pair[new]
-            # two new pairs may share a slot: keep the answer of the one whose key was kept
-            kept = self.pairs[slot[new]] == pair[new]
-            self.apart[slot[new[kept]]] = found[kept]
+            ok[new] = found = self._stay_apart(a[new], b[new])
+            self.pairs[slot[new]] = 2 * pair[new] + found
         return ok
 
     def _search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,26 +205,30 @@ class Codec:
         sums = np.zeros((size + 1, n), np.uint64)
         for k in range(size):
             sums[k + 1] = sums[k] * np.uint64(BASE) + chars[k] + np.uint64(1)
+        # the piece of every length that begins at every position, or NONE
+        pieces = {}
+        for length in range(1, min(size, self.longest) + 1):
+            found = self._find(sums[length:] - sums[:-length] * self.power[length])
+            pieces[length] = np.where((found >= 0) & v.usable[found], found, NONE)
         total = np.zeros((size + 1, n))
-        last, back = np.full((size + 1, n), NONE), np.ones((size + 1, n), np.int64)
-        worst = self.v.scores.min() - 10.0
+        last, back = np.full((size + 1, n), NONE), np.ones((size + 1, n), np.int8)
+        worst = v.scores.min() - 10.0
         for end in range(1, size + 1):
-            best, rows = np.full(n, -np.inf), np.arange(n)
+            best, is_open = np.full(n, -np.inf), np.ones(n, bool)
             for length in range(min(end, self.longest), 0, -1):
                 start = end - length
-                piece = self._find(sums[end, rows] - sums[start, rows] * self.power[length])
-                hit = np.flatnonzero((piece >= 0) & v.usable[piece])
+                at = np.flatnonzero((pieces[length][start] >= 0) & is_open)
+                piece = pieces[length][start, at].astype(np.int64)
                 if v.merges:
-                    hit = hit[self._may_follow(last[start, rows[hit]], piece[hit])]
-                if not len(hit):
+                    fits = self._may_follow(last[start, at], piece)
+                    at, piece = at[fits], piece[fits]
+                    is_open[at] = False  # there is one way only
+                if not len(at):
                     continue
-                at, piece = rows[hit], piece[hit]
                 score = total[start, at] + (0 if v.merges else v.scores[piece])
                 better = score > best[at]
                 at, piece = at[better], piece[better]
                 best[at], last[end, at], back[end, at] = score[better], piece, length
-                if v.merges:  # there is one way only
-                    rows = np.delete(rows, hit)
             lost = np.flatnonzero(np.isinf(best))
             last[end, lost], best[lost] = UNKNOWN, total[end - 1, lost] + worst
             total[end] = best
@@ -234,8 +240,9 @@ class Codec:
         parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            for begin in range(0, len(rows), max(1, (1 << 20) // int(size))):
-                some = rows[begin:begin + max(1, (1 << 20) // int(size))]
+            step = max(1, CHARACTERS_AT_ONCE // int(size))
+            for begin in range(0, len(rows), step):
+                some = rows[begin:begin + step]
                 last, back = self._search([words[i] for i in some])
                 at, column = np.full(len(some), size), np.arange(len(some))
                 while len(column):
@@ -296,10 +303,8 @@ class Codec:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of ``counts`` ids each. Bytes that form no character become U+FFFD."""
-        sizes = self.text_sizes[ids]
-        data = _gather(self.text_bytes, self.text_starts[ids], sizes).tobytes()
-        ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]]
-        texts = (data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:]))
+        ends, piece = np.r_[0, np.cumsum(counts)], self.v.texts.__getitem__
+        texts = (b"".join(map(piece, ids[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(ends, ends[1:]))
         return [t[1:] if t[:1] == " " else t for t in texts]
 
 
@@ -316,8 +321,15 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have no ids and decode to an empty text; repeated rows are encoded alike;
     other columns are ignored.
     """
+    # A Python worker keeps what is broadcast, and with it the codec that its first task makes. The
+    # size is that of the vocabulary.
+    shared = documents.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary)
+        kept = shared.value
+        if "codec" not in kept:
+            kept["codec"] = Codec(Vocabulary(**kept["vocabulary"]))
+        codec = kept["codec"]
         for batch in batches:
             for start, size in _portions(batch.column("text")):
                 part = batch.slice(start, size)
