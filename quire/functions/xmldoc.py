@@ -16,6 +16,12 @@ from xml.parsers import expat
 
 UTF8_BOM = b"\xef\xbb\xbf"
 
+UTF16_BOMS = (b"\xff\xfe", b"\xfe\xff")
+
+_XML_DECLARATION = re.compile(rb"\A<\?xml\s[^>]*\?>")
+_STANDALONE = re.compile(rb"\sstandalone\s*=\s*[\"']yes[\"']")
+_PARSER_ENCODINGS = ("utf-8", "ascii", "iso8859-1")
+
 # Encoding name in an XML declaration, read from the raw bytes.
 _DECLARED_ENCODING = re.compile(rb"\A<\?xml[^>]*?\sencoding\s*=\s*[\"']([A-Za-z][A-Za-z0-9._-]*)[\"']")
 
@@ -33,14 +39,30 @@ def declared_encoding(data: bytes) -> str:
     return "utf-8"
 
 
-def decode_document(data: bytes) -> str:
-    """Bytes to text by the declared encoding; a leading byte-order mark is removed.
+def decode_document(data: bytes, errors: str = "replace") -> str:
+    """Bytes to text by the byte-order mark (which is removed), else by the declared encoding.
 
     Undecodable input becomes U+FFFD, one per maximal ill-formed subsequence.
     """
+    if data[:2] in UTF16_BOMS:
+        return data.decode("utf-16", errors)
     if data.startswith(UTF8_BOM):
-        data = data[len(UTF8_BOM):]
-    return data.decode(declared_encoding(data), errors="replace")
+        return data[len(UTF8_BOM):].decode("utf-8", errors)
+    return data.decode(declared_encoding(data), errors)
+
+
+def _readable(data: bytes) -> bytes:
+    """The document in a form the parser reads by itself.
+
+    The parser knows few encodings, and takes ``standalone="yes"`` as a promise that an entity
+    only the external DTD declares is an error. A document with either is decoded here and handed
+    on as UTF-8 without its XML declaration.
+    """
+    declaration = _XML_DECLARATION.match(data[len(UTF8_BOM):] if data.startswith(UTF8_BOM) else data)
+    if data[:2] in UTF16_BOMS or declaration and (
+            declared_encoding(data) not in _PARSER_ENCODINGS or _STANDALONE.search(declaration[0])):
+        return _DECLARATION.sub("", decode_document(data, "strict"), count=1).encode("utf-8")
+    return data
 
 
 def _escape_text(text: str) -> str:
@@ -178,7 +200,10 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     """
     if data is None:
         return "no content", [], None
-    data = bytes(data)
+    try:
+        data = _readable(bytes(data))
+    except UnicodeError as err:
+        return f"unreadable document: {err}", [], None
     wanted = wanted or {}
     if serialise and not wanted:
         # Most documents need no rewriting for an XPath engine: judge them at expat's speed and
@@ -229,6 +254,8 @@ def _finished_nodes(found: list[dict]) -> list[dict]:
 # An XML declaration, and a DOCTYPE that names an external DTD only (no internal subset).
 _DECLARATION = re.compile(r"\A\s*<\?xml\s[^>]*\?>")
 _EXTERNAL_DOCTYPE = re.compile(r"<!DOCTYPE\s+[^\s>\[]+(?:\s+(?:SYSTEM|PUBLIC)(?:\s+(?:\"[^\"]*\"|'[^']*'))+)?\s*>")
+# What may stand before it: white space, comments and processing instructions.
+_BEFORE_DOCTYPE = re.compile(r"\A(?:\s|<!--.*?-->|<\?.*?\?>)*", re.S)
 # A reference to anything but the five predefined entities or a character.
 _OTHER_ENTITY = re.compile(r"&(?!(?:amp|lt|gt|apos|quot);|#)")
 
@@ -237,19 +264,17 @@ def _plain_text(data: bytes) -> str | None:
     """A well-formed document's decoded text without XML declaration or DOCTYPE, when that is
     all an XPath engine needs: no internal DTD subset and no entity but the predefined ones.
     None when the document must be re-serialised instead."""
-    if data[:2] in (b"\xff\xfe", b"\xfe\xff") or b"\x00" in data[:4]:
-        return None  # UTF-16 or UTF-32: let the parser's own decoding rewrite it
+    if b"\x00" in data[:4]:
+        return None  # UTF-16 without a byte-order mark: let the parser's own decoding rewrite it
     text = decode_document(data)
     if _OTHER_ENTITY.search(text):
         return None
-    start = text.find("<!DOCTYPE")
-    if start >= 0:
-        following = text.find("<", start + 1)
-        if "[" in text[start:following if following >= 0 else None]:
-            return None
-        text = _EXTERNAL_DOCTYPE.sub("", text, count=1)
-        if "<!DOCTYPE" in text:
+    start = _BEFORE_DOCTYPE.match(text).end()
+    if text.startswith("<!DOCTYPE", start):
+        doctype = _EXTERNAL_DOCTYPE.match(text, start)
+        if doctype is None:
             return None
+        text = text[:start] + text[doctype.end():]
     return _DECLARATION.sub("", text, count=1)
 
 
