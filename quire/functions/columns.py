@@ -35,29 +35,37 @@ def drop_one_trailing_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def days_since_epoch(year: Column, month: Column, day: Column) -> Column:
+    """Days from 1970-01-01 to a date of the Gregorian calendar, for any whole numbers.
+
+    Months and days out of range roll over. All arithmetic is on 64-bit numbers, so no year is out
+    of range, as it would be for Spark's date functions.
+    """
+    # count years from March, so that a leap day is the last day of its year
+    months = year * 12 + (month - 3)
+    y, m = F.floor(months / 12), F.pmod(months, F.lit(12))
+    before_month = F.floor((153 * m + 2) / 5)
+    leap_days = F.floor(y / 4) - F.floor(y / 100) + F.floor(y / 400)
+    return (365 * y + leap_days + before_month + day - 1 - 719_468).cast("bigint")
+
+
 def lenient_date_millis(text: Column, zone: str = "UTC") -> Column:
     """Epoch milliseconds of midnight in ``zone`` (UTC by default) for a lenient
     ``year-month-day`` reading.
 
     Leading ``digits-digits-digits`` are read and trailing text ignored. Months and days out of
     range roll into neighbouring months, so ``2011-13-32`` is 2012-02-01 and ``2011-0-0`` is
-    2010-11-30. Null when the text does not start that way or the parts are out of any sensible
-    range; callers treat null as a rejected value.
+    2010-11-30; any year is read, year 0 included. Null when the text does not start that way, a
+    part exceeds 32 bits or the result 64; callers treat null as a rejected value.
     """
     pattern = r"\A([0-9]+)-([0-9]+)-([0-9]+)"
-    year = F.regexp_extract(text, pattern, 1).try_cast("int")
-    month = F.regexp_extract(text, pattern, 2).try_cast("int")
-    day = F.regexp_extract(text, pattern, 3).try_cast("int")
-    sane = (text.rlike(pattern) & year.between(1, 9999) & month.between(0, 120_000)
-            & day.between(0, 3_650_000))
-    date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    if zone == "UTC":
-        millis = F.unix_date(date).cast("bigint") * F.lit(MILLIS_PER_DAY)
-    else:
-        midnight = F.make_timestamp(F.year(date), F.month(date), F.dayofmonth(date), F.lit(0), F.lit(0),
-                                    F.lit(0), F.lit(zone))
-        millis = F.unix_millis(midnight)
-    return F.when(sane, F.when(F.year(date).between(1, 9999), millis))
+    year, month, day = (F.regexp_extract(text, pattern, k).try_cast("int").cast("bigint") for k in (1, 2, 3))
+    millis = F.try_multiply(days_since_epoch(year, month, day), F.lit(MILLIS_PER_DAY))
+    if zone != "UTC":
+        # instants that Spark's timestamps hold; time zones are not defined so far beyond them
+        millis = F.when(F.abs(millis) < 9 * 10 ** 15, F.unix_millis(
+            F.to_utc_timestamp(F.timestamp_millis(millis), zone))).otherwise(millis)
+    return F.when(text.rlike(pattern), millis)
 
 
 def millis_to_utc_date(millis: Column) -> Column:
@@ -65,6 +73,13 @@ def millis_to_utc_date(millis: Column) -> Column:
     return F.date_from_unix_date(F.floor(millis / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
+def clock_micros(time: Column) -> Column:
+    """Microseconds from 1970-01-01 to a time as the clock shows it, with or without a time zone."""
+    second = F.extract(F.lit("SECOND"), time) * 1_000_000
+    minutes = F.unix_date(F.to_date(time)).cast("bigint") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minutes * 60_000_000 + second.cast("bigint")
+
+
 def partial_date(year: Column, month: Column, day: Column) -> Column:
     """A strict calendar date from year, month and day texts.
 

@@ -36,7 +36,7 @@ def conform_records(df: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
     missing = [name for name, _ in fields if name not in df.columns]
     if missing:
         raise ValueError(f"records lack the columns {missing}")
-    return df.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in fields])
+    return df.select(*[F.col(f"`{name}`").try_cast(kind).alias(name) for name, kind in fields])
 
 
 def flatten_records(df: DataFrame, fields=RECORD_FIELDS) -> DataFrame:

@@ -1,7 +1,7 @@
 """XPath field specs: ordered ``(name, type, x_path)`` lists that say which typed fields to pull
 out of each XML document.
 
-A spec is configuration, not data: it is read once on the driver (its size is checked), checked
+A spec is configuration, not data: its rows alone are read on the driver, checked
 in full before any document is read, and turned into one Spark ``xpath_*`` column per field.
 XPath arguments must be literals for Spark, which is why the spec is collected.
 """
@@ -18,8 +18,8 @@ from pyspark.sql.window import Window
 from quire.functions.columns import lenient_date_millis
 from quire.operators.documents import Split, cached, parse_documents
 
-FIELD_TYPES = ("STRING", "INT", "DATE_YYYY_MM_DD")
-MAX_SPEC_ROWS = 10_000
+COLUMN_TYPES = {"STRING": "string", "INT": "int", "DATE_YYYY_MM_DD": "bigint"}
+FIELD_TYPES = tuple(COLUMN_TYPES)
 _PROBE_DOCUMENT = "<r/>"
 # Whether an expression compiles does not change, so each is checked once per process.
 _known_validity: dict[str, bool] = {}
@@ -47,7 +47,9 @@ def xpath_validity(spark: SparkSession, expressions: list[str]) -> dict[str, boo
         try:
             spark.range(1).select(*[F.xpath_string(F.lit(_PROBE_DOCUMENT), F.lit(x)) for x in group]).collect()
             result.update({x: True for x in group})
-        except Exception:
+        except Exception as error:
+            if "Invalid XPath" not in str(error):
+                raise  # the session failed, not an expression
             if len(group) == 1:
                 result[group[0]] = False
             else:
@@ -57,13 +59,6 @@ def xpath_validity(spark: SparkSession, expressions: list[str]) -> dict[str, boo
     return result
 
 
-def _collect_specs(specs: DataFrame) -> list:
-    rows = specs.select("spec_name", "position", "name", "type", "x_path").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"field specs hold more than {MAX_SPEC_ROWS} rows; they are configuration")
-    return rows
-
-
 def validate_field_specs(specs: DataFrame) -> DataFrame:
     """``(spec_name, fields, problems, valid)`` per spec.
 
@@ -71,7 +66,7 @@ def validate_field_specs(specs: DataFrame) -> DataFrame:
     type is not exactly STRING, INT or DATE_YYYY_MM_DD, or its XPath is null or does not compile.
     """
     spark = specs.sparkSession
-    paths = sorted({r.x_path for r in _collect_specs(specs) if r.x_path is not None})
+    paths = [r.x_path for r in specs.select("x_path").filter("x_path is not null").distinct().orderBy("x_path").collect()]
     validity = spark.createDataFrame([(p, ok) for p, ok in xpath_validity(spark, paths).items()],
                                      "x_path string, xpath_ok boolean")
     earlier = Window.partitionBy("spec_name", "name").orderBy("position")
@@ -96,7 +91,8 @@ def specs_from_json(spark: SparkSession, path: str, spec_name: str = "spec") ->
 
 def load_spec(specs: DataFrame, spec_name: str) -> list[Field]:
     """The fields of one spec in position order; raises when the spec is missing or faulty."""
-    rows = sorted((r for r in _collect_specs(specs) if r.spec_name == spec_name), key=lambda r: r.position)
+    rows = specs.filter(F.col("spec_name") == spec_name).orderBy("position").select(
+        "position", "name", "type", "x_path").collect()
     if not rows:
         raise ValueError(f"no field spec named {spec_name!r}")
     problems = []
@@ -189,6 +185,10 @@ def field_texts(xml: Column, fields: list[Field], groups: list[list[Field]]) ->
     return once, [per_field[f.name].alias(f.name) for f in fields]
 
 
+def _numbered(fields: list[Field]) -> list[Field]:
+    return [f._replace(name=f"_field{i}") for i, f in enumerate(fields)]
+
+
 def _typed_fields(files: DataFrame, fields: list[Field], zone: str) -> DataFrame:
     """``path, length, _error`` and each field typed (a date null when unreadable), plus the
     raw text of each date field as ``_raw_<name>``."""
@@ -216,16 +216,17 @@ def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "file
     Python and once in the JVM per fused group of fields. With a ``cache`` list, the judged rows
     (no document text) are cached so that both outputs share one evaluation.
     """
-    typed = _typed_fields(files, fields, zone)
-    is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
+    # fields may have any name, also that of another column: they get their names at the very end
+    plain = _numbered(fields)
+    typed = _typed_fields(files, plain, zone)
     reason = F.col("_error")
-    for f in reversed(fields):
-        if is_date[f.name]:
-            reason = F.when(F.col("_error").isNull() & F.col(f.name).isNull(), F.concat(
-                F.lit(f"unreadable date in {f.name}: '"), F.col(f"_raw_{f.name}"), F.lit("'"))).otherwise(reason)
-    judged = cached(typed.select("path", "length", *[f.name for f in fields], reason.alias("_reason")), cache)
+    for f, own in reversed(list(zip(fields, plain))):
+        if f.type == "DATE_YYYY_MM_DD":
+            reason = F.when(F.col("_error").isNull() & F.col(own.name).isNull(), F.concat(
+                F.lit(f"unreadable date in {f.name}: '"), F.col(f"_raw_{own.name}"), F.lit("'"))).otherwise(reason)
+    judged = cached(typed.select("path", "length", *[f.name for f in plain], reason.alias("_reason")), cache)
     rows = judged.filter(F.col("_reason").isNull()).select(
-        F.col("path").alias(path_name), *[F.col(f.name) for f in fields])
+        F.col("path").alias(path_name), *[F.col(own.name).alias(f.name) for f, own in zip(fields, plain)])
     quarantine = judged.filter(F.col("_reason").isNotNull()).select(
         "path", "length", F.col("_reason").alias("reason"))
     return Split(rows, quarantine)
@@ -244,10 +245,11 @@ def field_coverage(files: DataFrame, fields: list[Field], zone: str = "UTC") ->
     ``unreadable`` those where a DATE field cannot be read, which rejects the document. One
     aggregate pass, summed per task before the single final row, whatever the corpus size.
     """
-    typed = _typed_fields(files, fields, zone)
+    plain = _numbered(fields)
+    typed = _typed_fields(files, plain, zone)
     well_formed = F.col("_error").isNull()
     aggs = [F.count_if(well_formed).alias("documents")]
-    for i, f in enumerate(fields):
+    for i, f in enumerate(plain):
         if f.type in NO_MATCH:
             no_match = F.count_if(well_formed & (F.col(f.name) == F.lit(NO_MATCH[f.type])))
             unreadable = F.lit(0).cast("bigint")

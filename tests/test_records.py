@@ -15,8 +15,8 @@ VALUE = "struct<filePath:string,articleTitle:string,articlePublisherId:int,artic
 
 @pytest.fixture()
 def envelopes(spark):
-    rows = [(1, ("p1", "T1", 27, "2190-572X", 1317168000000)), (1, ("p2", None, 0, "", None)), (1, None),
-            (1, ("p1", "T1", 27, "2190-572X", 1317168000000)), (1, ("p1", "T2", 27, "2190-572X", None))]
+    rows = [(1, ("p1", "T1", 60412, "1234-5679", 1362614400000)), (1, ("p2", None, 0, "", None)), (1, None),
+            (1, ("p1", "T1", 60412, "1234-5679", 1362614400000)), (1, ("p1", "T2", 60412, "1234-5679", None))]
     return spark.createDataFrame(rows, f"key int, value {VALUE}")
 
 

@@ -55,7 +55,7 @@ def test_article_info_record_of_the_sample(spark, specs):
     rows = {r.filePath: r for r in result.rows.collect()}
     assert rows[PREFIX + "sample.nxml"].asDict() == {
         "filePath": PREFIX + "sample.nxml", "articleTitle": "Growth of beans at pH < 7",
-        "articlePublisherId": 27, "articleIssnPPub": "2190-572X", "articleDateAccepted": 1317168000000}
+        "articlePublisherId": 60412, "articleIssnPPub": "1234-5679", "articleDateAccepted": 1362614400000}
     quarantined = {r.path[len(PREFIX):]: r.reason for r in result.quarantine.collect()}
     # The HTML page is well-formed but has no accepted date, so its date '-0-0' is unreadable.
     assert set(quarantined) == {"truncated.nxml", "empty.nxml", "extra_end.nxml", "html.nxml"}
@@ -66,7 +66,7 @@ def test_int_and_string_coercion_follow_xpath(spark, specs):
     fields = spec.load_spec(specs, "loose")
     row = {r.filePath: r for r in spec.extract_fields(article_files(spark), fields).rows.collect()}[
         PREFIX + "sample.nxml"]
-    assert (row.issue, row.fpage, row.missing, row.missingNumber) == (4, 0, "", 0)
+    assert (row.issue, row.fpage, row.missing, row.missingNumber) == (11, 0, "", 0)
 
 
 def test_int_edge_cases(spark):
@@ -78,13 +78,56 @@ def test_int_edge_cases(spark):
 
 def test_lenient_dates_roll_over(spark):
     cases = {"2011-02-30": "2011-03-02", "2011-13-32": "2012-02-01", "2011-9-8junk": "2011-09-08",
-             "2011-0-0": "2010-11-30", "-0-0": None, "2011-09-28": "2011-09-28", "": None}
+             "2011-0-0": "2010-11-30", "-0-0": None, "2013-03-07": "2013-03-07", "": None}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     millis = lenient_date_millis(F.col("s"))
     got = dict(df.select("s", F.date_format(F.timestamp_millis(millis), "yyyy-MM-dd")).collect())
     assert got == cases
 
 
+def test_dates_of_any_year(spark):
+    from datetime import date
+    from quire.functions.columns import days_since_epoch
+    cases = ["0000-01-01", "12011-01-01", "9999-12-31", "0001-01-01", "200000000-1-1", "1969-12-31", "1900-3-1", "2000-2-30"]
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    got = [r[0] for r in df.select(lenient_date_millis(F.col("s"))).collect()]
+    day = 86_400_000
+    epoch = date(1970, 1, 1).toordinal()
+    assert got[0] == (date(1, 1, 1).toordinal() - 366 - epoch) * day  # year 0 is a leap year
+    assert got[1] == (date(2011, 1, 1).toordinal() - epoch + 25 * 146_097) * day  # the calendar repeats after 400 years
+    assert got[2:4] == [(d.toordinal() - epoch) * day for d in (date(9999, 12, 31), date(1, 1, 1))]
+    assert got[4] is not None and got[5] == -day
+    rows = [(y, m, d) for y in (1, 1600, 1899, 1900, 2000, 2023, 2024) for m in (1, 2, 3, 12) for d in (1, 28)]
+    days = spark.createDataFrame(rows, "y bigint, m bigint, d bigint").select(
+        days_since_epoch(F.col("y"), F.col("m"), F.col("d"))).collect()
+    assert [r[0] for r in days] == [date(*r).toordinal() - epoch for r in rows]
+
+
+def test_specs_may_have_any_number_of_rows(spark, specs):
+    many = spark.range(10_001).selectExpr("concat('spec', id) as spec_name", "1 as position", "'a' as name",
+                                          "'INT' as type", "'/x' as x_path")
+    assert len(spec.load_spec(specs.unionByName(many), "article_info")) == 4
+
+
+def test_fields_named_like_internal_columns(spark):
+    fields = [spec.Field(1, "length", "INT", "/article/front/article-meta/volume"),
+              spec.Field(2, "Volume", "INT", "/article/front/article-meta/volume"),
+              spec.Field(3, "volume", "STRING", "string(/article/front/article-meta/lpage)")]
+    rows = spec.extract_fields(article_files(spark), fields).rows
+    assert rows.columns == ["filePath", "length", "Volume", "volume"]
+    assert tuple(next(r for r in rows.collect() if r[0] == PREFIX + "sample.nxml"))[1:] == (8, 8, "48")
+
+
+def test_a_failing_session_does_not_make_an_xpath_invalid(spark, monkeypatch):
+    def lost(*args):
+        raise RuntimeError("connection lost")  # made up: the session fails while the expression is tried
+    monkeypatch.setattr(spec.F, "xpath_string", lost)
+    with pytest.raises(RuntimeError):
+        spec.xpath_validity(spark, ["/only/tried/here"])
+    monkeypatch.undo()
+    assert spec.xpath_validity(spark, ["/only/tried/here"]) == {"/only/tried/here": True}
+
+
 def test_fused_evaluation_equals_one_xpath_per_field(spark, data_root):
     """Every spec of the sample tables, fused, against Spark's xpath_* run field by field."""
     import os
@@ -113,9 +156,9 @@ def test_numbers_from_fused_strings(spark):
 
 
 def test_dates_at_midnight_of_another_zone(spark):
-    df = spark.createDataFrame([("2011-09-28",)], "s string")
+    df = spark.createDataFrame([("2013-03-07",)], "s string")
     utc, tokyo = df.select(lenient_date_millis(F.col("s")), lenient_date_millis(F.col("s"), "Asia/Tokyo")).first()
-    assert utc == 1317168000000 and utc - tokyo == 9 * 3600 * 1000
+    assert utc == 1362614400000 and utc - tokyo == 9 * 3600 * 1000
 
 
 def test_large_specs_are_split_into_groups_the_engine_accepts(spark):
@@ -124,7 +167,7 @@ def test_large_specs_are_split_into_groups_the_engine_accepts(spark):
     assert len(groups) > 1 and [f for g in groups for f in g] == fields
     rows = spec.extract_fields(article_files(spark), fields).rows.collect()
     sample = next(r for r in rows if r.filePath == PREFIX + "sample.nxml")
-    assert set(tuple(sample)[1:]) == {1317168000000}
+    assert set(tuple(sample)[1:]) == {1362614400000}
 
 
 def test_field_coverage_counts_misses_and_unreadable_dates(spark):
