@@ -3,7 +3,8 @@
 A store table is a folder of Parquet files; new files are new arrivals. Each job reads the
 table as a file stream, so progress (which files were taken into which batch) is recorded in
 the query's checkpoint folder, and a restarted query resumes after the last committed batch.
-Outputs are written per batch with ``foreachBatch``: each attempt at a batch writes a new
+The listing appends through Spark's file sink. Outputs that a batch replaces or splits are written
+with ``foreachBatch``: each attempt at a batch writes a new
 folder and then records it with a marker; a replayed batch that is already recorded is skipped
 (its rows would be the same), and readers read recorded attempts only. So a file is never
 counted twice or skipped, whatever the batch sizes, and nothing written is ever deleted.
@@ -18,12 +19,9 @@ from pyspark.sql import functions as F
 from quire.operators import articles, spec, text
 from quire.operators.documents import Split
 from quire.operators.articles import ARTICLE_ROW_COLUMNS
-from quire.session import commit, committed, fresh_path, new_attempt
-from quire.sources.sinks import write_pairs
-
+from quire.session import commit, committed, fresh_path, new_attempt, spread
 
 MAX_FILE_AGE = "36500d"
-_SPEC_TYPES = {"STRING": "string", "INT": "int", "DATE_YYYY_MM_DD": "bigint"}
 
 
 def _article_row_schema() -> str:
@@ -36,16 +34,18 @@ def _article_row_schema() -> str:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Rows of the files ``<folder>/<name>*.parquet``, present and arriving later, as a stream."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
+    """Rows of the tables ``<folder>/<name>*.parquet``, present and arriving later, as a stream.
+
+    Each may be one file or a folder of files, as Spark writes it.
+    """
+    paths = f"{folder.rstrip('/')}/{name}*.parquet"
+    schema = spark.read.parquet(paths).schema
     # By default a file older than a week relative to the newest one seen is ignored; late files
     # must count, so the age limit is set far beyond the life of a store.
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("maxFileAge", MAX_FILE_AGE))
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def _run(frame: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -72,9 +72,9 @@ def _once_per_batch(write):
     return handle
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: str, subfolder: str = "") -> DataFrame:
+def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Rows of every committed batch, with its ``batch`` number."""
-    base = f"{folder.rstrip('/')}{subfolder}"
+    base = folder.rstrip("/")
     paths = [_attempt_path(base, int(b), a) for b, a in sorted(committed(spark, folder).items())]
     if not paths:
         return spark.createDataFrame([], schema + ", batch int")
@@ -110,9 +110,8 @@ def run_line_counters(stream: DataFrame, out: str, checkpoint: str) -> DataFrame
     _run(counters, lambda df, batch_id: publish(df, batch_id, out), checkpoint, output_mode="update")
     spark = stream.sparkSession
     published = _read_batches(spark, out, "long_lines bigint, short_lines bigint, digit_lines bigint")
-    latest = published.orderBy(F.desc("batch")).limit(1).drop("batch")
-    zero = spark.createDataFrame([(0, 0, 0)], "long_lines bigint, short_lines bigint, digit_lines bigint")
-    return latest.unionByName(zero).limit(1)
+    return published.agg(*(F.coalesce(F.max_by(c, "batch"), F.lit(0).cast("bigint")).alias(c)
+                           for c in ("long_lines", "short_lines", "digit_lines")))
 
 
 # ---- appending jobs ---------------------------------------------------------------------------
@@ -132,8 +131,7 @@ def _append_split(make_split, out: str, quarantine: str):
 def run_article_rows(stream: DataFrame, out: str, quarantine: str, checkpoint: str) -> DataFrame:
     """Append article-author rows for each arriving XML file; malformed files to quarantine."""
     def make(batch, cache):
-        parsed = articles.parse_articles(batch, cache)
-        return Split(articles.explode_authors(articles.article_table(parsed.rows)), parsed.quarantine)
+        return articles.article_author_rows(spread(batch), cache=cache)
     _run(stream, _append_split(make, out, quarantine), checkpoint)
     return _read_batches(stream.sparkSession, out, _article_row_schema()).drop("batch")
 
@@ -141,21 +139,24 @@ def run_article_rows(stream: DataFrame, out: str, quarantine: str, checkpoint: s
 def run_spec_extraction(stream: DataFrame, fields: list[spec.Field], out: str, quarantine: str,
                         checkpoint: str) -> DataFrame:
     """Append one record per arriving accepted file; the spec was checked before the start."""
-    _run(stream, _append_split(lambda batch, cache: spec.extract_fields(batch, fields, cache=cache),
+    _run(stream, _append_split(lambda batch, cache: spec.extract_fields(spread(batch), fields, cache=cache),
                                out, quarantine), checkpoint)
-    schema = ", ".join(["filePath string"] + [f"{f.name} {_SPEC_TYPES[f.type]}" for f in fields])
+    schema = ", ".join(["filePath string"] + [f"`{f.name}` {spec.COLUMN_TYPES[f.type]}" for f in fields])
     return _read_batches(stream.sparkSession, out, schema).drop("batch")
 
 
 def run_store_listing(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Append ``size<TAB>path`` entries (and a Parquet copy) for each arriving file."""
-    def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
-        entries = batch.select(F.col("length").alias("size"), "path")
-        write_pairs(entries, "size", "path", _attempt_path(f"{out}/text", batch_id, attempt))
-        entries.write.parquet(_attempt_path(f"{out}/rows", batch_id, attempt))
-    publish = _once_per_batch(write)
-    _run(stream, lambda batch, batch_id: publish(batch, batch_id, out), checkpoint)
-    return _read_batches(stream.sparkSession, out, "size bigint, path string", "/rows").drop("batch")
+    """Append a ``size<TAB>path`` line for each arriving file.
+
+    Spark's file sink records which output files belong to a finished batch, and readers of the
+    folder see those only.
+    """
+    lines = stream.select(F.concat(F.col("length").cast("string"), F.lit("\t"), "path").alias("value"))
+    (lines.writeStream.format("text").option("path", out).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    size = F.substring_index("value", "\t", 1)
+    return stream.sparkSession.read.text(out).select(
+        size.cast("bigint").alias("size"), F.substr("value", F.length(size) + 2).alias("path"))
 
 
 # ---- results over a store folder --------------------------------------------------------------

@@ -76,3 +76,31 @@ def test_late_files_are_not_dropped(spark, scratch):
     os.utime(os.path.join(landing, late), (1_000_000_000, 1_000_000_000))  # made up: a 2001 timestamp
     result = incremental.run_word_count(incremental.table_stream(spark, landing, "text_files"), out, checkpoint)
     assert sorted(result.collect()) == sorted(text.word_count(files).collect())
+
+
+def test_tables_stored_as_folders_of_part_files(spark, scratch):
+    """Every streaming job equals its batch twin on tables as Spark writes them."""
+    texts, documents = text_files(spark, CONTENTS), article_files(spark)
+    texts.repartition(3).write.parquet(os.path.join(scratch, "text_files.parquet"))
+    documents.repartition(3).write.parquet(os.path.join(scratch, "article_files.parquet"))
+    from test_spec import SPEC_ROWS
+    specs = spark.createDataFrame(SPEC_ROWS, "spec_name string, position int, name string, type string, x_path string")
+    specs.write.parquet(os.path.join(scratch, "field_specs.parquet"))
+    from quire.operators import spec
+    from quire.operators.store import list_store_files
+    pairs = [
+        (incremental.streaming_word_count(spark, scratch), text.word_count(texts)),
+        (incremental.streaming_line_counters(spark, scratch), text.line_counters(text.read_text_lines(texts))),
+        (incremental.streaming_article_rows(spark, scratch), articles.article_author_rows(documents).rows),
+        (incremental.streaming_spec_extraction(spark, scratch),
+         spec.extract_fields(documents, spec.load_spec(specs, "article_info")).rows),
+        (incremental.streaming_store_listing(spark, scratch), list_store_files(texts, documents)),
+    ]
+    for streamed, batch in pairs:
+        rows = batch.collect()
+        assert rows and sorted(map(repr, streamed.select(*batch.columns).collect())) == sorted(map(repr, rows))
+
+
+def test_line_counters_without_files_are_zero(spark, scratch):
+    text_files(spark, CONTENTS).limit(0).write.parquet(os.path.join(scratch, "text_files.parquet"))
+    assert tuple(incremental.streaming_line_counters(spark, scratch).first()) == (0, 0, 0)
