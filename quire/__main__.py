@@ -25,11 +25,14 @@ import json
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from quire.operators import records
+from quire.operators.manifests import NEW_HOST, OLD_HOST, parse_manifest_space
 from quire.operators.spec import field_coverage, load_spec, specs_from_json
 from quire.plans import jobs
 from quire.plans.resumable import run_resumable
-from quire.sources.files import read_files
+from quire.sources.files import list_files, read_files
 from quire.sources.sinks import read_avro
 from quire.sources.tables import read_manifest_text
 from quire.streaming import incremental
@@ -39,6 +42,15 @@ def _table(spark, path, files=False, text=False):
     return read_files(spark, path, text=text) if files else spark.read.parquet(path)
 
 
+def _store(spark, path, lines, files=False):
+    """The store of a manifest job, and its paths. Of a directory tree, only listed files are opened."""
+    if not files:
+        return spark.read.parquet(path), None
+    listing = list_files(spark, path)
+    named = parse_manifest_space(lines).select("path")
+    return read_files(spark, path, only=named, listing=listing), listing
+
+
 def _manifest(spark, path, text_manifest=False):
     return read_manifest_text(spark, path) if text_manifest else spark.read.parquet(path)
 
@@ -61,15 +73,19 @@ def build_parser() -> argparse.ArgumentParser:
     job("word-count", "input", "output")
     job("line-count", "input", "output")
     job("list-files", "input", "output")
-    job("relocate", "manifest", "output", files=False, manifest=True)
-    job("xml-to-avro", "manifest", "store", "spec", "output", manifest=True).add_argument(
-        "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
+    relocate = job("relocate", "manifest", "output", files=False, manifest=True)
+    relocate.add_argument("--old-host", default=OLD_HOST, help="text to replace in the paths")
+    relocate.add_argument("--new-host", default=NEW_HOST, help="text to put in its place")
+    extract = job("xml-to-avro", "manifest", "store", "spec", "output", manifest=True)
+    extract.add_argument("--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
+    extract.add_argument("--zone", default="UTC", help="time zone in which dates begin")
     job("spec-coverage", "store", "spec").add_argument(
         "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
-    job("avro-to-parquet", "input", "output", files=False)
+    job("avro-to-parquet", "input", "output", files=False).add_argument(
+        "--columns", default=None, help="columns to land, as 'name type, ...' (default: those of an article record)")
     job("xml-to-parquet", "manifest", "store", "output", manifest=True)
     job("resume-xml-to-parquet", "manifest", "store", "output", "work", manifest=True).add_argument(
-        "--buckets", type=int, default=None, help="number of restartable units (default: by size)")
+        "--units", type=int, default=None, help="number of restartable units (default: by the store's files)")
     for name, table in (("stream-word-count", "text_files"), ("stream-line-counters", "text_files"),
                         ("stream-articles", "article_files"), ("stream-listing", "text_files")):
         sub = job(name, "folder", "output", "checkpoint", files=False)
@@ -88,14 +104,18 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
         result = jobs.line_count_job(_table(spark, args.input, files, text=True), args.output, args.mode)
         print(json.dumps(result.counters))
     elif args.job == "list-files":
-        result = jobs.manifest_job(_table(spark, args.input, files), out=args.output, mode=args.mode)
+        store = (list_files(spark, args.input).withColumnRenamed("size", "length") if files
+                 else spark.read.parquet(args.input))
+        result = jobs.manifest_job(store, out=args.output, mode=args.mode)
     elif args.job == "relocate":
-        result = jobs.relocate_job(_manifest(spark, args.manifest, args.text_manifest), args.output, mode=args.mode)
+        result = jobs.relocate_job(_manifest(spark, args.manifest, args.text_manifest), args.output, mode=args.mode,
+                                   pattern=args.old_host, replacement=args.new_host)
     elif args.job == "xml-to-avro":
         specs = spark.read.parquet(args.spec) if args.spec_name else specs_from_json(spark, args.spec)
-        result = jobs.xml_to_avro_job(_manifest(spark, args.manifest, args.text_manifest),
-                                      _table(spark, args.store, files), specs, args.output,
-                                      spec_name=args.spec_name or "spec", mode=args.mode)
+        lines = _manifest(spark, args.manifest, args.text_manifest)
+        store, paths = _store(spark, args.store, lines, files)
+        result = jobs.xml_to_avro_job(lines, store, specs, args.output, spec_name=args.spec_name or "spec",
+                                      mode=args.mode, zone=args.zone, stored_paths=paths)
     elif args.job == "spec-coverage":
         specs = spark.read.parquet(args.spec) if args.spec_name else specs_from_json(spark, args.spec)
         rows = field_coverage(_table(spark, args.store, files), load_spec(specs, args.spec_name or "spec"))
@@ -103,14 +123,17 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
             print(json.dumps(row.asDict()))
         result = jobs.JobResult(rows)
     elif args.job == "avro-to-parquet":
-        result = jobs.avro_to_parquet_job(read_avro(spark, args.input), args.output, args.mode)
+        columns = records.RECORD_FIELDS if args.columns is None else [
+            (f.name, f.dataType.simpleString()) for f in StructType.fromDDL(args.columns)]
+        result = jobs.avro_to_parquet_job(read_avro(spark, args.input), args.output, args.mode, columns)
     elif args.job == "resume-xml-to-parquet":
         rows = run_resumable(_manifest(spark, args.manifest, args.text_manifest), _table(spark, args.store, files),
-                             args.output, args.work, buckets=args.buckets)
+                             args.output, args.work, units=args.units)
         result = jobs.JobResult(rows, spark.read.parquet(f"{args.output}.quarantine"))
     elif args.job == "xml-to-parquet":
-        result = jobs.xml_to_parquet_job(_manifest(spark, args.manifest, args.text_manifest),
-                                         _table(spark, args.store, files), args.output, mode=args.mode)
+        lines = _manifest(spark, args.manifest, args.text_manifest)
+        store, paths = _store(spark, args.store, lines, files)
+        result = jobs.xml_to_parquet_job(lines, store, args.output, mode=args.mode, stored_paths=paths)
     else:
         stream = incremental.table_stream(spark, args.folder, args.table, args.files_per_batch)
         if args.job == "stream-word-count":

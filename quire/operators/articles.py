@@ -10,6 +10,7 @@ rows leave in the partitions they were read in.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.columns import partial_date, valid_int
 from quire.functions.xml_columns import node_fields
-from quire.operators.documents import Split, parse_documents, split_parsed
+from quire.operators.documents import Split, cached, parse_documents, split_parsed
 
 JOURNAL = "front/journal-meta"
 ARTICLE = "front/article-meta"
@@ -171,14 +172,26 @@ def parse_articles(files: DataFrame, cache: list[DataFrame] | None = None) -> Sp
     return split_parsed(parse_documents(files, WANTED_PATHS), cache)
 
 
-def journal_metadata(files: DataFrame) -> Split:
-    split = parse_articles(files)
-    return Split(split.rows.select("path", *journal_columns()), split.quarantine)
+def judged_columns(files: DataFrame, columns: Sequence[Column], cache: list[DataFrame] | None = None,
+                   keep: tuple[str, ...] = ()) -> Split:
+    """``path``, ``keep`` and ``columns`` of every well-formed file, and ``(path, length, reason)`` of the others.
 
+    The columns come out of a one-row generator, so filters that Catalyst infers later (such as a
+    non-empty author list before an explode) cannot be pushed below it and copy its work. With a
+    ``cache`` list both halves read the same columns; the parsed documents are not kept.
+    """
+    judged = cached(parse_documents(files, WANTED_PATHS, keep=("path", "length", *keep)).select(
+        "path", "length", *keep, F.col("doc.error").alias("reason"), F.inline(F.array(F.struct(*columns)))), cache)
+    return Split(judged.filter("reason is null").drop("length", "reason"),
+                 judged.filter("reason is not null").select("path", "length", "reason"))
+
+
+def journal_metadata(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    return judged_columns(files, journal_columns(), cache)
 
-def article_metadata(files: DataFrame) -> Split:
-    split = parse_articles(files)
-    return Split(split.rows.select("path", *article_columns()), split.quarantine)
+
+def article_metadata(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    return judged_columns(files, article_columns(), cache)
 
 
 def page_count(fpage: Column, lpage: Column) -> Column:
@@ -188,29 +201,22 @@ def page_count(fpage: Column, lpage: Column) -> Column:
     return F.when(last >= first, last - first + 1)
 
 
-def publication_dates(files: DataFrame) -> Split:
-    split = parse_articles(files)
-    return Split(split.rows.select("path", *date_columns()), split.quarantine)
-
+def publication_dates(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    return judged_columns(files, date_columns(), cache)
 
-def extract_authors(files: DataFrame) -> Split:
-    split = parse_articles(files)
-    return Split(split.rows.select("path", author_list().alias("authors")), split.quarantine)
 
+def extract_authors(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    return judged_columns(files, [author_list().alias("authors")], cache)
 
-def distinct_authors(files: DataFrame) -> Split:
-    split = parse_articles(files)
-    return Split(split.rows.select("path", distinct_author_list().alias("authors")), split.quarantine)
 
+def distinct_authors(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    return judged_columns(files, [distinct_author_list().alias("authors")], cache)
 
-def article_table(parsed_rows: DataFrame) -> DataFrame:
-    """Per document: path, every journal, article and date column, and its distinct authors.
 
-    The columns come out of a one-row generator, so filters that Catalyst infers later (such as
-    a non-empty author list before an explode) cannot be pushed below it and copy its work.
-    """
-    columns = [*journal_columns(), *article_columns(), *date_columns(), distinct_author_list().alias("authors")]
-    return parsed_rows.select("path", F.inline(F.array(F.struct(*columns))))
+def article_table(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    """Per document: path, every journal, article and date column, and its distinct authors."""
+    return judged_columns(files, [*journal_columns(), *article_columns(), *date_columns(),
+                                  distinct_author_list().alias("authors")], cache)
 
 
 def explode_authors(articles: DataFrame, keep_authorless: bool = False) -> DataFrame:
@@ -231,6 +237,6 @@ def explode_authors(articles: DataFrame, keep_authorless: bool = False) -> DataF
         *DATE_COLUMNS, "volume", "issue", "fpage", "lpage")
 
 
-def article_author_rows(files: DataFrame, keep_authorless: bool = False) -> Split:
-    split = parse_articles(files)
-    return Split(explode_authors(article_table(split.rows), keep_authorless), split.quarantine)
+def article_author_rows(files: DataFrame, keep_authorless: bool = False, cache: list[DataFrame] | None = None) -> Split:
+    split = article_table(files, cache)
+    return Split(explode_authors(split.rows, keep_authorless), split.quarantine)

@@ -32,7 +32,6 @@ def parse_documents(files: DataFrame, wanted: dict[str, str | None] | None = Non
     ``doc.error IS NULL``) below it and so never copies the parse into a second evaluation,
     while the parse stays deterministic, so a lost executor's work is simply recomputed.
     """
-    files = spread(files.select(*keep, "content"))
     parsed = F.struct(parse_xml(F.col("content"), wanted, serialise).alias("doc"))
     return files.select(*keep, F.inline(F.array(parsed)))
 
@@ -59,6 +58,12 @@ def split_parsed(parsed: DataFrame, cache: list[DataFrame] | None = None) -> Spl
     return Split(rows, quarantine)
 
 
+def missing_lines(listed: DataFrame, files: DataFrame) -> DataFrame:
+    """``(manifest, line_no, path, reason)`` of the listed lines that name no stored file."""
+    return (listed.join(files.select("path"), "path", "left_anti")
+            .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))
+
+
 def malformed_documents(files: DataFrame) -> DataFrame:
     """``(path, length, reason)`` for every file that is not one well-formed XML document."""
     return split_parsed(parse_documents(files)).quarantine
@@ -78,7 +83,14 @@ def _bytes_setting(spark, key: str, default: str) -> int:
     return int(value)
 
 
-def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
+def measure_listing(listed: DataFrame) -> tuple[bool, int]:
+    """Whether the listed paths may be broadcast, and an estimate of how many different ones there are."""
+    size, paths = listed.agg(F.sum(F.octet_length("path") + F.lit(16)), F.approx_count_distinct("path", 0.02)).first()
+    allowed = _bytes_setting(listed.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10485760") > 0
+    return allowed and (size or 0) <= LISTING_BROADCAST_BYTES, paths
+
+
+def files_named(files: DataFrame, paths: DataFrame, exactly: bool = False) -> DataFrame:
     """The store files to read for a set of listed paths.
 
     The listing is measured in one pass summed per task, without a shuffle: the bytes of all
@@ -89,16 +101,14 @@ def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
     caller parses files in place and joins only the small extracted rows to the listed lines, so
     file bytes never cross the network. Only for a small share of a store too large to broadcast
     the listing of are the files joined by path with a shuffle, after repeats of a path are
-    collapsed. The three plans give the same rows; the estimate only chooses between them.
+    collapsed. The three plans give the same rows; the estimate only chooses between them. With
+    ``exactly``, files that are not listed are never kept, for callers that do not join afterwards.
     """
-    spark = files.sparkSession
-    listed_paths = paths.select("path")
-    size, listed = listed_paths.agg(F.sum(F.octet_length("path") + F.lit(16)),
-                                    F.approx_count_distinct("path", 0.02)).first()
-    broadcasts = _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10485760") > 0
-    if broadcasts and (size or 0) <= LISTING_BROADCAST_BYTES:
+    files, listed_paths = spread(files), paths.select("path")
+    small, listed = measure_listing(listed_paths)
+    if small:
         return files.join(F.broadcast(listed_paths), "path", "left_semi")
-    if listed >= PARSE_IN_PLACE_SHARE * files.count():
+    if not exactly and listed >= PARSE_IN_PLACE_SHARE * files.count():
         return files
     return files.join(listed_paths.distinct(), "path", "left_semi")
 
@@ -113,9 +123,10 @@ def fetch_listed(listed: DataFrame, files: DataFrame, on_missing: str = "fail")
     if on_missing not in ("fail", "quarantine"):
         raise ValueError("on_missing is 'fail' or 'quarantine'")
     fetched = files_named(files, listed).select("path", decode_xml(F.col("content")).alias("xml"))
-    rows = listed.join(fetched, "path").select("manifest", "line_no", "path", "xml")
-    missing = (listed.join(files.select("path"), "path", "left_anti")
-               .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))
+    # where the paths were small enough to broadcast, so are the lines: the texts stay in place
+    lines = F.broadcast(listed) if measure_listing(listed)[0] else listed
+    rows = fetched.join(lines, "path").select("manifest", "line_no", "path", "xml")
+    missing = missing_lines(listed, files)
     if on_missing == "fail":
         first = missing.first()
         if first is not None:

@@ -23,7 +23,8 @@ def read_text_lines(files: DataFrame) -> DataFrame:
     Lines end at LF, CRLF or a lone CR; a terminator at the very end adds no empty line and an
     empty file has no lines, while blank lines inside a file are kept with their exact text.
     """
-    pieces = files.select("path", F.split(F.col("content"), LINE_BREAK, -1).alias("pieces"))
+    # a one-row generator, so that filters Spark infers for the explode cannot copy the split
+    pieces = files.select("path", F.explode(F.array(F.split(F.col("content"), LINE_BREAK, -1))).alias("pieces"))
     exploded = pieces.select("path", F.size("pieces").alias("n"),
                              F.posexplode("pieces").alias("pos", "line"))
     # split() leaves one empty piece after a final terminator (the only piece of an empty file)

@@ -8,20 +8,23 @@ exist unless ``mode="overwrite"``. Every job returns its result as a DataFrame (
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators import articles, manifests, records, spec, store, text
-from quire.operators.documents import files_named
+from quire.operators.documents import files_named, missing_lines
 from quire.operators.ordering import with_position
-from quire.session import check_output
+from quire.session import check_output, stored
+from quire.sources.files import list_files, read_files
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
 from quire.sources.tables import read_manifest_text
 
 
 RECORD_VALUE = "value"
+_PATH = "_listed_path"  # no field of a spec is likely to bear this name
 
 
 class JobResult(NamedTuple):
@@ -53,15 +56,20 @@ def word_count_job(files: DataFrame, out: str, mode: str = "errorifexists") -> J
 def line_count_job(files: DataFrame, out: str, mode: str = "errorifexists") -> JobResult:
     """Count each distinct long line and write ``line<TAB>count`` in byte order of the line.
 
-    The counters ``long_lines``, ``short_lines`` and ``digit_lines`` are observed on the same
-    pass that counts the lines, so the input is read once.
+    The counters ``long_lines``, ``short_lines`` and ``digit_lines`` are summed from the line
+    counts, where all short lines are one group, so the input is read once and work repeated after
+    a lost executor is not counted twice.
     """
     _require(files=files, out=out)
     check_output(files.sparkSession, out, mode)
-    observation = Observation("line_counters")
-    lines = text.read_text_lines(files).observe(observation, *text.line_counter_columns(F.col("line")))
-    ranked = with_position(text.line_frequency(lines), "line")
-    counters = {k: int(v) for k, v in observation.get.items()}
+    long_line = F.when(text.is_long(F.col("line")), F.col("line"))
+    counts = stored(text.read_text_lines(files).groupBy(long_line.alias("line")).agg(F.count(F.lit(1)).alias("count")),
+                    "line-counts")
+    line = F.col("line")
+    kinds = {"long_lines": line.isNotNull(), "short_lines": line.isNull(), "digit_lines": line.rlike("[0-9]")}
+    counters = counts.agg(*(F.coalesce(F.sum(F.when(kind, F.col("count"))), F.lit(0)).alias(name)
+                            for name, kind in kinds.items())).first().asDict()
+    ranked = with_position(counts.filter(line.isNotNull()), "line")
     write_pairs(ranked, "line", "count", out, mode=mode, order_by="position", in_order=True)
     return JobResult(ranked, counters=counters)
 
@@ -91,14 +99,6 @@ def relocate_job(lines: DataFrame, out: str, quarantine: str | None = None, mode
     return JobResult(parsed.rows, parsed.rejected)
 
 
-def _listed_documents(listed: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Files to parse for the listed paths (see ``files_named``), and the lines naming no file."""
-    documents = files_named(files, listed)
-    missing = (listed.join(files.select("path"), "path", "left_anti")
-               .select("manifest", "line_no", "path", F.lit("no such file").alias("reason")))
-    return documents, missing
-
-
 def _line_rejections(listed: DataFrame, doc_quarantine: DataFrame) -> DataFrame:
     return listed.join(doc_quarantine.select("path", "reason"), "path").select(
         "manifest", "line_no", "path", "reason")
@@ -109,20 +109,20 @@ def _release(cache: list[DataFrame]) -> None:
         df.unpersist()
 
 
-def spec_records(lines: DataFrame, files: DataFrame, fields: list[spec.Field],
-                 cache: list[DataFrame] | None = None) -> JobResult:
+def spec_records(lines: DataFrame, files: DataFrame, fields: list[spec.Field], cache: list[DataFrame] | None = None,
+                 zone: str = "UTC", stored_paths: DataFrame | None = None) -> JobResult:
     """Key/value records for each tab-separated manifest line, plus per-line rejections.
 
     Each distinct listed file is parsed once; records are joined back to every line that lists
-    it, so repeated lines repeat records without repeating work.
+    it, so repeated lines repeat records without repeating work. ``stored_paths`` may name the
+    store's paths where reading them from ``files`` would open the files.
     """
     parsed = manifests.parse_manifest_tab(lines)
     listed = parsed.rows.select("manifest", "line_no", "path")
-    documents, missing = _listed_documents(listed, files)
-    extracted = spec.extract_fields(documents, fields, path_name="path", cache=cache)
-    names = [f.name for f in fields]
-    value = F.struct(F.col("path").alias("filePath"), *[F.col(n) for n in names]).alias(RECORD_VALUE)
-    rows = listed.join(extracted.rows, "path").select(F.lit(1).alias("key"), value)
+    missing = missing_lines(listed, files if stored_paths is None else stored_paths)
+    extracted = spec.extract_fields(files_named(files, listed), fields, path_name=_PATH, cache=cache, zone=zone)
+    value = F.struct(F.col(_PATH).alias("filePath"), *[F.col(f"`{f.name}`") for f in fields]).alias(RECORD_VALUE)
+    rows = listed.select(F.col("path").alias(_PATH)).join(extracted.rows, _PATH).select(F.lit(1).alias("key"), value)
     rejected_lines = parsed.rejected.select("manifest", "line_no", F.lit(None).cast("string").alias("path"),
                                             "reason")
     quarantine = rejected_lines.unionByName(missing).unionByName(_line_rejections(listed, extracted.quarantine))
@@ -131,10 +131,11 @@ def spec_records(lines: DataFrame, files: DataFrame, fields: list[spec.Field],
 
 def xml_to_avro_job(lines: DataFrame, files: DataFrame, specs: DataFrame, out: str,
                     spec_name: str = "article_info", quarantine: str | None = None,
-                    mode: str = "errorifexists") -> JobResult:
+                    mode: str = "errorifexists", zone: str = "UTC",
+                    stored_paths: DataFrame | None = None) -> JobResult:
     """Extract a spec's fields from each file a tab-separated manifest lists; write key/value
-    Avro records whose value fields are all required. The spec is checked before any document
-    is read."""
+    Avro records whose value fields are all required. Dates are midnight in ``zone``. The spec is
+    checked before any document is read."""
     _require(lines=lines, files=files, specs=specs, out=out)
     fields = spec.load_spec(specs, spec_name)
     spark = lines.sparkSession
@@ -142,7 +143,7 @@ def xml_to_avro_job(lines: DataFrame, files: DataFrame, specs: DataFrame, out: s
     check_output(spark, out, mode)
     check_output(spark, q_path, mode)
     cache: list[DataFrame] = []
-    result = spec_records(lines, files, fields, cache)
+    result = spec_records(lines, files, fields, cache, zone, stored_paths)
     schema = avro_schema_json(result.rows, record_name="ArticleRecord", required=True)
     write_avro(result.rows, out, mode=mode, schema_json=schema)
     write_parquet(result.quarantine, q_path, mode=mode)
@@ -150,28 +151,31 @@ def xml_to_avro_job(lines: DataFrame, files: DataFrame, specs: DataFrame, out: s
     return JobResult(read_avro(spark, out), spark.read.parquet(q_path))
 
 
-def avro_to_parquet_job(source: DataFrame | None, out: str | None, mode: str = "errorifexists") -> JobResult:
-    """Land article records, in envelopes or flat, as Parquet rows of the five-field schema
-    (Snappy, 128 MiB row groups)."""
+def avro_to_parquet_job(source: DataFrame | None, out: str | None, mode: str = "errorifexists",
+                        fields: Sequence[tuple[str, str]] = records.RECORD_FIELDS) -> JobResult:
+    """Land records, in envelopes or flat, as Parquet rows (Snappy, 128 MiB row groups).
+
+    ``fields`` are the names and types of the columns; by default the five of an article record.
+    """
     _require(source=source, out=out)
-    flat = records.flatten_records(source)
+    flat = records.flatten_records(source, fields)
     write_parquet(flat, out, mode=mode)
     return JobResult(source.sparkSession.read.parquet(out))
 
 
 def article_rows_for_lines(listed: DataFrame, files: DataFrame,
                            cache: list[DataFrame] | None = None) -> JobResult:
-    """Author rows for each listed line (path column included) and per-line rejections."""
-    documents, missing = _listed_documents(listed, files)
-    parsed = articles.parse_articles(documents, cache)
-    per_document = articles.explode_authors(articles.article_table(parsed.rows))
-    rows = listed.select("manifest", "line_no", "path").join(per_document, "path")
-    quarantine = missing.unionByName(_line_rejections(listed, parsed.quarantine))
-    return JobResult(rows, quarantine)
+    """Author rows for each listed line (path column included), and listed files that are malformed.
+
+    Lines are joined to one row per article; its authors are spread out afterwards.
+    """
+    judged = articles.article_table(files_named(files, listed), cache)
+    rows = articles.explode_authors(listed.select("path").join(judged.rows, "path"))
+    return JobResult(rows, _line_rejections(listed, judged.quarantine))
 
 
 def xml_to_parquet_job(lines: DataFrame, files: DataFrame, out: str, quarantine: str | None = None,
-                       mode: str = "errorifexists") -> JobResult:
+                       mode: str = "errorifexists", stored_paths: DataFrame | None = None) -> JobResult:
     """Flatten each listed article into one Parquet row per distinct author, in the article
     table's column order. Blank lines are skipped; unknown paths and malformed files are
     quarantined."""
@@ -185,16 +189,20 @@ def xml_to_parquet_job(lines: DataFrame, files: DataFrame, out: str, quarantine:
     result = article_rows_for_lines(listed, files, cache)
     table = result.rows.select(*articles.ARTICLE_ROW_COLUMNS)
     write_parquet(table, out, mode=mode)
-    write_parquet(result.quarantine, q_path, mode=mode)
+    write_parquet(result.quarantine.unionByName(
+        missing_lines(listed, files if stored_paths is None else stored_paths)), q_path, mode=mode)
     _release(cache)
     return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))
 
 
 def spec_records_to_parquet(lines: DataFrame, files: DataFrame, specs: DataFrame, records_out: str,
-                            out: str, spec_name: str = "article_info", mode: str = "errorifexists") -> JobResult:
-    """Chain: write the spec's key/value records, read them back, land them as flat Parquet."""
-    first = xml_to_avro_job(lines, files, specs, records_out, spec_name=spec_name, mode=mode)
-    landed = avro_to_parquet_job(read_avro(lines.sparkSession, records_out), out, mode=mode)
+                            out: str, spec_name: str = "article_info", mode: str = "errorifexists",
+                            zone: str = "UTC") -> JobResult:
+    """Chain: write the spec's key/value records, read them back, land them as flat Parquet in the
+    spec's own schema."""
+    first = xml_to_avro_job(lines, files, specs, records_out, spec_name=spec_name, mode=mode, zone=zone)
+    columns = [("filePath", "string")] + [(f.name, spec.COLUMN_TYPES[f.type]) for f in spec.load_spec(specs, spec_name)]
+    landed = avro_to_parquet_job(read_avro(lines.sparkSession, records_out), out, mode=mode, fields=columns)
     return JobResult(landed.rows, first.quarantine)
 
 
@@ -216,3 +224,38 @@ def relocated_manifest_extraction(lines: DataFrame, files: DataFrame, specs: Dat
     return JobResult(extracted.rows, relocated.quarantine.select(
         "manifest", "line_no", F.lit(None).cast("string").alias("path"), "reason").unionByName(extracted.quarantine))
 
+
+
+def folder_records_job(lines: DataFrame, root: str, store: str, specs: DataFrame, out: str, spec_name: str,
+                       zone: str = "UTC", pattern: str = manifests.OLD_HOST, replacement: str = manifests.NEW_HOST,
+                       quarantine: str | None = None, mode: str = "errorifexists") -> JobResult:
+    """Extract a spec from the files of a real folder that a manifest lists, and write them as Parquet.
+
+    Manifest lines are relocated first. A path that begins with ``store`` names the file at the same
+    place below ``root``; no other file is opened. One row per accepted line: ``filePath``, as listed,
+    and the spec's fields, with dates at midnight in ``zone``.
+    """
+    _require(lines=lines, root=root, specs=specs, out=out)
+    spark = lines.sparkSession
+    fields = spec.load_spec(specs, spec_name)
+    q_path = _quarantine_path(out, quarantine)
+    check_output(spark, out, mode)
+    check_output(spark, q_path, mode)
+    parsed = manifests.relocate(lines, pattern, replacement)
+    listed = parsed.rows.select("manifest", "line_no", "path")
+    here = listed.filter(F.col("path").startswith(store))
+    listing = list_files(spark, root)
+    local = here.select(F.concat(F.lit(root.rstrip("/")), F.substr("path", F.lit(len(store.rstrip("/")) + 1))).alias("path"))
+    opened = read_files(spark, root, only=local, listing=listing)
+    named = F.concat(F.lit(store.rstrip("/")), F.substr("path", F.lit(len(root.rstrip("/")) + 1)))
+    cache: list[DataFrame] = []
+    extracted = spec.extract_fields(opened.withColumn("path", named), fields, path_name=_PATH, cache=cache, zone=zone)
+    rows = here.select(F.col("path").alias(_PATH)).join(extracted.rows, _PATH).withColumnRenamed(_PATH, "filePath")
+    write_parquet(rows, out, mode=mode)
+    elsewhere = listed.filter(~F.col("path").startswith(store)).withColumn("reason", F.lit("not in this store"))
+    rejected = (parsed.rejected.select("manifest", "line_no", F.lit(None).cast("string").alias("path"), "reason")
+                .unionByName(elsewhere).unionByName(missing_lines(here, listing.select(named.alias("path"))))
+                .unionByName(_line_rejections(here, extracted.quarantine)))
+    write_parquet(rejected, q_path, mode=mode)
+    _release(cache)
+    return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))

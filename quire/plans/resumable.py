@@ -1,141 +1,107 @@
 """Manifest-driven article flattening that can be stopped at any point and restarted.
 
-The work is cut into buckets by a hash of the listed path, so all lines naming one file fall
-into one bucket and each file is parsed once. The run goes in three durable steps:
-
-1. Stage: the accepted manifest lines and, when there is more than one bucket, the bytes of the
-   files they name are written once, partitioned by bucket, and a marker records that staging
-   finished. A single bucket reads the store directly.
-2. Buckets: each bucket not yet marked done is flattened from its own partitions only
-   (partition pruning, no rescan of the store); its rows and quarantine are written and only
-   then is its done marker created. A restart skips buckets that have a marker.
-3. Publish: the committed part files are moved into one new folder, which is then renamed to
-   the output in one step, so readers see either no output or all of it and the rows are not
-   written twice.
-
-Every step writes into a folder of its own attempt and records it with a marker when complete
+The store is cut into units, by the table's own files or, where those are few, by the stored paths;
+all lines naming one article fall into one unit. Each unit reads its part of the store in place.
+The run goes in three durable steps:
+
+1. The accepted manifest lines, and the lines without a path, are written once.
+2. Every unit that is not done yet is flattened; its rows and rejections are written, and then a
+   marker records it. A restart skips units that have a marker.
+3. The rows of all units are gathered in a new folder, which is renamed to the output in one step,
+   so readers see either no output or all of it.
+
+Every step writes into a folder of its own attempt and records it when complete
 (``session.commit``); a restart uses recorded attempts and never removes what was written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import articles, manifests
-from quire.operators.documents import files_named
-from quire.plans.jobs import article_rows_for_lines
-from quire.session import (commit, committed, fresh_path, list_names, new_attempt, path_exists, rename,
-                           write_marker)
+from quire.plans.jobs import article_rows_for_lines, missing_lines
+from quire.session import commit, committed, fresh_path, new_attempt, path_exists, rename
 from quire.sources.sinks import write_parquet
 from quire.sources.tables import read_table
 
-BUCKET_BYTES = 4 * 1024 ** 3
-MAX_BUCKETS = 1024
-
+LINES = "manifest string, line_no bigint, path string"
+REJECTED = f"{LINES}, reason string"
+LEAST_UNITS, MOST_UNITS = 4, 256
 
-def _bucket(path: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
 
-
-def run_resumable(lines: DataFrame, files: DataFrame, out: str, work: str, buckets: int | None = None,
+def run_resumable(lines: DataFrame, files: DataFrame, out: str, work: str, units: int | None = None,
                   stop_after: int | None = None) -> DataFrame | None:
     """Flatten every listed article into author rows at ``out`` (quarantine at ``out.quarantine``).
 
-    ``work`` holds the durable progress; run again with the same arguments to resume.
-    ``buckets`` defaults to one per ``BUCKET_BYTES`` of listed files (at most ``MAX_BUCKETS``)
-    and is fixed by the first run. ``stop_after`` ends the run after that many buckets, as an
-    interruption would; it returns None then. Every attempt writes new folders and records them
-    with a marker once complete; nothing already written is removed.
+    ``work`` holds the durable progress; run again with the same arguments to resume. ``units``
+    defaults to the number of files of the store table, between 4 and 256, and is fixed by the first
+    run. ``stop_after`` ends the run after that many units, as an interruption would; it returns
+    None then. An ``out`` that another run wrote is refused.
     """
     spark = lines.sparkSession
+    done = committed(spark, work)
     if path_exists(spark, out):
+        if "publish" not in done or path_exists(spark, f"{work}/publish/{done['publish']}/rows"):
+            raise FileExistsError(f"output {out} exists and is not this run's")
         return spark.read.parquet(out)
-    stage, buckets = _stage(lines, files, work, buckets)
-    done = committed(spark, work)
+    if "stage" not in done:
+        done["stage"] = _stage(lines, work, units or min(max(len(files.inputFiles()), LEAST_UNITS), MOST_UNITS))
+    attempt, units = done["stage"].split("-units")
+    listed = spark.read.schema(LINES).parquet(f"{work}/lines/{attempt}/listed")
     processed = 0
-    for bucket in range(buckets):
-        if f"bucket{bucket}" in done:
+    for unit in range(int(units)):
+        if f"unit{unit}" in done:
             continue
         if stop_after is not None and processed >= stop_after:
             return None
-        _flatten_bucket(spark, work, stage, bucket, files)
+        done[f"unit{unit}"] = _flatten(listed, files.filter(_unit_of(files, int(units)) == unit), work, unit)
         processed += 1
-    _publish(spark, work, out, buckets)
+    rejected = spark.read.schema(REJECTED).parquet(f"{work}/lines/{attempt}/rejected")
+    _publish(spark, work, out, [f"{unit}/{done[f'unit{unit}']}" for unit in range(int(units))],
+             rejected.unionByName(missing_lines(listed, files)), done.get("publish"))
     return spark.read.parquet(out)
 
 
-def _stage(lines: DataFrame, files: DataFrame, work: str, buckets: int | None) -> tuple[str, int]:
-    """Write the bucketed work once; returns its folder and bucket count."""
-    spark = lines.sparkSession
-    done = committed(spark, work)
-    if "stage" in done:
-        folder = f"{work}/stage/attempt={done['stage']}"
-        return folder, int(next(n for n in list_names(spark, f"{folder}/buckets") if n.isdigit()))
-    parsed = manifests.parse_manifest_space(lines)
-    listed = parsed.filter(F.col("path").isNotNull()).select("manifest", "line_no", "path")
-    named = files_named(files, listed)
-    if buckets is None:
-        total = named.agg(F.sum("length")).first()[0] or 0
-        buckets = max(1, min(MAX_BUCKETS, -(-total // BUCKET_BYTES)))
+def _unit_of(files: DataFrame, units: int) -> Column:
+    """By the table's own files where there are enough of them, so that a unit opens only its own."""
+    name = "_metadata.file_path" if len(files.inputFiles()) >= units else "path"
+    return F.pmod(F.xxhash64(name), F.lit(units))
+
+
+def _stage(lines: DataFrame, work: str, units: int) -> str:
+    parsed = manifests.parse_manifest_space(lines).select("manifest", "line_no", "path")
     attempt = new_attempt()
-    folder = f"{work}/stage/attempt={attempt}"
-    no_path = parsed.filter(F.col("path").isNull()).select(
-        "manifest", "line_no", "path", F.lit("no path on the line").alias("reason"))
-    listed.withColumn("bucket", _bucket(F.col("path"), buckets)).write.partitionBy("bucket").parquet(
-        f"{folder}/lines")
-    no_path.write.parquet(f"{folder}/rejected_lines")
-    if buckets > 1:
-        # Several buckets: copy the listed files once, so no bucket rescans the store.
-        (named.select("path", "length", "content", _bucket(F.col("path"), buckets).alias("bucket"))
-         .write.partitionBy("bucket").parquet(f"{folder}/files"))
-    write_marker(spark, f"{folder}/buckets/{buckets}")
-    commit(spark, work, "stage", attempt)
-    return folder, buckets
-
-
-def _flatten_bucket(spark: SparkSession, work: str, stage: str, bucket: int, store: DataFrame) -> None:
-    listed = spark.read.parquet(f"{stage}/lines").filter(F.col("bucket") == bucket).drop("bucket")
-    if path_exists(spark, f"{stage}/files"):
-        files = spark.read.parquet(f"{stage}/files").filter(F.col("bucket") == bucket).drop("bucket")
-    else:  # a single bucket reads the store directly
-        files = store
+    parsed.filter("path is not null").write.parquet(f"{work}/lines/{attempt}/listed")
+    parsed.filter("path is null").withColumn("reason", F.lit("no path on the line")).write.parquet(
+        f"{work}/lines/{attempt}/rejected")
+    commit(lines.sparkSession, work, "stage", f"{attempt}-units{units}")
+    return f"{attempt}-units{units}"
+
+
+def _flatten(listed: DataFrame, files: DataFrame, work: str, unit: int) -> str:
     cache: list[DataFrame] = []
     result = article_rows_for_lines(listed, files, cache)
     attempt = new_attempt()
-    write_parquet(result.rows.select(*articles.ARTICLE_ROW_COLUMNS), f"{work}/rows/bucket={bucket}/attempt={attempt}")
-    result.quarantine.write.parquet(f"{work}/quarantine/bucket={bucket}/attempt={attempt}")
+    write_parquet(result.rows.select(*articles.ARTICLE_ROW_COLUMNS), f"{work}/rows/{unit}/{attempt}")
+    result.quarantine.write.parquet(f"{work}/quarantine/{unit}/{attempt}")
     for df in cache:
         df.unpersist()
-    commit(spark, work, f"bucket{bucket}", attempt)
-
-
-def _publish(spark: SparkSession, work: str, out: str, buckets: int) -> None:
-    """Gather the committed part files into one folder and rename it to ``out``.
-
-    Only file names change (metadata operations), so the result is not written a second time.
-    The publishing folder is recorded before anything moves; a restart during publishing moves
-    whatever is still left and then renames, so each part file ends up in the output once.
-    """
-    done = committed(spark, work)
-    attempt = done.get("publish")
-    if attempt is None:
-        attempt = new_attempt()
-        commit(spark, work, "publish", attempt)
-    folder = f"{work}/publish/attempt={attempt}"
-    stage = f"{work}/stage/attempt={done['stage']}"
-    sources = {"rows": [f"{work}/rows/bucket={b}/attempt={done[f'bucket{b}']}" for b in range(buckets)],
-               "quarantine": [f"{work}/quarantine/bucket={b}/attempt={done[f'bucket{b}']}" for b in range(buckets)]
-               + [f"{stage}/rejected_lines"]}
-    for kind, folders in sources.items():
-        for source in folders:
-            for name in list_names(spark, source):
-                if name.endswith(".parquet") and not name.startswith("."):
-                    rename(spark, f"{source}/{name}", f"{folder}/{kind}/{name}", make_parent=True)
-        write_marker(spark, f"{folder}/{kind}/_SUCCESS")
-    if not path_exists(spark, f"{out}.quarantine"):
-        rename(spark, f"{folder}/quarantine", f"{out}.quarantine")
-    rename(spark, f"{folder}/rows", out)
+    commit(listed.sparkSession, work, f"unit{unit}", attempt)
+    return attempt
+
+
+def _publish(spark: SparkSession, work: str, out: str, parts: list[str], rejected: DataFrame, begun: str | None) -> None:
+    """Gather what the units wrote and rename it to ``out``; the attempt is recorded before the rename."""
+    if begun is None:
+        begun = new_attempt()
+        write_parquet(spark.read.parquet(*(f"{work}/rows/{p}" for p in parts)), f"{work}/publish/{begun}/rows")
+        malformed = spark.read.schema(REJECTED).parquet(*(f"{work}/quarantine/{p}" for p in parts))
+        write_parquet(malformed.unionByName(rejected), f"{work}/publish/{begun}/quarantine")
+        commit(spark, work, "publish", begun)
+    if path_exists(spark, f"{work}/publish/{begun}/quarantine"):
+        rename(spark, f"{work}/publish/{begun}/quarantine", f"{out}.quarantine")
+    rename(spark, f"{work}/publish/{begun}/rows", out)
 
 
 def resumable_article_extraction(spark, folder):

@@ -22,7 +22,7 @@ from quire.session import scratch_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_SCHEMA = "dir string, path string, length bigint, modification_time timestamp, is_dir boolean"
-MAX_DEPTH = 256
+READ_BYTES = 64 * 1024 ** 2
 
 
 def _filesystem(root: str):
@@ -66,7 +66,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     _, start, _ = _filesystem(root)
     level = spark.createDataFrame([(start.rstrip("/") or "/",)], "dir string")
     files = None
-    for _ in range(MAX_DEPTH):
+    while True:
         entries = level.mapInArrow(_lister(root), ENTRY_SCHEMA).checkpoint(eager=True)
         found = entries.filter(~F.col("is_dir")).select(F.col("length").alias("size"), "path", "modification_time")
         files = found if files is None else files.unionByName(found)
@@ -74,30 +74,45 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         if level.isEmpty():
             return files
         level = level.repartition(max(1, spark.sparkContext.defaultParallelism))
-    raise RuntimeError(f"{root} is nested deeper than {MAX_DEPTH} levels")
 
 
-def _reader(root: str):
+def _reader(root: str, most: int):
+    """Open the files of each row; a batch is handed on once it holds ``most`` bytes."""
     def read_batches(batches):
         filesystem, _, prefix = _filesystem(root)
         for batch in batches:
-            contents = []
-            for name in batch.column("path").to_pylist():
-                with filesystem.open_input_stream(name[len(prefix):]) as stream:
-                    contents.append(stream.read())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), batch.column("length"), batch.column("modification_time"),
-                 pa.array(contents, type=pa.binary())],
-                names=["path", "length", "modification_time", "content"])
+            contents, held = [], 0
+            for row, name in enumerate(batch.column("path").to_pylist()):
+                try:
+                    with filesystem.open_input_stream(name[len(prefix):]) as stream:
+                        contents.append(stream.read())
+                except FileNotFoundError:  # removed since it was listed
+                    contents.append(None)
+                held += len(contents[-1] or b"")
+                if held >= most or row == len(batch) - 1:
+                    part = batch.slice(row + 1 - len(contents), len(contents))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(k) for k in ("path", "length", "modification_time")]
+                        + [pa.array(contents, type=pa.binary())],
+                        names=["path", "length", "modification_time", "content"])
+                    contents, held = [], 0
     return read_batches
 
 
-def read_files(spark: SparkSession, root: str, text: bool = False) -> DataFrame:
-    """Every file below ``root`` as ``(path, length, modification_time, content)``: the shape of
-    ``article_files`` (bytes), or of ``text_files`` with ``text=True`` (UTF-8 text)."""
-    listed = list_files(spark, root).select("path", F.col("size").alias("length"), "modification_time")
+def read_files(spark: SparkSession, root: str, text: bool = False, only: DataFrame | None = None,
+               listing: DataFrame | None = None) -> DataFrame:
+    """The files below ``root`` as ``(path, length, modification_time, content)``: the shape of
+    ``article_files`` (bytes), or of ``text_files`` with ``text=True`` (UTF-8 text).
+
+    With ``only``, no file is opened but those its ``path`` column names. ``listing`` may pass the
+    result of ``list_files``. A file that has gone since it was listed has null content.
+    """
+    listed = (list_files(spark, root) if listing is None else listing).select(
+        "path", F.col("size").alias("length"), "modification_time")
+    if only is not None:
+        listed = listed.join(only.select("path"), "path", "left_semi")
     listed = listed.repartition(max(1, spark.sparkContext.defaultParallelism))
-    files = listed.mapInArrow(_reader(root), "path string, length bigint, modification_time timestamp, content binary")
+    files = listed.mapInArrow(_reader(root, READ_BYTES), "path string, length bigint, modification_time timestamp, content binary")
     if text:
         files = files.withColumn("content", F.col("content").cast("string"))
     return files

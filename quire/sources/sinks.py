@@ -22,17 +22,15 @@ def write_pairs(df: DataFrame, key: str | Column, value: str | Column, path: str
 
     With ``order_by`` the files hold the lines in that column's order: part files follow the
     range partitions and each is sorted, so reading them by name gives the global order.
-    ``in_order`` says the partitions already follow that order (as ``with_position`` leaves
-    them), which saves the range shuffle.
+    ``in_order`` says the rows already follow that order (as ``with_position`` leaves them),
+    which saves the range shuffle and the sort.
     """
     check_output(df.sparkSession, path, mode)
     key_col = F.col(key) if isinstance(key, str) else key
     value_col = F.col(value) if isinstance(value, str) else value
     text = F.concat(key_col.cast("string"), F.lit(sep), value_col.cast("string")).alias("value")
-    if order_by is not None:
-        if not in_order:
-            df = df.repartitionByRange(order_by)
-        df = df.sortWithinPartitions(order_by)
+    if order_by is not None and not in_order:
+        df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
     df.select(text).write.mode(_spark_mode(mode)).text(path)
 
 

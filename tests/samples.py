@@ -11,15 +11,15 @@ ARTICLE = """<?xml version="1.0" encoding="UTF-8"?>
     <journal-id journal-id-type="nlm-ta">Superseded</journal-id>
     <journal-id journal-id-type="nlm-ta">J Soil</journal-id>
     <journal-title-group><journal-title>Journal of Soil</journal-title></journal-title-group>
-    <issn pub-type="ppub">2190-572X</issn>
-    <issn pub-type="epub">0000-0019</issn>
+    <issn pub-type="ppub">1234-5679</issn>
+    <issn pub-type="epub">8765-4325</issn>
     <publisher><publisher-name>North</publisher-name><publisher-name>Press</publisher-name></publisher>
   </journal-meta>
   <article-meta>
     <article-id pub-id-type="pmid">1001</article-id>
     <article-id pub-id-type="pmid">n/a</article-id>
     <article-id pub-id-type="pmc">PMC77</article-id>
-    <article-id pub-id-type="publisher-id">27</article-id>
+    <article-id pub-id-type="publisher-id">60412</article-id>
     <title-group><article-title>Growth of <italic>beans</italic> at pH &lt; 7</article-title></title-group>
     <contrib-group>
       <contrib contrib-type="author"><name><surname>Vale</surname></name></contrib>
@@ -34,11 +34,11 @@ ARTICLE = """<?xml version="1.0" encoding="UTF-8"?>
       <contrib contrib-type="author"><collab>Soil Group</collab></contrib>
       <contrib contrib-type="editor"><name><surname>Stone</surname></name></contrib>
     </contrib-group>
-    <pub-date pub-type="epub"><day>5</day><month>10</month><year>2011</year></pub-date>
-    <pub-date pub-type="pmc-release"><year>2012</year></pub-date>
-    <pub-date pub-type="ppub"><month>12</month><year>2011</year></pub-date>
-    <volume>1</volume><issue> 4 </issue><fpage>e217</fpage><lpage>225</lpage>
-    <history><date date-type="accepted"><day>28</day><month>9</month><year>2011</year></date></history>
+    <pub-date pub-type="epub"><day>19</day><month>6</month><year>2013</year></pub-date>
+    <pub-date pub-type="pmc-release"><year>2014</year></pub-date>
+    <pub-date pub-type="ppub"><month>8</month><year>2013</year></pub-date>
+    <volume>8</volume><issue> 11 </issue><fpage>e31</fpage><lpage>48</lpage>
+    <history><date date-type="accepted"><day>7</day><month>3</month><year>2013</year></date></history>
   </article-meta>
 </front></article>
 """

@@ -30,3 +30,32 @@ def test_files_read_into_store_shaped_tables(spark, scratch):
         os.path.join(scratch, name): data for name, data in expected.items()}
     texts = read_files(spark, os.path.join(scratch, "sub", "deeper"), text=True)
     assert dict(text.word_count(texts).collect()) == {"word": 1, "wörd": 1, "e": 1}
+
+
+def test_only_named_files_are_opened(spark, scratch):
+    """Files that no one asks for may be unreadable, and a file gone since the listing has no content."""
+    expected = make_tree(scratch)
+    os.chmod(os.path.join(scratch, "_x.xml"), 0)
+    os.symlink(os.path.join(scratch, "nowhere"), os.path.join(scratch, "broken.xml"))
+    listing = list_files(spark, scratch)
+    named = spark.createDataFrame([(os.path.join(scratch, n),) for n in ("a b.xml", "empty.xml", "absent.xml")], "path string")
+    got = {os.path.basename(r.path): bytes(r.content) for r in read_files(spark, scratch, only=named, listing=listing).collect()}
+    assert got == {n: expected[n] for n in ("a b.xml", "empty.xml")}
+    os.rename(os.path.join(scratch, "a b.xml"), os.path.join(scratch, "moved.xml"))
+    gone = read_files(spark, scratch, only=named.filter("path like '%a b.xml'"), listing=listing)
+    assert [r.content for r in gone.collect()] == [None]
+
+
+def test_batches_are_cut_by_bytes(scratch):
+    import pyarrow as pa
+    from quire.sources.files import _reader
+    names = []
+    for i in range(7):
+        names.append(os.path.join(scratch, str(i)))
+        with open(names[-1], "wb") as handle:
+            handle.write(b"x" * 40)
+    batch = pa.RecordBatch.from_arrays([pa.array(names), pa.array([40] * 7), pa.array([0] * 7)],
+                                       ["path", "length", "modification_time"])
+    parts = list(_reader(scratch, 100)([batch]))
+    assert [len(p) for p in parts] == [3, 3, 1]
+    assert [n for p in parts for n in p.column("path").to_pylist()] == names

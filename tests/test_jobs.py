@@ -23,7 +23,7 @@ def written_lines(folder):
 
 
 def test_word_count_job_writes_in_byte_order(spark, scratch):
-    files = text_files(spark, {"a.txt": "test 123 inca un test\nZeta zeta été \"q,\\\" 10 9"})
+    files = text_files(spark, {"a.txt": "rain 48 over the rain\nZeta zeta été \"q,\\\" 10 9"})
     out = os.path.join(scratch, "wc")
     result = jobs.word_count_job(files, out)
     expected = sorted(result.rows.collect(), key=lambda r: r.position)
@@ -36,12 +36,12 @@ def test_word_count_job_writes_in_byte_order(spark, scratch):
 
 
 def test_line_count_job_reports_counters(spark, scratch):
-    files = text_files(spark, {"a.txt": "linie mai lunga de 10 caractere\nlinie mai lunga de 10 caractere\n"
-                                        "linie foarte foarte lunga\nscurt\n\n", "b.txt": "0123456789\r\n1234567890x"})
+    files = text_files(spark, {"a.txt": "boats left at 7 in the morning\nboats left at 7 in the morning\n"
+                                        "nobody saw them return\nfog\n\n", "b.txt": "0123456789\r\n1234567890x"})
     result = jobs.line_count_job(files, os.path.join(scratch, "lc"))
     assert result.counters == {"long_lines": 4, "short_lines": 3, "digit_lines": 3}
     assert written_lines(os.path.join(scratch, "lc")) == [
-        "1234567890x\t1", "linie foarte foarte lunga\t1", "linie mai lunga de 10 caractere\t2"]
+        "1234567890x\t1", "boats left at 7 in the morning\t2", "nobody saw them return\t1"]
 
 
 def test_manifest_job_sorts_sizes_numerically(spark, scratch):
@@ -69,7 +69,7 @@ def test_xml_jobs_and_chains(spark, scratch):
     specs = spark.createDataFrame(SPEC, "spec_name string, position int, name string, type string, x_path string")
     avro = jobs.xml_to_avro_job(lines, files, specs, os.path.join(scratch, "avro"))
     values = [r.value for r in avro.rows.collect()]
-    assert len(values) == 3 and {v.articlePublisherId for v in values} == {27}
+    assert len(values) == 3 and {v.articlePublisherId for v in values} == {60412}
     assert {r.reason.split(":")[0] for r in avro.quarantine.collect()} == {"no tab", "no such file", "malformed XML"}
     landed = jobs.avro_to_parquet_job(avro.rows, os.path.join(scratch, "flat"))
     assert sorted(tuple(r) for r in landed.rows.collect()) == sorted(tuple(v) for v in values)
@@ -91,15 +91,43 @@ def test_resumable_run_restarts_to_the_same_result(spark, scratch):
     listing = [f"1 {PREFIX}{name}" for name in ["sample.nxml", "copy (1).nxml", "bom.nxml", "latin.nxml",
                                                  "truncated.nxml", "nbsp.nxml", "absent.nxml", "sample.nxml"]]
     lines = manifest_lines(spark, {"listing": listing + ["", "lonely"]})
-    once = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "once")).rows
+    once = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "once"))
     out, work = os.path.join(scratch, "resumed"), os.path.join(scratch, "work")
-    assert run_resumable(lines, files, out, work, buckets=4, stop_after=2) is None
+    assert run_resumable(lines, files, out, work, stop_after=2) is None
     assert not os.path.exists(out)
-    markers = os.listdir(os.path.join(work, "_committed"))
-    assert len([n for n in markers if n.startswith("bucket")]) == 2
-    resumed = run_resumable(lines, files, out, work, buckets=4)
-    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.collect()))
+
+    def finished():
+        return {n for n in os.listdir(os.path.join(work, "_committed")) if n.startswith("unit")}
+
+    before = finished()
+    assert len(before) == 2  # a small store has units to resume by, too
+    resumed = run_resumable(lines, files, out, work)
+    assert before < finished() and len(finished()) == 4  # finished units keep their attempts
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.rows.collect()))
     assert resumed.count() == 6 * 3  # six accepted lines, repeats included, three authors each
+    reasons = sorted(r.reason.split(":")[0] for r in spark.read.parquet(out + ".quarantine").collect())
+    assert reasons == ["malformed XML", "no path on the line", "no such file"]
+    assert run_resumable(lines, files, out, work).count() == 18  # a finished run is read back
+
+
+def test_resumable_run_writes_few_files_and_reads_the_store_in_place(spark, scratch):
+    store = os.path.join(scratch, "store.parquet")
+    article_files(spark).repartition(8).write.parquet(store)
+    files = spark.read.parquet(store)
+    lines = manifest_lines(spark, {"listing": [f"1 {PREFIX}{n}" for n in ("sample.nxml", "bom.nxml", "latin.nxml")]})
+    out, work = os.path.join(scratch, "out"), os.path.join(scratch, "work")
+    assert run_resumable(lines, files, out, work, units=4).count() == 9
+    parts = glob.glob(os.path.join(work, "**", "part-*"), recursive=True)
+    assert len(parts) < 100 and not any("content" in spark.read.parquet(p).columns for p in parts)
+
+
+def test_resumable_run_with_nothing_to_do_or_a_foreign_output(spark, scratch):
+    files, out = article_files(spark), os.path.join(scratch, "out")
+    empty = manifest_lines(spark, {"listing": ["", "lonely"]})
+    assert run_resumable(empty, files, out, os.path.join(scratch, "work")).count() == 0
+    assert spark.read.parquet(out + ".quarantine").count() >= 1
+    with pytest.raises(FileExistsError):
+        run_resumable(empty, files, out, os.path.join(scratch, "another"))
 
 
 def test_large_listings_parse_in_place_with_the_same_result(spark, scratch):
@@ -129,17 +157,6 @@ def test_fetching_a_missing_file_fails_unless_quarantined(spark):
     assert [r.line_no for r in split.quarantine.collect()] == [2]
 
 
-def test_single_bucket_run_reads_the_store_directly(spark, scratch):
-    files = article_files(spark)
-    lines = manifest_lines(spark, {"listing": [f"1 {PREFIX}sample.nxml", f"2 {PREFIX}bom.nxml", f"3 {PREFIX}x"]})
-    once = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "once")).rows
-    work = os.path.join(scratch, "work")
-    resumed = run_resumable(lines, files, os.path.join(scratch, "out"), work)
-    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.collect()))
-    stage = os.path.join(work, "stage")
-    assert not any(name == "files" for _, dirs, _ in os.walk(stage) for name in dirs)
-
-
 def test_a_run_stopped_while_publishing_finishes_on_restart(spark, scratch, monkeypatch):
     from quire.plans import resumable
     files = article_files(spark)
@@ -151,15 +168,41 @@ def test_a_run_stopped_while_publishing_finishes_on_restart(spark, scratch, monk
 
     def failing_rename(*args, **kwargs):
         calls.append(args)
-        if len(calls) == 3:
+        if len(calls) == 2:
             raise RuntimeError("interrupted")  # made up: the process stops while publishing
         return real_rename(*args, **kwargs)
 
     monkeypatch.setattr(resumable, "rename", failing_rename)
     with pytest.raises(RuntimeError):
-        run_resumable(lines, files, out, work, buckets=3)
+        run_resumable(lines, files, out, work)
     monkeypatch.setattr(resumable, "rename", real_rename)
-    resumed = run_resumable(lines, files, out, work, buckets=3)
+    resumed = run_resumable(lines, files, out, work)
     assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.rows.collect()))
     quarantine = spark.read.parquet(out + ".quarantine")
     assert sorted(r.reason.split(":")[0] for r in quarantine.collect()) == ["malformed XML"]
+
+
+def test_any_spec_lands_as_parquet_in_its_own_schema(spark, scratch):
+    meta = "/article/front/article-meta"
+    rows = [("own", 1, "length", "INT", f"{meta}/volume"), ("own", 2, "path", "STRING", f"string({meta}/lpage)"),
+            ("own", 3, "accepted", "DATE_YYYY_MM_DD", SPEC[3][4])]
+    specs = spark.createDataFrame(rows, "spec_name string, position int, name string, type string, x_path string")
+    lines = manifest_lines(spark, {"m": [f"1\t{PREFIX}sample.nxml"]})
+    result = jobs.spec_records_to_parquet(lines, article_files(spark), specs, os.path.join(scratch, "a"),
+                                          os.path.join(scratch, "b"), spec_name="own", zone="America/New_York")
+    assert result.rows.columns == ["filePath", "length", "path", "accepted"]
+    assert [tuple(r) for r in result.rows.collect()] == [
+        (PREFIX + "sample.nxml", 8, "48", 1362614400000 + 5 * 3600 * 1000)]
+
+
+def test_planning_an_article_job_runs_no_shuffle_of_file_bytes(spark):
+    """Author rows are spread out after the join, and no job runs before an action but the measuring."""
+    from quire.operators import articles
+    files = article_files(spark)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "")
+    try:
+        articles.article_author_rows(files)
+        assert len(tracker.getJobIdsForGroup("planning")) == 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
