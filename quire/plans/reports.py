@@ -8,25 +8,45 @@ return what was written, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.columns import TOKEN_PATTERN, millis_to_utc_date
-from quire.operators import articles, documents, manifests, records, spec, store, text
+from quire.operators import articles, catalogue, documents, manifests, packing, records, spec, store, text, versions
 from quire.plans import jobs
-from quire.session import fresh_path
+from quire.session import fresh_path, spread, stored
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
 from quire.sources.tables import read_table
 
 ARTICLE_INFO = "article_info"
 JOURNAL_KEYS = "journal_keys"
+REVIEW_DATES = "review_dates"
 TOP_WORDS = 100
+TRACKED_WORDS = 10_000
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _accepted(spark: SparkSession, name: str, split: Callable[[list[DataFrame]], tuple], quarantine: str | None) -> DataFrame:
+    """The rows a step accepts, after writing those it rejects to ``quarantine``.
+
+    The default is a new folder ``quire-<name>-quarantine-...`` in the scratch folder. A step that
+    reads documents puts them on the list it is given, so that both outputs come from one pass.
+    """
+    cache: list[DataFrame] = []
+    rows, rejected = split(cache)
+    write_parquet(rejected, quarantine or fresh_path(spark, f"{name}-quarantine"))
+    if cache:
+        rows = stored(rows, name)
+    for df in cache:
+        df.unpersist()
+    return rows
+
+
 # ---- plain text -------------------------------------------------------------------------------
 
 def read_text_lines(spark, folder):
@@ -86,11 +106,13 @@ def approx_distinct_words(spark, folder):
 
 
 def approx_top_words(spark, folder, k: int = TOP_WORDS):
-    """The ``k`` most frequent tokens. Counts are summed per task before the shuffle, and the
-    top ``k`` are picked per partition and then merged, so no task holds more than its share."""
-    counts = text.word_count(_t(spark, folder, "text_files"))
-    return counts.orderBy(F.desc("count"), F.asc("word")).limit(k).select(
-        "word", F.col("count").alias("count_estimate"))
+    """The ``k`` most frequent tokens, from a sketch of at most ``TRACKED_WORDS`` counters per task.
+
+    A count is off by less than 0.1% of all tokens, however many different ones there are.
+    """
+    top = text.file_tokens(_t(spark, folder, "text_files")).agg(
+        F.expr(f"approx_top_k(word, {int(k)}, {TRACKED_WORDS})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("count_estimate"))
 
 
 # ---- store listings ---------------------------------------------------------------------------
@@ -125,9 +147,9 @@ def _lines(spark, folder):
     return _t(spark, folder, "manifest_lines")
 
 
-def parse_manifest_tab(spark, folder):
+def parse_manifest_tab(spark, folder, quarantine: str | None = None):
     """Manifest lines in the tab dialect as (size, path); lines without a tab are set aside."""
-    return manifests.parse_manifest_tab(_lines(spark, folder)).rows
+    return _accepted(spark, "manifest-lines", lambda _: manifests.parse_manifest_tab(_lines(spark, folder)), quarantine)
 
 
 def parse_manifest_space(spark, folder):
@@ -184,11 +206,11 @@ def manifest_coverage(spark, folder):
     return manifests.coverage(_lines(spark, folder), manifests.store_paths(*_stores(spark, folder)))
 
 
-def fetch_listed_documents(spark, folder):
+def fetch_listed_documents(spark, folder, quarantine: str | None = None):
     """Each manifest line paired with the decoded XML text of the file it lists."""
     listed = manifests.parse_manifest_space(_lines(spark, folder)).filter(F.col("path").isNotNull())
-    return documents.fetch_listed(listed.select("manifest", "line_no", "path"),
-                                  _t(spark, folder, "article_files"), on_missing="quarantine").rows
+    return _accepted(spark, "listed-documents", lambda _: documents.fetch_listed(
+        listed.select("manifest", "line_no", "path"), _t(spark, folder, "article_files"), on_missing="quarantine"), quarantine)
 
 
 # ---- records ----------------------------------------------------------------------------------
@@ -240,7 +262,7 @@ def write_parquet_snappy(spark, folder):
 # ---- XML documents ----------------------------------------------------------------------------
 
 def _files(spark, folder):
-    return _t(spark, folder, "article_files")
+    return spread(_t(spark, folder, "article_files"))
 
 
 def quarantine_malformed_documents(spark, folder):
@@ -263,10 +285,10 @@ def validate_field_spec(spark, folder):
     return spec.validate_field_specs(_t(spark, folder, "field_specs"))
 
 
-def extract_spec_fields(spark, folder, spec_name: str = JOURNAL_KEYS):
+def extract_spec_fields(spark, folder, spec_name: str = JOURNAL_KEYS, quarantine: str | None = None):
     """The typed fields of a field spec for every well-formed article file."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), spec_name)
-    return spec.extract_fields(_files(spark, folder), fields).rows
+    return _accepted(spark, "spec-fields", lambda cache: spec.extract_fields(_files(spark, folder), fields, cache=cache), quarantine)
 
 
 def spec_field_coverage(spark, folder, spec_name: str = ARTICLE_INFO):
@@ -276,33 +298,34 @@ def spec_field_coverage(spark, folder, spec_name: str = ARTICLE_INFO):
     return spec.field_coverage(_files(spark, folder), fields)
 
 
-def accepted_per_issn_year(spark, folder):
+def accepted_per_issn_year(spark, folder, quarantine: str | None = None):
     """Articles accepted per print ISSN and UTC year, from the article_info spec."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)
-    extracted = spec.extract_fields(_files(spark, folder), fields).rows
+    extracted = _accepted(spark, "accepted-dates", lambda cache: spec.extract_fields(
+        _files(spark, folder), fields, cache=cache), quarantine)
     year = F.year(millis_to_utc_date(F.col("articleDateAccepted"))).cast("int")
     return (extracted.groupBy(F.col("articleIssnPPub").alias("issn"), year.alias("year"))
             .agg(F.count(F.lit(1)).alias("articles")))
 
 
-def journal_metadata(spark, folder):
+def journal_metadata(spark, folder, quarantine: str | None = None):
     """Journal identifiers, title, ISSNs and publisher of every article file."""
-    return articles.journal_metadata(_files(spark, folder)).rows
+    return _accepted(spark, "journal-metadata", lambda cache: articles.journal_metadata(_files(spark, folder), cache), quarantine)
 
 
-def article_metadata(spark, folder):
+def article_metadata(spark, folder, quarantine: str | None = None):
     """Article ids, title, volume, issue and pages of every article file."""
-    return articles.article_metadata(_files(spark, folder)).rows
+    return _accepted(spark, "article-metadata", lambda cache: articles.article_metadata(_files(spark, folder), cache), quarantine)
 
 
-def publication_dates(spark, folder):
+def publication_dates(spark, folder, quarantine: str | None = None):
     """Electronic, archive-release and print publication dates of every article file."""
-    return articles.publication_dates(_files(spark, folder)).rows
+    return _accepted(spark, "publication-dates", lambda cache: articles.publication_dates(_files(spark, folder), cache), quarantine)
 
 
-def extract_authors(spark, folder):
+def extract_authors(spark, folder, quarantine: str | None = None):
     """The authors of every article file in document order, repeats kept."""
-    return articles.extract_authors(_files(spark, folder)).rows
+    return _accepted(spark, "extract-authors", lambda cache: articles.extract_authors(_files(spark, folder), cache), quarantine)
 
 
 def distinct_authors(spark, folder):
@@ -310,14 +333,16 @@ def distinct_authors(spark, folder):
     return articles.distinct_authors(_files(spark, folder)).rows
 
 
-def article_author_rows(spark, folder):
+def article_author_rows(spark, folder, quarantine: str | None = None):
     """One row per article and distinct author with the article's columns."""
-    return articles.article_author_rows(_files(spark, folder)).rows
+    return _accepted(spark, "article-rows", lambda cache: articles.article_author_rows(
+        _files(spark, folder), cache=cache), quarantine)
 
 
-def article_rows_keep_authorless(spark, folder):
+def article_rows_keep_authorless(spark, folder, quarantine: str | None = None):
     """Like article_author_rows, keeping authorless articles as one row."""
-    return articles.article_author_rows(_files(spark, folder), keep_authorless=True).rows
+    return _accepted(spark, "article-rows", lambda cache: articles.article_author_rows(
+        _files(spark, folder), keep_authorless=True, cache=cache), quarantine)
 
 
 def _author_identities(spark, folder):
@@ -333,7 +358,9 @@ def author_publication_counts(spark, folder):
 
 def approx_distinct_authors(spark, folder):
     """A HyperLogLog estimate of the number of distinct author identities."""
-    identity = F.struct("surname", "givenNames", "email")
+    names = ("surname", "givenNames", "email")
+    # hashes skip nulls, so which of the parts are null is hashed as well
+    identity = F.struct(*names, *(F.col(n).isNull() for n in names))
     return _author_identities(spark, folder).agg(
         F.approx_count_distinct(identity, 0.01).cast("double").alias("distinct_authors"))
 
@@ -449,3 +476,65 @@ def relocated_manifest_extraction(spark, folder):
     return jobs.relocated_manifest_extraction(
         _lines(spark, folder), _files(spark, folder), _t(spark, folder, "field_specs"),
         fresh_path(spark, "relocated"), fresh_path(spark, "records-avro"), spec_name=ARTICLE_INFO).rows
+
+
+# ---- versions of the store ----------------------------------------------------------------------
+
+def store_changes(spark, folder):
+    """XML files added, removed or modified since the earlier listing."""
+    return versions.store_changes(_t(spark, folder, "earlier_files"), _t(spark, folder, "article_files"))
+
+
+def article_records_vs_store(spark, folder):
+    """Earlier records against a fresh extraction of the same files."""
+    fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)
+    return versions.compare_records(_t(spark, folder, "earlier_records"), _files(spark, folder), fields)
+
+
+def refresh_article_records(spark, folder, quarantine: str | None = None):
+    """Earlier records brought up to date; only new and changed files are read.
+
+    The records and the listing for the next run are written below the scratch folder.
+    """
+    fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)
+    files = _t(spark, folder, "article_files")
+    rows = _accepted(spark, "refreshed-records", lambda cache: versions.refresh_records(
+        _t(spark, folder, "earlier_records"), _t(spark, folder, "earlier_files"), files, fields, cache), quarantine)
+    stored(files.select("path", "length", "modification_time"), "listing")
+    return rows
+
+
+def pack_store_files(spark, folder):
+    """All stored files packed into large containers, as read back from them."""
+    files = [f.select("path", "length", F.col("content").cast("binary").alias("content")) for f in _stores(spark, folder)]
+    packed = packing.pack_files(files[0].unionByName(files[1]), fresh_path(spark, "containers"))
+    return packed.select("container", "path", F.octet_length("content").cast("bigint").alias("length"),
+                         F.sha2("content", 256).alias("sha256"))
+
+
+# ---- articles, people and journals --------------------------------------------------------------
+
+def article_catalogue(spark, folder, quarantine: str | None = None):
+    """One entry per article, taken from its newest file."""
+    return _accepted(spark, "catalogue", lambda cache: catalogue.article_catalogue(_files(spark, folder), cache), quarantine)
+
+
+def coauthor_pairs(spark, folder):
+    """Every two people who wrote an article together, with their number of articles."""
+    return catalogue.coauthor_pairs(catalogue.article_catalogue(_files(spark, folder)).rows)
+
+
+def review_time_by_journal(spark, folder, quarantine: str | None = None):
+    """Days from receipt to acceptance per journal: median and 90th percentile."""
+    fields = spec.load_spec(_t(spark, folder, "field_specs"), REVIEW_DATES)
+    return _accepted(spark, "review-times", lambda cache: catalogue.review_times(_files(spark, folder), fields, cache), quarantine)
+
+
+def journal_directory(spark, folder, quarantine: str | None = None):
+    """Which journal abbreviations and ISSNs belong together."""
+    return _accepted(spark, "journals", lambda cache: catalogue.journal_directory(_files(spark, folder), cache), quarantine)
+
+
+def article_keywords(spark, folder, quarantine: str | None = None):
+    """The ten words that best set each abstract apart."""
+    return _accepted(spark, "keywords", lambda cache: catalogue.article_keywords(_files(spark, folder), cache=cache), quarantine)

@@ -9,7 +9,7 @@ from quire.plans import reports, resumable
 from quire.plans.sql import oracle_queries
 from quire.streaming import incremental
 
-TABLES = ["article_files", "text_files", "manifest_lines", "field_specs", "article_records", "legacy_records"]
+TABLES = ["earlier_files", "article_files", "text_files", "manifest_lines", "field_specs", "article_records", "legacy_records"]
 ORACLES = oracle_queries()
 
 
