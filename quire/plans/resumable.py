@@ -27,7 +27,7 @@ from quire.sources.tables import read_table
 
 LINES = "manifest string, line_no bigint, path string"
 REJECTED = f"{LINES}, reason string"
-LEAST_UNITS, MOST_UNITS = 4, 256
+LEAST_UNITS, MOST_UNITS = 2, 256
 
 
 def run_resumable(lines: DataFrame, files: DataFrame, out: str, work: str, units: int | None = None,
@@ -35,7 +35,7 @@ def run_resumable(lines: DataFrame, files: DataFrame, out: str, work: str, units
     """Flatten every listed article into author rows at ``out`` (quarantine at ``out.quarantine``).
 
     ``work`` holds the durable progress; run again with the same arguments to resume. ``units``
-    defaults to the number of files of the store table, between 4 and 256, and is fixed by the first
+    defaults to the number of files of the store table, between 2 and 256, and is fixed by the first
     run. ``stop_after`` ends the run after that many units, as an interruption would; it returns
     None then. An ``out`` that another run wrote is refused.
     """

@@ -93,16 +93,16 @@ def test_resumable_run_restarts_to_the_same_result(spark, scratch):
     lines = manifest_lines(spark, {"listing": listing + ["", "lonely"]})
     once = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "once"))
     out, work = os.path.join(scratch, "resumed"), os.path.join(scratch, "work")
-    assert run_resumable(lines, files, out, work, stop_after=2) is None
+    assert run_resumable(lines, files, out, work, stop_after=1) is None
     assert not os.path.exists(out)
 
     def finished():
         return {n for n in os.listdir(os.path.join(work, "_committed")) if n.startswith("unit")}
 
     before = finished()
-    assert len(before) == 2  # a small store has units to resume by, too
+    assert len(before) == 1  # a small store has units to resume by, too
     resumed = run_resumable(lines, files, out, work)
-    assert before < finished() and len(finished()) == 4  # finished units keep their attempts
+    assert before < finished() and len(finished()) == 2  # finished units keep their attempts
     assert sorted(map(repr, resumed.collect())) == sorted(map(repr, once.rows.collect()))
     assert resumed.count() == 6 * 3  # six accepted lines, repeats included, three authors each
     reasons = sorted(r.reason.split(":")[0] for r in spark.read.parquet(out + ".quarantine").collect())
