@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_SUPPORT, LEAST_CONFIDENCE, MOST_PARTS = 0.005, 0.8, 3
-SAMPLE_ROWS = 1_000_000
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -67,19 +66,16 @@ def url_parts(host: Column, path: Column) -> Column:
         F.transform(folders, lambda w: F.concat(F.lit("path "), w))))
 
 
-def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE,
-               rows: int = SAMPLE_ROWS) -> list[MinedRule]:
-    """Rules from ``(parts, verdict)``, mined from about ``rows`` of them.
+def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> list[MinedRule]:
+    """Rules from ``(parts, verdict)``, mined from all rows.
 
     Kept are combinations of at most three parts that occur in a share ``support`` of the URLs and
     come with one verdict at ``confidence``, unless fewer of their parts say the same as surely.
     Their number is bounded by the support, whatever the number of URLs.
     """
-    n = labelled.count()
-    if not n:
+    if labelled.isEmpty():
         return []
-    sample = labelled.filter(F.pmod(F.xxhash64("parts"), F.lit(1 << 20)) < (1 << 20) * min(1.0, rows / n))
-    items = sample.select(F.array_append("parts", F.concat(F.lit("= "), F.col("verdict"))).alias("items"))
+    items = labelled.select(F.array_append("parts", F.concat(F.lit("= "), F.col("verdict"))).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
     pure = found.filter(F.get("consequent", F.lit(0)).startswith("= ") & (F.size("antecedent") <= MOST_PARTS)).select(
         "antecedent", F.get("consequent", F.lit(0)).alias("verdict"), "confidence").collect()
