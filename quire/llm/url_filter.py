@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LEAST_SUPPORT, LEAST_CONFIDENCE, MOST_PARTS = 0.005, 0.8, 3
+LEAST_SUPPORT, LEAST_CONFIDENCE = 0.005, 0.8
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -69,15 +69,15 @@ def url_parts(host: Column, path: Column) -> Column:
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> list[MinedRule]:
     """Rules from ``(parts, verdict)``, mined from all rows.
 
-    Kept are combinations of at most three parts that occur in a share ``support`` of the URLs and
-    come with one verdict at ``confidence``, unless fewer of their parts say the same as surely.
+    Kept are combinations of parts that occur in a share ``support`` of the URLs and come with one
+    verdict at ``confidence``, unless fewer of their parts say the same as surely.
     Their number is bounded by the support, whatever the number of URLs.
     """
     if labelled.isEmpty():
         return []
     items = labelled.select(F.array_append("parts", F.concat(F.lit("= "), F.col("verdict"))).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
-    pure = found.filter(F.get("consequent", F.lit(0)).startswith("= ") & (F.size("antecedent") <= MOST_PARTS)).select(
+    pure = found.filter(F.get("consequent", F.lit(0)).startswith("= ")).select(
         "antecedent", F.get("consequent", F.lit(0)).alias("verdict"), "confidence").collect()
     kept: list[MinedRule] = []
     for r in sorted(pure, key=lambda r: (len(r.antecedent), sorted(r.antecedent))):
