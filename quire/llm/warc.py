@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.session import stored
@@ -170,14 +170,16 @@ def record_places(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
 # --- Spark -------------------------------------------------------------------------------------
 
 
+def _digest() -> Column:
+    return F.sha2(F.col("html").cast("binary"), 256).alias("digest")
+
+
 def find_revisits(pages: DataFrame, least: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload of at least ``least`` bytes a larger id also has."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = stored(pages.filter(F.octet_length("html") >= least).select(
-        "page_id", F.sha2(payload, 256).alias("digest")), "digests")
+    """``(page_id, digest, refers_to)`` of payloads of at least ``least`` bytes that a larger id also has."""
+    digests = stored(pages.filter(F.octet_length("html") >= least).select("page_id", _digest()), "digests")
     keepers = (digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
                .filter("refers_to > least").select("digest", "refers_to"))
-    return digests.join(keepers, "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(keepers, "digest").filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -198,8 +200,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 n = write_package(out, _with_first(first, records))
             yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([n], pa.int64())], ["path", "records"])
 
-    of = find_revisits(pages).withColumnRenamed("page_id", "of")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", "html").join(of, F.col("page_id") == F.col("of"), "left")
+    # an id can come with several payloads, of which only some are stored elsewhere
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", "html", _digest()).join(
+        find_revisits(pages), ["page_id", "digest"], "left")
     return stored(rows.select("page_id", "url", "html", "refers_to").mapInArrow(run, "path string, records bigint"), "packages")
 
 
