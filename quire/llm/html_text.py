@@ -88,6 +88,8 @@ def parse_page(html: str) -> Page:
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        if tag == "svg" and found[3].endswith("/"):
+            continue  # a drawing without content
         if tag in RAW and not found[1]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
