@@ -1,6 +1,6 @@
 """Toxicity by a weighted finite-state grammar of clauses.
 
-A word list turns the words of a clause into symbols (insult, threat, target, negation, reported
+A word list turns the words of a clause into symbols (insult, hint, threat, target, negation, reported
 speech). Small transducers then rewrite that stream: an insult aimed at somebody, a denied one and a
 quoted one become symbols of their own. Composed into one machine they read a clause once. A
 document's score weighs the patterns its clauses end up with, so a denied or quoted insult counts
@@ -8,8 +8,8 @@ for less than one aimed at the reader, and ordinary words count for nothing.
 
 The insults of a corpus are learned from its labels, as words and word stems that mark toxic
 documents and hardly any others. A stem that ordinary texts also use now and then, but toxic ones
-again and again, is a hint: several such words close together speak for toxicity. The weights of
-the patterns are learned from the same labels.
+again and again, is a hint: several such words close together speak for toxicity, unless they are
+denied or quoted. The weights of the patterns are learned from the same labels.
 """
 
 from __future__ import annotations
@@ -37,9 +37,11 @@ TARGETS = ("you", "your", "you're", "yourself", "u", "they", "them", "he", "she"
 NEGATIONS = ("not", "never", "no", "isn't", "aren't", "wasn't", "don't", "nicht", "kein", "pas", "jamais", "nunca")
 REPORTS = ("said", "says", "called", "calls", "wrote", "quoted", "reported", "claimed", "alleged")
 
-SYMBOLS = ("insult", "threat", "target", "negation", "report", "aimed insult", "aimed threat", "denied", "quoted")
+SYMBOLS = ("insult", "threat", "hint", "target", "negation", "report", "aimed insult", "aimed threat", "aimed hint",
+           "denied", "denied hint", "quoted", "quoted hint")
 # What a pattern adds to the log odds before any label is seen.
-PRIOR = {"insult": 3.0, "aimed insult": 4.0, "hint": 0.3, "hint rate": 1.0, "threat": 0.5, "aimed threat": 3.5, "denied": 0.3, "quoted": 0.8}
+PRIOR = {"insult": 3.0, "aimed insult": 4.0, "hint": 0.3, "aimed hint": 0.4, "denied hint": 0.0, "quoted hint": 0.1,
+         "hint rate": 1.0, "threat": 0.5, "aimed threat": 3.5, "denied": 0.3, "quoted": 0.8}
 MOST_OF_A_PATTERN = 5
 
 WORD = r"[^\W\d_]+(?:'[^\W\d_]+)?"
@@ -71,9 +73,11 @@ def compose(first: dict, second: dict) -> dict:
 
 
 GRAMMAR = compose(compose(
-    scope("target", {"insult": "aimed insult", "threat": "aimed threat"}),
-    scope("negation", {k: "denied" for k in ("insult", "threat", "aimed insult", "aimed threat")})),
-    scope("report", {k: "quoted" for k in ("insult", "threat", "aimed insult", "aimed threat", "denied")}))
+    scope("target", {k: f"aimed {k}" for k in ("insult", "threat", "hint")}),
+    scope("negation", {k: "denied" for k in ("insult", "threat", "aimed insult", "aimed threat")}
+          | {k: "denied hint" for k in ("hint", "aimed hint")})),
+    scope("report", {k: "quoted" for k in ("insult", "threat", "aimed insult", "aimed threat", "denied")}
+          | {k: "quoted hint" for k in ("hint", "aimed hint", "denied hint")}))
 START = ((0, 0), 0)
 
 
@@ -99,7 +103,8 @@ class Grammar:
     def reader(self):
         """A function from a text to its counts of each pattern of ``PRIOR``.
 
-        Different words that hint at an insult count once each; from two on, also per 100 words.
+        Different words that hint at an insult count once each for a pattern; from two on that are
+        neither denied nor quoted, also per 100 words.
         """
         stems = "|".join(map(re.escape, sorted(self.stems + self.hints, key=len, reverse=True)))
         words = "|".join(map(re.escape, sorted({*self.words, *THREATS}, key=len, reverse=True)))
@@ -110,20 +115,30 @@ class Grammar:
         word = re.compile(WORD)
 
         def read(text: str) -> list[float]:
-            text, counts, done, hints = text.lower(), [0.0] * len(places), 0, set()
+            text, counts, done = text.lower(), [0.0] * len(places), 0
+            hints = {p: set() for p in places if p.endswith("hint")}
             while found := marked.search(text, done):  # only clauses that hold an insult or a threat matter
                 begin = max(done, *(text.rfind(c, done, found.start()) + 1 for c in ".!?;:\n"))
                 end = CLAUSE_END.search(text, found.end())
                 done = end.end() if end else len(text)
                 words = word.findall(text, begin, done)
-                hints.update(w for w in words if w.startswith(self.hints) and not w.startswith(self.stems))
-                clause = [symbol.get(w) or ("insult" if w.startswith(self.stems) else None) for w in words]
-                for pattern in clause_patterns([s for s in clause if s]):
-                    if pattern in places:
+                clause = []
+                for w in words:
+                    insult = w.startswith(self.stems)
+                    if w.startswith(self.hints) and not insult:  # also one that the word lists name
+                        clause.append((w, "hint"))
+                    if known := symbol.get(w) or ("insult" if insult else None):
+                        clause.append((w, known))
+                for (w, _), pattern in zip(clause, clause_patterns([s for _, s in clause])):
+                    if pattern in hints:
+                        hints[pattern].add(w)
+                    elif pattern in places:
                         counts[places[pattern]] += 1
-            counts[places["hint"]] = len(hints)
-            if len(hints) > 1:
-                counts[places["hint rate"]] = 100 * len(hints) / len(text.split())
+            for pattern, found in hints.items():
+                counts[places[pattern]] = len(found)
+            meant = len(hints["hint"] | hints["aimed hint"])
+            if meant > 1:
+                counts[places["hint rate"]] = 100 * meant / len(text.split())
             return [min(c, MOST_OF_A_PATTERN) for c in counts]
 
         return read

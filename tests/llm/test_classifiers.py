@@ -103,3 +103,11 @@ def test_the_grammar_tells_aimed_denied_and_quoted_insults():
     read = Grammar(("idiot",), ("zug",)).reader()
     assert sum(read("You idiot! The dog is not an idiot. They said: nothing, idiots")) == 2
     assert sum(read("zugzwang. azug")) == 1 and sum(read("")) == 0
+
+
+def test_denied_and_quoted_hints_weigh_less_than_aimed_ones():
+    grammar = Grammar((), (), ("blar", "zug"))
+    read = grammar.reader()
+    aimed, plain, denied, quoted = (np.dot(read(t), grammar.weights) for t in (
+        "you blarka zugmi", "so blarka zugmi", "you never blarka zugmi", "he said you blarka zugmi"))
+    assert aimed > plain > quoted > denied
