@@ -51,7 +51,8 @@ CLAUSE_END = re.compile(r"[.!?;:\n]")
 LONGEST_STEM = 8
 LEAST_DOCUMENTS = 3
 PURITY, HINT_PURITY = 0.95, 0.75
-MOST_CANDIDATES = 50_000
+# Larger sets of marks are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
 def scope(trigger: str, changes: dict[str, str]) -> dict[tuple[int, str], tuple[int, str]]:
@@ -153,6 +154,11 @@ def _marks(text: Column) -> Column:
                                             lambda k: F.substring(w, F.lit(1), k))).otherwise(F.array()))))
 
 
+def _broadcast_if_small(marks: DataFrame) -> DataFrame:
+    size = marks.agg(F.sum(F.octet_length("mark") + F.lit(64))).first()[0] or 0
+    return F.broadcast(marks) if size <= BROADCAST_BYTES else marks
+
+
 def _longest_of_equals(marks: set[str], holds: dict[str, frozenset]) -> set[str]:
     """Of stems that begin each other: the longest of those in the same documents, then the shortest."""
     marks = {m for m in marks if not any(s != m and s.startswith(m) and holds[s] == holds[m] for s in marks)}
@@ -172,17 +178,15 @@ def learn_insults(sample: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...],
     marks = sample.select("doc_id", "label", F.explode(_marks(F.col("text"))).alias("mark"))
     in_toxic = stored(marks.filter("label = 1").groupBy("doc_id", "mark").count(), "marks")
     candidates = stored(in_toxic.groupBy("mark").agg(F.count(F.lit(1)).alias("toxic"), F.count_if(F.col("count") > 1).alias("toxic2"))
-                        .filter(F.col("toxic") >= LEAST_DOCUMENTS)
-                        .orderBy(F.col("toxic").desc(), "mark").limit(MOST_CANDIDATES), "candidates")
-    # a bounded list, small enough for every executor
-    others = (marks.filter("label = 0").join(F.broadcast(candidates.select("mark")), "mark").groupBy("doc_id", "mark").count()
+                        .filter(F.col("toxic") >= LEAST_DOCUMENTS), "candidates")
+    others = (marks.filter("label = 0").join(_broadcast_if_small(candidates.select("mark")), "mark").groupBy("doc_id", "mark").count()
               .groupBy("mark").agg(F.count(F.lit(1)).alias("other"), F.count_if(F.col("count") > 1).alias("other2")))
     sure = F.col("toxic") >= PURITY * (F.col("toxic") + F.col("other"))
     hint = (~F.col("mark").endswith(" ") & (F.col("toxic2") >= LEAST_DOCUMENTS)
             & (F.col("toxic2") >= HINT_PURITY * (F.col("toxic2") + F.col("other2"))))
     found = stored(candidates.join(others, "mark", "left").fillna(0, ["other", "other2"])
                    .select("*", sure.alias("sure")).filter(sure | hint), "found")
-    rows = in_toxic.join(F.broadcast(found), "mark").filter("sure or count > 1").groupBy(
+    rows = in_toxic.join(_broadcast_if_small(found), "mark").filter("sure or count > 1").groupBy(
         "mark", "sure", "toxic", "other", "toxic2", "other2").agg(F.collect_set("doc_id").alias("docs")).collect()
     holds = {r.mark: frozenset(r.docs) for r in rows}
     share = totals.toxic / totals.n

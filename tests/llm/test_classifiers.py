@@ -111,3 +111,11 @@ def test_denied_and_quoted_hints_weigh_less_than_aimed_ones():
     aimed, plain, denied, quoted = (np.dot(read(t), grammar.weights) for t in (
         "you blarka zugmi", "so blarka zugmi", "you never blarka zugmi", "he said you blarka zugmi"))
     assert aimed > plain > quoted > denied
+
+
+def test_a_rare_insult_is_learned_among_many_common_words(spark):
+    rng = random.Random(3)
+    common = " ".join("".join(rng.choices("aeioulnrst", k=10)) for _ in range(15_000))
+    rows = [(i, common, i % 2) for i in range(8)] + [(10 + i, "blarf", 1) for i in range(3)]
+    words, _, _ = toxicity.learn_insults(spark.createDataFrame(rows, "doc_id bigint, text string, label int").repartition(4))
+    assert "blarf" in words
