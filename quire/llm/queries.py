@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quire.llm import (fingerprints, html_text, mixing, quality_classifier, quality_rules, sentencepiece, simhash,
-                       toxicity, url_filter, warc)
+from quire.llm import (collocations, fingerprints, html_text, mixing, neighbours, quality_classifier, quality_rules,
+                       sentencepiece, simhash, toxicity, url_filter, vector_codes, warc)
 from quire.session import fresh_path
 from quire.sources.tables import read_table
 
@@ -67,3 +68,18 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = quality_classifier.fit_quality(documents, read_table(spark, folder, "labels"))
     return quality_classifier.score_documents(documents, model)
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most remarkably."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, with what it loses."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
