@@ -30,7 +30,7 @@ SUPPORT, LONGEST, MOST = 100, 5, 2000
 SHARD_BITS = 3
 SHARDS = 1 << SHARD_BITS
 FILTER_BITS = 27  # 16 MB, however many phrases there are
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE, KEYS_AT_ONCE = 2 << 20, 4 << 20
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _ENDS + b"\t", bytes(range(97, 123)) + b"." * len(_ENDS) + b" ")
@@ -122,22 +122,32 @@ def _frequent_in_a_shard(texts: DataFrame, lengths: range, known: Broadcast | No
 
     ``known`` has the frequent phrases that are one word shorter than the first of ``lengths``.
     """
+    def keys_of(words: Words, shard: np.ndarray) -> Iterator[np.ndarray]:
+        if known is not None:
+            short = words.runs(lengths[0] - 1)
+            frequent = _known(known.value, short | shard[:len(short)])
+        for length in lengths:
+            keys, own = words.runs(length), words.together(length)
+            if known is not None:
+                for k in range(length - lengths[0] + 2):
+                    own = own & frequent[k:k + len(own)]
+            yield (keys | shard[:len(keys)])[own]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
+
         for batch in batches:
             for words, shards, _ in _slices(batch):
-                shard = shards[words.text]
-                found = []
-                if known is not None:
-                    short = words.runs(lengths[0] - 1)
-                    frequent = _known(known.value, short | shard[:len(short)])
-                for length in lengths:
-                    keys, own = words.runs(length), words.together(length)
-                    if known is not None:
-                        for k in range(length - lengths[0] + 2):
-                            own = own & frequent[k:k + len(own)]
-                    found.append((keys | shard[:len(keys)])[own])
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
+                held += keys_of(words, shards[words.text])
+                if sum(map(len, held)) >= KEYS_AT_ONCE:
+                    yield counted()
+        if held:
+            yield counted()
 
     counts = texts.mapInArrow(run, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
     return counts.filter(F.col("count") * SHARDS >= support).select("key")

@@ -50,8 +50,9 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
     rows = made_up_rows(random.Random(6), 600)
     rows += rows[:50] + [(None, None, "en"), (1, "", None), (2, " .\n", "xx"), (3, "word" * 5000, "en")]
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as words", "2 as count").repartition(3)
-    for size in (8 << 20, 5000):
+    for size in (2 << 20, 5000):
         monkeypatch.setattr(collocations, "BYTES_AT_ONCE", size)
+        monkeypatch.setattr(collocations, "KEYS_AT_ONCE", size)
         for support, longest, most in ((20, 5, 2000), (9, 3, 25)):
             got = {tuple(r) for r in find_collocations(table, support, longest, most).collect()}
             assert got == plain_collocations(rows, support, longest, most) and len(got) > 20
