@@ -85,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--columns", default=None, help="columns to land, as 'name type, ...' (default: those of an article record)")
     job("xml-to-parquet", "manifest", "store", "output", manifest=True)
     job("resume-xml-to-parquet", "manifest", "store", "output", "work", manifest=True).add_argument(
-        "--units", type=int, default=None, help="number of restartable units (default: by the store's files)")
+        "--unit-bytes", type=int, default=None, help="bytes of files in a restartable unit (default: 128 GiB)")
     for name, table in (("stream-word-count", "text_files"), ("stream-line-counters", "text_files"),
                         ("stream-articles", "article_files"), ("stream-listing", "text_files")):
         sub = job(name, "folder", "output", "checkpoint", files=False)
@@ -128,7 +128,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
         result = jobs.avro_to_parquet_job(read_avro(spark, args.input), args.output, args.mode, columns)
     elif args.job == "resume-xml-to-parquet":
         rows = run_resumable(_manifest(spark, args.manifest, args.text_manifest), _table(spark, args.store, files),
-                             args.output, args.work, units=args.units)
+                             args.output, args.work, unit_bytes=args.unit_bytes)
         result = jobs.JobResult(rows, spark.read.parquet(f"{args.output}.quarantine"))
     elif args.job == "xml-to-parquet":
         lines = _manifest(spark, args.manifest, args.text_manifest)

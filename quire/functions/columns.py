@@ -68,9 +68,14 @@ def lenient_date_millis(text: Column, zone: str = "UTC") -> Column:
     return F.when(text.rlike(pattern), millis)
 
 
-def millis_to_utc_date(millis: Column) -> Column:
-    """Calendar date (UTC) of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(MILLIS_PER_DAY)).cast("int"))
+def utc_year(millis: Column) -> Column:
+    """Calendar year (UTC) of epoch milliseconds, also beyond the years that Spark's dates hold.
+
+    The calendar repeats every 400 years, which are 146,097 days.
+    """
+    days = F.floor(millis / F.lit(MILLIS_PER_DAY)).cast("bigint")
+    in_cycle = F.date_from_unix_date(F.pmod(days, F.lit(146_097)).cast("int"))
+    return (F.year(in_cycle) + 400 * F.floor(days / 146_097)).try_cast("int")
 
 
 def clock_micros(time: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.xml_columns import decode_xml, parse_xml
+from quire.operators.path_filter import files_passing
 from quire.session import spread
 
 
@@ -69,48 +70,30 @@ def malformed_documents(files: DataFrame) -> DataFrame:
     return split_parsed(parse_documents(files)).quarantine
 
 
-# Largest set of listed paths broadcast to filter the store; measured before use.
-LISTING_BROADCAST_BYTES = 256 * 1024 ** 2
-# Below this share of listed files, a shuffle join on path beats parsing every file.
-PARSE_IN_PLACE_SHARE = 0.25
-
-
-def _bytes_setting(spark, key: str, default: str) -> int:
-    value = spark.conf.get(key, default).strip().lower().rstrip("b") or "0"
-    units = {"k": 1024, "m": 1024 ** 2, "g": 1024 ** 3}
-    if value[-1] in units:
-        return int(float(value[:-1]) * units[value[-1]])
-    return int(value)
+# Largest set of listed paths broadcast as they are; measured before use.
+LISTING_BROADCAST_BYTES = 64 * 1024 ** 2
 
 
 def measure_listing(listed: DataFrame) -> tuple[bool, int]:
     """Whether the listed paths may be broadcast, and an estimate of how many different ones there are."""
     size, paths = listed.agg(F.sum(F.octet_length("path") + F.lit(16)), F.approx_count_distinct("path", 0.02)).first()
-    allowed = _bytes_setting(listed.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10485760") > 0
-    return allowed and (size or 0) <= LISTING_BROADCAST_BYTES, paths
-
-
-def files_named(files: DataFrame, paths: DataFrame, exactly: bool = False) -> DataFrame:
-    """The store files to read for a set of listed paths.
-
-    The listing is measured in one pass summed per task, without a shuffle: the bytes of all
-    listed paths bound the listing's size from above, so when they fit ``LISTING_BROADCAST_BYTES``
-    (and the session allows broadcast joins) the paths are broadcast as they are (a semi join
-    ignores repeats) and the files filtered where they lie. Otherwise, when an estimate of the
-    distinct listed paths reaches ``PARSE_IN_PLACE_SHARE`` of the files, every file is kept: the
-    caller parses files in place and joins only the small extracted rows to the listed lines, so
-    file bytes never cross the network. Only for a small share of a store too large to broadcast
-    the listing of are the files joined by path with a shuffle, after repeats of a path are
-    collapsed. The three plans give the same rows; the estimate only chooses between them. With
-    ``exactly``, files that are not listed are never kept, for callers that do not join afterwards.
+    return (size or 0) <= LISTING_BROADCAST_BYTES, paths
+
+
+def files_named(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The store files to read for a set of listed paths, filtered where they lie.
+
+    The listing is measured in one pass summed per task, without a shuffle. Up to
+    ``LISTING_BROADCAST_BYTES`` its paths are broadcast (a semi join ignores repeats) and exactly the
+    listed files remain. The paths of a larger listing are condensed into a ``path_filter``, which
+    lets a few unlisted files pass: callers join what they extract to the listed paths. File bytes
+    cross the network in neither case.
     """
     files, listed_paths = spread(files), paths.select("path")
     small, listed = measure_listing(listed_paths)
     if small:
         return files.join(F.broadcast(listed_paths), "path", "left_semi")
-    if not exactly and listed >= PARSE_IN_PLACE_SHARE * files.count():
-        return files
-    return files.join(listed_paths.distinct(), "path", "left_semi")
+    return files_passing(files, listed_paths, listed)
 
 
 def fetch_listed(listed: DataFrame, files: DataFrame, on_missing: str = "fail") -> Split:

@@ -11,6 +11,7 @@ from quire.operators.ordering import with_position
 from quire.session import check_output, stored
 
 HALF_CONTAINER = 64 * 1024 ** 2
+CONTAINERS_AT_MOST = 16  # that a task writes on average, where there are more than cores
 
 
 def assign_containers(files: DataFrame, half: int = HALF_CONTAINER) -> DataFrame:
@@ -46,7 +47,8 @@ def pack_files(files: DataFrame, out: str, mode: str = "errorifexists", half: in
     # where the places are few enough to broadcast, the bytes are moved once, to their containers
     joined = files.select("path", "content").join(
         F.broadcast(places) if measure_listing(places)[0] else places, "path")
-    containers = places.agg(F.max("container")).first()[0]
-    (joined.repartition((containers or 0) + 1, "container").write.partitionBy("container")
+    containers = (places.agg(F.max("container")).first()[0] or 0) + 1
+    tasks = max(min(containers, spark.sparkContext.defaultParallelism), -(-containers // CONTAINERS_AT_MOST))
+    (joined.repartition(tasks, "container").write.partitionBy("container")
      .mode("overwrite" if mode == "overwrite" else "errorifexists").parquet(out))
     return spark.read.schema("path string, content binary, container bigint").parquet(out).select("container", "path", "content")

@@ -189,44 +189,49 @@ def _numbered(fields: list[Field]) -> list[Field]:
     return [f._replace(name=f"_field{i}") for i, f in enumerate(fields)]
 
 
-def _typed_fields(files: DataFrame, fields: list[Field], zone: str) -> DataFrame:
+def _typed_fields(files: DataFrame, fields: list[Field], zone: str, wanted: dict | None = None,
+                  also: dict[str, Column] | None = None) -> DataFrame:
     """``path, length, _error`` and each field typed (a date null when unreadable), plus the
-    raw text of each date field as ``_raw_<name>``."""
+    raw text of each date field as ``_raw_<name>`` and the columns ``also`` of the same parse."""
     spark = files.sparkSession
-    parsed = parse_documents(files, serialise=True)
+    also = also or {}
+    parsed = parse_documents(files, wanted, serialise=True)
     well_formed = F.col("doc.error").isNull()
     once, texts = field_texts(F.when(well_formed, F.col("doc.xml")), fields, fused_groups(spark, fields))
     # The XPath results come out of a one-row generator: Catalyst cannot push the later filters
     # below it, so each XPath runs once per document even when nothing is cached.
     evaluated = parsed.select("path", "length", F.col("doc.error").alias("_error"),
-                              F.inline(F.array(F.struct(*once))))
-    raw = evaluated.select("path", "length", "_error", *texts)
+                              F.inline(F.array(F.struct(*once, *[c.alias(name) for name, c in also.items()]))))
+    raw = evaluated.select("path", "length", "_error", *also, *texts)
     is_date = {f.name: f.type == "DATE_YYYY_MM_DD" for f in fields}
-    return raw.select("path", "length", "_error", *[
+    return raw.select("path", "length", "_error", *also, *[
         (lenient_date_millis(F.col(f.name), zone) if is_date[f.name] else F.col(f.name)).alias(f.name)
         for f in fields], *[F.col(f.name).alias(f"_raw_{f.name}") for f in fields if is_date[f.name]])
 
 
 def extract_fields(files: DataFrame, fields: list[Field], path_name: str = "filePath",
-                   cache: list[DataFrame] | None = None, zone: str = "UTC") -> Split:
+                   cache: list[DataFrame] | None = None, zone: str = "UTC", wanted: dict | None = None,
+                   also: dict[str, Column] | None = None) -> Split:
     """One row per well-formed document: its path, then one typed column per field.
 
     Malformed documents and documents whose date fields cannot be read are quarantined with
     ``(path, length, reason)``. Dates are midnight in ``zone``. Each document is parsed once in
     Python and once in the JVM per fused group of fields. With a ``cache`` list, the judged rows
-    (no document text) are cached so that both outputs share one evaluation.
+    (no document text) are cached so that both outputs share one evaluation. The columns ``also``,
+    by name, read the nodes at the ``wanted`` paths of the same parse and follow the fields.
     """
+    also = also or {}
     # fields may have any name, also that of another column: they get their names at the very end
     plain = _numbered(fields)
-    typed = _typed_fields(files, plain, zone)
+    typed = _typed_fields(files, plain, zone, wanted, also)
     reason = F.col("_error")
     for f, own in reversed(list(zip(fields, plain))):
         if f.type == "DATE_YYYY_MM_DD":
             reason = F.when(F.col("_error").isNull() & F.col(own.name).isNull(), F.concat(
                 F.lit(f"unreadable date in {f.name}: '"), F.col(f"_raw_{own.name}"), F.lit("'"))).otherwise(reason)
-    judged = cached(typed.select("path", "length", *[f.name for f in plain], reason.alias("_reason")), cache)
+    judged = cached(typed.select("path", "length", *also, *[f.name for f in plain], reason.alias("_reason")), cache)
     rows = judged.filter(F.col("_reason").isNull()).select(
-        F.col("path").alias(path_name), *[F.col(own.name).alias(f.name) for f, own in zip(fields, plain)])
+        F.col("path").alias(path_name), *[F.col(own.name).alias(f.name) for f, own in zip(fields, plain)], *also)
     quarantine = judged.filter(F.col("_reason").isNotNull()).select(
         "path", "length", F.col("_reason").alias("reason"))
     return Split(rows, quarantine)

@@ -57,6 +57,9 @@ def refresh_records(records: DataFrame, earlier: DataFrame, files: DataFrame, fi
         earlier.select("path", "length", "modification_time"), ["path", "length", "modification_time"], "left_semi")
     kept = stored(records.join(same, records["filePath"] == same["path"], "left_semi").select("filePath", *names), "reused")
     stale = files.select("path").join(kept, F.col("path") == F.col("filePath"), "left_anti")
-    fresh = spec.extract_fields(files_named(files, stale, exactly=True), fields, cache=cache)
-    rows = kept.withColumn("reused", F.lit(True)).unionByName(fresh.rows.withColumn("reused", F.lit(False)))
-    return Split(rows, fresh.quarantine)
+    fresh = spec.extract_fields(files_named(files, stale), fields, cache=cache)
+    # files that were read without need have a record already
+    read = fresh.rows.join(kept.select("filePath"), "filePath", "left_anti")
+    refused = fresh.quarantine.join(kept.select(F.col("filePath").alias("path")), "path", "left_anti")
+    rows = kept.withColumn("reused", F.lit(True)).unionByName(read.withColumn("reused", F.lit(False)))
+    return Split(rows, refused)

@@ -19,7 +19,7 @@ from quire.operators.documents import files_named, missing_lines
 from quire.operators.ordering import with_position
 from quire.session import check_output, stored
 from quire.sources.files import list_files, read_files
-from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
+from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet, write_together
 from quire.sources.tables import read_manifest_text
 
 
@@ -94,8 +94,9 @@ def relocate_job(lines: DataFrame, out: str, quarantine: str | None = None, mode
     check_output(spark, out, mode)
     check_output(spark, q_path, mode)
     parsed = manifests.relocate(lines, pattern, replacement)
-    write_pairs(parsed.rows, "size", "path", out, mode=mode)
-    write_parquet(parsed.rejected, q_path, mode=mode)
+    write_together(lines.sparkSession, mode,
+                   (q_path, lambda path: write_parquet(parsed.rejected, path, mode=mode)),
+                   (out, lambda path: write_pairs(parsed.rows, "size", "path", path, mode=mode)))
     return JobResult(parsed.rows, parsed.rejected)
 
 
@@ -145,8 +146,8 @@ def xml_to_avro_job(lines: DataFrame, files: DataFrame, specs: DataFrame, out: s
     cache: list[DataFrame] = []
     result = spec_records(lines, files, fields, cache, zone, stored_paths)
     schema = avro_schema_json(result.rows, record_name="ArticleRecord", required=True)
-    write_avro(result.rows, out, mode=mode, schema_json=schema)
-    write_parquet(result.quarantine, q_path, mode=mode)
+    write_together(spark, mode, (q_path, lambda path: write_parquet(result.quarantine, path, mode=mode)),
+                   (out, lambda path: write_avro(result.rows, path, mode=mode, schema_json=schema)))
     _release(cache)
     return JobResult(read_avro(spark, out), spark.read.parquet(q_path))
 
@@ -188,9 +189,9 @@ def xml_to_parquet_job(lines: DataFrame, files: DataFrame, out: str, quarantine:
     cache: list[DataFrame] = []
     result = article_rows_for_lines(listed, files, cache)
     table = result.rows.select(*articles.ARTICLE_ROW_COLUMNS)
-    write_parquet(table, out, mode=mode)
-    write_parquet(result.quarantine.unionByName(
-        missing_lines(listed, files if stored_paths is None else stored_paths)), q_path, mode=mode)
+    rejected = result.quarantine.unionByName(missing_lines(listed, files if stored_paths is None else stored_paths))
+    write_together(spark, mode, (q_path, lambda path: write_parquet(rejected, path, mode=mode)),
+                   (out, lambda path: write_parquet(table, path, mode=mode)))
     _release(cache)
     return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))
 
@@ -251,11 +252,11 @@ def folder_records_job(lines: DataFrame, root: str, store: str, specs: DataFrame
     cache: list[DataFrame] = []
     extracted = spec.extract_fields(opened.withColumn("path", named), fields, path_name=_PATH, cache=cache, zone=zone)
     rows = here.select(F.col("path").alias(_PATH)).join(extracted.rows, _PATH).withColumnRenamed(_PATH, "filePath")
-    write_parquet(rows, out, mode=mode)
     elsewhere = listed.filter(~F.col("path").startswith(store)).withColumn("reason", F.lit("not in this store"))
     rejected = (parsed.rejected.select("manifest", "line_no", F.lit(None).cast("string").alias("path"), "reason")
                 .unionByName(elsewhere).unionByName(missing_lines(here, listing.select(named.alias("path"))))
                 .unionByName(_line_rejections(here, extracted.quarantine)))
-    write_parquet(rejected, q_path, mode=mode)
+    write_together(spark, mode, (q_path, lambda path: write_parquet(rejected, path, mode=mode)),
+                   (out, lambda path: write_parquet(rows, path, mode=mode)))
     _release(cache)
     return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))

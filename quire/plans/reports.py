@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.columns import TOKEN_PATTERN, millis_to_utc_date
+from quire.functions.columns import TOKEN_PATTERN, utc_year
 from quire.operators import articles, catalogue, documents, manifests, packing, records, spec, store, text, versions
 from quire.plans import jobs
 from quire.session import fresh_path, spread, stored
@@ -303,7 +303,7 @@ def accepted_per_issn_year(spark, folder, quarantine: str | None = None):
     fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)
     extracted = _accepted(spark, "accepted-dates", lambda cache: spec.extract_fields(
         _files(spark, folder), fields, cache=cache), quarantine)
-    year = F.year(millis_to_utc_date(F.col("articleDateAccepted"))).cast("int")
+    year = utc_year(F.col("articleDateAccepted"))
     return (extracted.groupBy(F.col("articleIssnPPub").alias("issn"), year.alias("year"))
             .agg(F.count(F.lit(1)).alias("articles")))
 
@@ -488,7 +488,12 @@ def store_changes(spark, folder):
 def article_records_vs_store(spark, folder):
     """Earlier records against a fresh extraction of the same files."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), ARTICLE_INFO)
-    return versions.compare_records(_t(spark, folder, "earlier_records"), _files(spark, folder), fields)
+    cache: list = []
+    compared = stored(versions.compare_records(_t(spark, folder, "earlier_records"), _files(spark, folder), fields, cache),
+                      "compared-records")
+    for parsed in cache:
+        parsed.unpersist()
+    return compared
 
 
 def refresh_article_records(spark, folder, quarantine: str | None = None):

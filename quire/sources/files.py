@@ -10,6 +10,7 @@ File bytes are read by the tasks too, never by the driver.
 from __future__ import annotations
 
 import sys
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -17,12 +18,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.session import scratch_root
+from quire.operators.packing import assign_containers
+from quire.session import scratch_root, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_SCHEMA = "dir string, path string, length bigint, modification_time timestamp, is_dir boolean"
 READ_BYTES = 64 * 1024 ** 2
+TASK_BYTES = 256 * 1024 ** 2
+OPEN_BYTES = 32 * 1024  # opening a file counts as much as reading so many bytes
+ENTRIES_AT_ONCE = 10_000
 
 
 def _filesystem(root: str):
@@ -42,16 +47,16 @@ def _lister(root: str):
     def list_batches(batches):
         filesystem, _, prefix = _filesystem(root)
         for batch in batches:
-            rows = {name: [] for name in ENTRY_TYPE.names}
             for directory in batch.column("dir").to_pylist():
-                for info in filesystem.get_file_info(pafs.FileSelector(directory, recursive=False)):
-                    is_dir = info.type == pafs.FileType.Directory
-                    rows["dir"].append(info.path if is_dir else None)
-                    rows["path"].append(prefix + info.path)
-                    rows["length"].append(None if is_dir else info.size)
-                    rows["modification_time"].append(info.mtime)
-                    rows["is_dir"].append(is_dir)
-            yield pa.RecordBatch.from_pydict(rows, schema=ENTRY_TYPE)
+                entries = iter(filesystem.get_file_info(pafs.FileSelector(directory, recursive=False)))
+                while page := list(islice(entries, ENTRIES_AT_ONCE)):
+                    is_dir = [info.type == pafs.FileType.Directory for info in page]
+                    yield pa.RecordBatch.from_pydict({
+                        "dir": [info.path if d else None for info, d in zip(page, is_dir)],
+                        "path": [prefix + info.path for info in page],
+                        "length": [None if d else info.size for info, d in zip(page, is_dir)],
+                        "modification_time": [info.mtime for info in page],
+                        "is_dir": is_dir}, schema=ENTRY_TYPE)
     return list_batches
 
 
@@ -106,12 +111,22 @@ def read_files(spark: SparkSession, root: str, text: bool = False, only: DataFra
 
     With ``only``, no file is opened but those its ``path`` column names. ``listing`` may pass the
     result of ``list_files``. A file that has gone since it was listed has null content.
+
+    Files are dealt to tasks by their sizes: none reads more than ``TASK_BYTES``, unless one file
+    does. A small tree is spread over all cores.
     """
     listed = (list_files(spark, root) if listing is None else listing).select(
         "path", F.col("size").alias("length"), "modification_time")
     if only is not None:
         listed = listed.join(only.select("path"), "path", "left_semi")
-    listed = listed.repartition(max(1, spark.sparkContext.defaultParallelism))
+    listed = stored(listed, "files-to-read")
+    weighed = listed.withColumn("length", F.col("length") + OPEN_BYTES)
+    total = weighed.agg(F.sum("length")).first()[0] or 0
+    half = max(1, min(TASK_BYTES // 2, -(-total // spark.sparkContext.defaultParallelism)))
+    places = stored(assign_containers(weighed, half), "tasks")
+    tasks = (places.agg(F.max("container")).first()[0] or 0) + 1
+    listed = (listed.join(places, "path").repartitionById(tasks, F.col("container").cast("int"))
+              .select("path", "length", "modification_time"))
     files = listed.mapInArrow(_reader(root, READ_BYTES), "path string, length bigint, modification_time timestamp, content binary")
     if text:
         files = files.withColumn("content", F.col("content").cast("string"))

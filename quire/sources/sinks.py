@@ -7,11 +7,12 @@ Every writer refuses an existing output folder unless ``mode="overwrite"`` is pa
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import avro_format, check_output
+from quire.session import avro_format, check_output, new_attempt, rename
 
 PARQUET_BLOCK_SIZE = 128 * 1024 * 1024
 
@@ -79,3 +80,29 @@ def read_avro(spark, path: str) -> DataFrame:
 
 def _spark_mode(mode: str) -> str:
     return "errorifexists" if mode in ("error", "default") else mode
+
+
+def write_together(spark, mode: str, *outputs: tuple[str, Callable[[str], None]]) -> None:
+    """Write several outputs that belong together, each a path and a function that writes to a path.
+
+    They are written beside their places and renamed when all are complete, so that a run that
+    fails or is stopped leaves nothing in the way of the next one. With ``mode="overwrite"`` nothing
+    can be in the way, and they are written in place.
+    """
+    if mode == "overwrite":
+        for path, write in outputs:
+            write(path)
+        return
+    attempt = new_attempt()
+    places = [(f"{path.rstrip('/')}.unfinished-{attempt}", path) for path, _ in outputs]
+    for (beside, _), (_, write) in zip(places, outputs):
+        write(beside)
+    moved = []
+    try:
+        for beside, path in places:
+            rename(spark, beside, path, make_parent=True)
+            moved.append((path, beside))
+    except Exception:
+        for path, beside in moved:
+            rename(spark, path, beside)
+        raise

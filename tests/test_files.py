@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from quire.operators import text
 from quire.sources.files import list_files, read_files
 
@@ -59,3 +61,19 @@ def test_batches_are_cut_by_bytes(scratch):
     parts = list(_reader(scratch, 100)([batch]))
     assert [len(p) for p in parts] == [3, 3, 1]
     assert [n for p in parts for n in p.column("path").to_pylist()] == names
+
+
+def test_files_are_dealt_to_tasks_by_their_sizes(spark, scratch, monkeypatch):
+    from quire.sources import files
+    monkeypatch.setattr(files, "TASK_BYTES", 1000)
+    monkeypatch.setattr(files, "OPEN_BYTES", 1)
+    monkeypatch.setattr(files, "ENTRIES_AT_ONCE", 7)  # the listing comes in several pages
+    sizes = [5000, 1200] + [0] * 20 + [100 + i for i in range(60)]
+    for i, size in enumerate(sizes):
+        with open(os.path.join(scratch, f"{i:03}"), "wb") as handle:
+            handle.write(b"x" * size)
+    read = read_files(spark, scratch).select("length", F.spark_partition_id().alias("task")).collect()
+    tasks = {}
+    for r in read:
+        tasks.setdefault(r.task, []).append(r.length)
+    assert len(read) == len(sizes) and all(sum(own) <= 1000 or len(own) == 1 for own in tasks.values())

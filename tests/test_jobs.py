@@ -4,8 +4,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from quire.plans import jobs
+from quire.operators import documents
+from quire.plans import jobs, resumable
 from quire.plans.resumable import run_resumable
 from quire.sources.tables import read_manifest_text
 from samples import PREFIX, article_files, manifest_lines, text_files
@@ -23,7 +25,7 @@ def written_lines(folder):
 
 
 def test_word_count_job_writes_in_byte_order(spark, scratch):
-    files = text_files(spark, {"a.txt": "rain 48 over the rain\nZeta zeta été \"q,\\\" 10 9"})
+    files = text_files(spark, {"a.txt": "Zeta zeta été \"q,\\\" 10 9\nzeta 9 \u00c9 9"})
     out = os.path.join(scratch, "wc")
     result = jobs.word_count_job(files, out)
     expected = sorted(result.rows.collect(), key=lambda r: r.position)
@@ -36,12 +38,12 @@ def test_word_count_job_writes_in_byte_order(spark, scratch):
 
 
 def test_line_count_job_reports_counters(spark, scratch):
-    files = text_files(spark, {"a.txt": "boats left at 7 in the morning\nboats left at 7 in the morning\n"
-                                        "nobody saw them return\nfog\n\n", "b.txt": "0123456789\r\n1234567890x"})
+    lines = ["0123456789", "1234567890x"] + ["(c) no rights kept"] * 5 + ["", "été été été"] + ["ISSN 1234-5679"] * 3
+    files = text_files(spark, {"a.txt": "\r\n".join(lines[:6]) + "\r\n", "b.txt": "\n".join(lines[6:])})
     result = jobs.line_count_job(files, os.path.join(scratch, "lc"))
-    assert result.counters == {"long_lines": 4, "short_lines": 3, "digit_lines": 3}
+    assert result.counters == {"long_lines": 10, "short_lines": 2, "digit_lines": 4}
     assert written_lines(os.path.join(scratch, "lc")) == [
-        "1234567890x\t1", "boats left at 7 in the morning\t2", "nobody saw them return\t1"]
+        "(c) no rights kept\t5", "1234567890x\t1", "ISSN 1234-5679\t3", "été été été\t1"]
 
 
 def test_manifest_job_sorts_sizes_numerically(spark, scratch):
@@ -116,11 +118,29 @@ def test_resumable_run_writes_few_files_and_reads_the_store_in_place(spark, scra
     files = spark.read.parquet(store)
     lines = manifest_lines(spark, {"listing": [f"1 {PREFIX}{n}" for n in ("sample.nxml", "bom.nxml", "latin.nxml")]})
     out, work = os.path.join(scratch, "out"), os.path.join(scratch, "work")
-    assert run_resumable(lines, files, out, work, units=4).count() == 9
+    assert run_resumable(lines, files, out, work, unit_bytes=3000).count() == 9
     parts = glob.glob(os.path.join(work, "**", "part-*"), recursive=True)
     assert len(parts) < 100 and not any("content" in spark.read.parquet(p).columns for p in parts)
 
 
+def test_resumable_units_read_only_their_own_lines_and_files(spark, scratch, monkeypatch):
+    store = os.path.join(scratch, "store.parquet")
+    article_files(spark).repartitionByRange(8, "path").write.parquet(store)
+    files = spark.read.parquet(store)
+    names = ("sample.nxml", "bom.nxml", "latin.nxml", "absent.nxml")
+    lines = manifest_lines(spark, {"listing": [f"1 {PREFIX}{n}" for n in names]})
+    seen, flatten = [], resumable.article_rows_for_lines
+
+    def watched(listed, part, cache):
+        seen.append(({r.path for r in listed.collect()}, {r.f for r in part.select(F.input_file_name().alias("f")).collect()}))
+        return flatten(listed, part, cache)
+    monkeypatch.setattr(resumable, "article_rows_for_lines", watched)
+    assert run_resumable(lines, files, os.path.join(scratch, "out"), os.path.join(scratch, "work"), unit_bytes=3000).count() == 9
+    assert len(seen) >= 2 and sum(len(paths) for paths, _ in seen) == 3
+    opened = [f for _, part in seen for f in part]
+    assert len(opened) == len(set(opened)) < len(files.inputFiles())
+
+
 def test_resumable_run_with_nothing_to_do_or_a_foreign_output(spark, scratch):
     files, out = article_files(spark), os.path.join(scratch, "out")
     empty = manifest_lines(spark, {"listing": ["", "lonely"]})
@@ -130,17 +150,13 @@ def test_resumable_run_with_nothing_to_do_or_a_foreign_output(spark, scratch):
         run_resumable(empty, files, out, os.path.join(scratch, "another"))
 
 
-def test_large_listings_parse_in_place_with_the_same_result(spark, scratch):
-    """Without a broadcast of the listed paths, files are parsed where they lie; same rows."""
+def test_large_listings_give_the_same_result(spark, scratch, monkeypatch):
     files = article_files(spark)
     listing = [f"1 {PREFIX}{name}" for name in ["sample.nxml", "truncated.nxml", "absent.nxml", "sample.nxml"]]
     lines = manifest_lines(spark, {"listing": listing})
     broadcast = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "a"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        in_place = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "b"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(documents, "LISTING_BROADCAST_BYTES", 0)
+    in_place = jobs.xml_to_parquet_job(lines, files, os.path.join(scratch, "b"))
     assert sorted(map(repr, in_place.rows.collect())) == sorted(map(repr, broadcast.rows.collect()))
     assert sorted(map(repr, in_place.quarantine.collect())) == sorted(map(repr, broadcast.quarantine.collect()))
 
@@ -206,3 +222,20 @@ def test_planning_an_article_job_runs_no_shuffle_of_file_bytes(spark):
         assert len(tracker.getJobIdsForGroup("planning")) == 0
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_run_stopped_between_its_two_outputs_can_be_repeated(spark, scratch, monkeypatch):
+    lines = manifest_lines(spark, {"m": [f"1 {PREFIX}sample.nxml", f"2 {PREFIX}absent.nxml"]})
+    files, out, write, calls = article_files(spark), os.path.join(scratch, "table"), jobs.write_parquet, []
+
+    def stops_at_the_second(df, path, **options):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("stopped")
+        write(df, path, **options)
+    monkeypatch.setattr(jobs, "write_parquet", stops_at_the_second)
+    with pytest.raises(OSError):
+        jobs.xml_to_parquet_job(lines, files, out)
+    assert not os.path.exists(out) and not os.path.exists(out + ".quarantine")
+    result = jobs.xml_to_parquet_job(lines, files, out)
+    assert result.rows.count() == 3 and result.quarantine.count() == 1

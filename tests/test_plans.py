@@ -5,9 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from quire.operators import articles, manifests, text
+from quire.operators import articles, documents, manifests, text
+from quire.operators.path_filter import files_passing
 from quire.plans import reports
-from samples import article_files
+from quire.plans.jobs import article_rows_for_lines
+from samples import PREFIX, article_files, manifest_lines
 
 
 def plan_of(df):
@@ -61,48 +63,36 @@ def exchanged_columns(df):
     return columns
 
 
-def test_file_bytes_cross_the_network_only_for_a_small_share_too_large_to_broadcast(spark):
-    from samples import PREFIX, manifest_lines
-    from quire.plans.jobs import article_rows_for_lines
+def rows_for(spark, files, names, monkeypatch, most):
+    """The article rows of a listing, fetched with at most ``most`` bytes of paths broadcast as they are."""
+    lines = manifest_lines(spark, {"m": [f"1 {PREFIX}{n}" for n in names]})
+    monkeypatch.setattr(documents, "LISTING_BROADCAST_BYTES", most)
+    return article_rows_for_lines(lines.select("manifest", "line_no", F.substring_index("line", " ", -1).alias("path")), files)
+
+
+def test_file_bytes_never_cross_the_network(spark, monkeypatch):
     files = article_files(spark).repartition(spark.sparkContext.defaultParallelism).checkpoint()
-    names = ["sample.nxml", "bom.nxml", "latin.nxml", "nbsp.nxml", "html.nxml"]
-
-    def exchanged(listed_names, threshold):
-        lines = manifest_lines(spark, {"m": [f"1 {PREFIX}{n}" for n in listed_names]})
-        listed = lines.select("manifest", "line_no", F.substring_index("line", " ", -1).alias("path"))
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-        try:
-            result = article_rows_for_lines(listed, files)
-            return exchanged_columns(result.rows) + exchanged_columns(result.quarantine)
-        finally:
-            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-    broadcast = exchanged(names[:2], "10485760")  # paths broadcast, files filtered in place
-    in_place = exchanged(names, "-1")  # half the files listed: all parsed where they lie
-    shuffled = exchanged(names[:1], "-1")  # one file in ten, no broadcast: join by path
-    assert any("Exchange" in line for line in broadcast + in_place)
-    assert not any("content" in line for line in broadcast + in_place)
-    assert any("content" in line for line in shuffled)
-
-
-def test_every_fetch_plan_gives_the_same_rows(spark):
-    from samples import PREFIX, manifest_lines
-    from quire.plans.jobs import article_rows_for_lines
+    for names in (["sample.nxml"], ["sample.nxml", "bom.nxml", "latin.nxml", "nbsp.nxml", "html.nxml"]):
+        for most in (1 << 20, 0):
+            result = rows_for(spark, files, names, monkeypatch, most)
+            moved = exchanged_columns(result.rows) + exchanged_columns(result.quarantine)
+            assert any("Exchange" in line for line in moved) and not any("content" in line for line in moved)
+
+
+def test_short_and_long_listings_give_the_same_rows(spark, monkeypatch):
     files = article_files(spark)
     names = ["sample.nxml", "bom.nxml", "latin.nxml", "nbsp.nxml", "html.nxml", "truncated.nxml", "missing.nxml"]
-
-    def rows(listed_names, threshold):
-        # a repeated line and a path with no file are part of the listing on purpose
-        lines = manifest_lines(spark, {"m": [f"1 {PREFIX}{n}" for n in listed_names + listed_names[:1]]})
-        listed = lines.select("manifest", "line_no", F.substring_index("line", " ", -1).alias("path"))
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-        try:
-            result = article_rows_for_lines(listed, files)
-            return sorted(map(tuple, result.rows.collect())), sorted(map(tuple, result.quarantine.collect()))
-        finally:
-            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-    for listed_names in (names, names[:1] + names[-1:]):
-        broadcast = rows(listed_names, "10485760")
-        assert broadcast == rows(listed_names, "-1")  # parse in place or join by path
-        assert broadcast[0] or broadcast[1]
+    for listed in (names, names[:1] + names[-1:]):
+        # the first line is repeated on purpose
+        short, long = (rows_for(spark, files, listed + listed[:1], monkeypatch, most) for most in (1 << 20, 0))
+        assert sorted(map(tuple, short.rows.collect())) == sorted(map(tuple, long.rows.collect())) != []
+        assert sorted(map(tuple, short.quarantine.collect())) == sorted(map(tuple, long.quarantine.collect()))
+
+
+def test_path_filter_keeps_all_listed_files_and_few_others(spark):
+    files = spark.range(100_000).select(F.concat(F.lit("store/é "), "id").alias("path"), F.lit("x").alias("block"))
+    listed = files.filter("path like '%7'").select("path")
+    kept = files_passing(files, listed.union(listed), 10_000)
+    assert kept.join(listed, "path", "left_semi").count() == 10_000
+    assert kept.count() < 10_000 + 0.01 * 90_000
+    assert files_passing(files, listed.limit(0), 0).count() == 0

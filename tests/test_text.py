@@ -8,7 +8,7 @@ from quire.operators import text
 from samples import text_files
 
 ODD = {
-    "a/1.txt": "rain 48 over the rain\n",
+    "a/1.txt": "see table 12, then figure 3\n",
     "a/2.txt": "line one\r\nline two\rline three\n\n  \nlast without end",
     "b/3.txt": "",
     "b/4.txt": "a\tA  a,\x0bb\xa0c\x0cd\n0123456789\néééééé\n",
@@ -20,14 +20,9 @@ def lines_of(spark, contents):
     return text.read_text_lines(text_files(spark, contents))
 
 
-def test_word_count_example(spark):
-    counts = dict(text.word_count(text_files(spark, {"x.txt": "rain 48 over the rain"})).collect())
-    assert counts == {"48": 1, "over": 1, "rain": 2, "the": 1}
-
-
 def test_lines_keep_blank_lines_and_drop_terminators(spark):
     got = {(r.path.split("/text/")[1], r.line_no): r.line for r in lines_of(spark, ODD).collect()}
-    assert got == {("a/1.txt", 1): "rain 48 over the rain",
+    assert got == {("a/1.txt", 1): "see table 12, then figure 3",
                    ("a/2.txt", 1): "line one", ("a/2.txt", 2): "line two", ("a/2.txt", 3): "line three",
                    ("a/2.txt", 4): "", ("a/2.txt", 5): "  ", ("a/2.txt", 6): "last without end",
                    ("b/4.txt", 1): "a\tA  a,\x0bb\xa0c\x0cd", ("b/4.txt", 2): "0123456789",
@@ -60,17 +55,16 @@ def test_line_thresholds_count_bytes(spark):
     assert counters["long_lines"] + counters["short_lines"] == total
     long_ = {r.line for r in text.long_lines(lines).collect()}
     assert "éééééé" in long_ and "0123456789" not in long_
-    assert counters["digit_lines"] == 1  # "rain 48 over the rain"
+    assert counters["digit_lines"] == 1  # that with the table
 
 
-def test_line_counter_examples(spark):
-    lines = lines_of(spark, {"r.txt": "boats left at 7 in the morning\nand came back at 9 that night\nfog\n"})
-    assert text.line_length_counts(lines).first().asDict() == {"long_lines": 2, "short_lines": 1}
-    again = lines_of(spark, {"r.txt": "boats left at 7 in the morning\nboats left at 7 in the morning\n"
-                                      "nobody saw them return\n"})
-    assert dict(text.line_frequency(again).collect()) == {"boats left at 7 in the morning": 2,
-                                                          "nobody saw them return": 1}
-    assert text.digit_line_count(again).first()[0] == 2
+def test_counts_follow_from_how_often_each_line_was_written(spark):
+    times = {f"chapter {'i' * k} of the {k}th part": k for k in range(1, 8)} | {"é" * 5: 4, "é" * 6: 2}
+    written = [line for line, k in times.items() for _ in range(k)]
+    lines = lines_of(spark, {"one.txt": "\n".join(written[::2]), "two.txt": "\r".join(written[1::2])})
+    assert dict(text.line_frequency(lines).collect()) == {line: k for line, k in times.items() if line != "é" * 5}
+    assert text.line_length_counts(lines).first().asDict() == {"long_lines": 30, "short_lines": 4}
+    assert text.digit_line_count(lines).first()[0] == 28
 
 
 def test_word_counts_by_folder_sum_to_word_count(spark):

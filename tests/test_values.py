@@ -4,7 +4,9 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from quire.functions.columns import utc_year
 from quire.operators import text
 from quire.plans import reports
 from samples import ARTICLE, PREFIX, article_files, manifest_lines, text_files
@@ -83,3 +85,17 @@ def test_text_files_are_split_once(spark):
     lines = text.read_text_lines(text_files(spark, {"a.txt": "x\ny"}))
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_a_far_accepted_date_leaves_the_other_rows(spark, tmp_path):
+    far = {"x.nxml": ARTICLE.replace("<year>2013</year></date>", "<year>20110315</year></date>"), "z.nxml": ARTICLE}
+    article_files(spark, {n: a.encode() for n, a in far.items()}).write.parquet(str(tmp_path / "article_files.parquet"))
+    spark.createDataFrame(SPEC_ROWS, "spec_name string, position int, name string, type string, x_path string").write.parquet(
+        str(tmp_path / "field_specs.parquet"))
+    got = {r.year: r.articles for r in reports.accepted_per_issn_year(spark, str(tmp_path)).collect()}
+    assert got == {20110315: 1, 2013: 1}
+
+
+def test_years_agree_with_the_calendar(spark):
+    days = spark.range(-800_000, 2_900_000, 997).selectExpr("id * 86400000 + 5 as millis", "year(date_from_unix_date(cast(id as int))) as year")
+    assert days.filter(~utc_year(F.col("millis")).eqNullSafe(F.col("year"))).count() == 0
