@@ -1,8 +1,8 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every block element of a page is a node that either belongs to the article or does not. What the
-element looks like (tag, class names, length of its text, share of links) speaks for one or the
-other, and so does the state of its parent. Sum-product messages, passed from the leaves to the root
+Every block element of a page is a node that belongs to the article, holds it, or has nothing to do
+with it. What the element looks like (tag, class names, length of its text, share of links) speaks for
+one of these states, and so does the state of its parent. Sum-product messages, passed from the leaves to the root
 and back, combine both into the probability of every node. The potentials are counted on labelled
 pages.
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.labelled_pages import PAGES
+from quire.llm.labelled_pages import put_together
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -35,8 +35,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 HOLDS = frozenset("html body table ul ol dl select td th article section main aside nav div form".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
+TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|!--.*?(?:-->|\Z)|[!?/][^>]*>)""", re.S)
+PLAIN_TAG = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|!--.*?(?:-->|\Z)|[!?/][^>]*>)", re.S)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+TRAINED_ON = 1500
 NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
@@ -52,6 +54,29 @@ class Page:
     linked: list[int] = field(default_factory=list)
 
 
+class Tags:
+    """Finds tags and comments one after another, without looking at any text again and again.
+
+    A ``<`` that no ``>`` follows is text. Once a quotation mark in a tag never closes, tags end at the
+    next ``>``.
+    """
+
+    def __init__(self, html: str):
+        self.html, self.last, self.pattern = html, html.rfind(">"), TAG
+
+    def after(self, at: int) -> re.Match | None:
+        while (at := self.html.find("<", at)) >= 0:
+            if at < self.last or self.html.startswith("<!--", at):
+                found = self.pattern.match(self.html, at)
+                if not found and self.html[at + 1:at + 3].lstrip("/")[:1].isalpha():
+                    self.pattern = PLAIN_TAG
+                    found = self.pattern.match(self.html, at)
+                if found:
+                    return found
+            at += 1
+        return None
+
+
 def parse_page(html: str) -> Page:
     """Read a page as browsers do in the main: unclosed elements end with what holds them."""
     page, stack, text, at, links = Page(), [("", -1)], [], 0, 0
@@ -61,7 +86,7 @@ def parse_page(html: str) -> Page:
         parent = stack[-1][1]
         above = page.labels[parent] if parent >= 0 else 0
         page.labels.append(1 if "data-main" in attributes else 0 if "data-other" in attributes else above)
-        page.features.append([f"tag {tag}", *(f"name {n}" for n in sorted(names))])
+        page.features.append([f"tag {tag}", f"in {stack[-1][0]} {tag}", *(f"name {n}" for n in sorted(names))])
         page.parents.append(parent)
         page.sizes.append(0)
         page.linked.append(0)
@@ -82,7 +107,8 @@ def parse_page(html: str) -> Page:
             if links and len(stack) > 1:
                 page.linked[stack[-1][1]] += len(part.strip())
 
-    while found := TAG.search(html, at):
+    scan = Tags(html)
+    while found := scan.after(at):
         say(html[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
@@ -121,21 +147,23 @@ def parse_page(html: str) -> Page:
     return page
 
 
+OTHER, MAIN, AROUND = range(3)
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """Log potentials: of every feature (for minus against the article) and of parent and child."""
+    """Log potentials: of every feature in each state, and of parent and child."""
 
-    features: dict[str, float]
+    features: dict[str, np.ndarray]
     between: np.ndarray  # [parent state, child state]
     root: np.ndarray
 
     def marginals(self, pages: list[Page]) -> np.ndarray:
-        """Probability of belonging to the article for all nodes of all pages, in order."""
-        sizes = [len(p.parents) for p in pages]
-        first = np.cumsum([0, *sizes])
+        """Probability of every state for all nodes of all pages, in order."""
+        first = np.cumsum([0, *(len(p.parents) for p in pages)])
         parent = np.array([q + f if q >= 0 else -1 for p, f in zip(pages, first) for q in p.parents], np.int64)
-        own = np.zeros((len(parent), 2))
-        own[:, 1] = [sum(self.features.get(x, 0.0) for x in names) for p in pages for names in p.features]
+        own = np.array([sum((self.features[x] for x in names if x in self.features), np.zeros(3))
+                        for p in pages for names in p.features]).reshape(-1, 3)
         depth: list[int] = []
         for p in pages:
             start = len(depth)
@@ -146,18 +174,17 @@ class TreeModel:
         own[parent < 0] += self.root
         up = np.zeros_like(own)  # what each node tells its parent
         for nodes in reversed(levels[1:]):
-            told = np.logaddexp(*(self.between[:, s] + own[nodes, s, None] for s in (0, 1)))
-            up[nodes] = told
-            np.add.at(own, parent[nodes], told)
+            up[nodes] = np.logaddexp.reduce(self.between + own[nodes, None, :], axis=2)
+            np.add.at(own, parent[nodes], up[nodes])
         belief = own.copy()
         for nodes in levels[1:]:
             rest = belief[parent[nodes]] - up[nodes]
-            belief[nodes] += np.logaddexp(*(self.between[s] + rest[:, s, None] for s in (0, 1)))
-        return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -500, 500)))
+            belief[nodes] += np.logaddexp.reduce(self.between.T + rest[:, None, :], axis=2)
+        return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
     def main_texts(self, pages: list[Page]) -> list[str]:
         """The runs of text whose element more likely belongs to the article, with empty lines between."""
-        inside, start, out = self.marginals(pages) >= 0.5, 0, []
+        inside, start, out = self.marginals(pages)[:, MAIN] >= 0.5, 0, []
         for page in pages:
             out.append("\n\n".join(words for node, words in page.runs if inside[start + node]))
             start += len(page.parents)
@@ -170,21 +197,31 @@ def _filled(page: str, rng: random.Random) -> str:
         "".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(2, 9))) for _ in range(rng.randint(*sizes[m[1]]))), page)
 
 
-def train(pages: Iterable[str] = PAGES, copies: int = 5, smooth: float = 0.5) -> TreeModel:
-    """Count the potentials on labelled pages, each filled with ``copies`` different made-up texts."""
-    rng, seen, total, between, roots = random.Random(11), Counter(), Counter(), np.full((2, 2), smooth), np.full(2, smooth)
-    for source in pages:
-        for _ in range(copies):
-            page = parse_page(_filled(source, rng))
-            for parent, label, names in zip(page.parents, page.labels, page.features):
-                total[label] += 1
-                seen.update((name, label) for name in names)
-                if parent >= 0:
-                    between[page.labels[parent], label] += 1
-                else:
-                    roots[label] += 1
-    weight = {name: float(np.log((seen[name, 1] + smooth) / (total[1] + 2 * smooth))
-                          - np.log((seen[name, 0] + smooth) / (total[0] + 2 * smooth))) for name, _ in seen}
+def _states(page: Page) -> list[int]:
+    """The labels, with those elements apart that lie outside the article and hold it."""
+    states = list(page.labels)
+    for node in reversed(range(len(states))):
+        parent = page.parents[node]
+        if states[node] != OTHER and parent >= 0 and states[parent] == OTHER:
+            states[parent] = AROUND
+    return states
+
+
+def train(pages: Iterable[str] | None = None, smooth: float = 0.5) -> TreeModel:
+    """Count the potentials on labelled pages, by default ``TRAINED_ON`` ones put together from parts."""
+    rng, seen, total = random.Random(11), Counter(), np.full(3, 2 * smooth)
+    between, roots = np.full((3, 3), smooth), np.full(3, smooth)
+    for source in pages or (put_together(rng) for _ in range(TRAINED_ON)):
+        page = parse_page(_filled(source, rng))
+        states = _states(page)
+        for parent, state, names in zip(page.parents, states, page.features):
+            total[state] += 1
+            seen.update((name, state) for name in names)
+            if parent >= 0:
+                between[states[parent], state] += 1
+            else:
+                roots[state] += 1
+    weight = {name: np.log([seen[name, s] + smooth for s in range(3)]) - np.log(total) for name in {n for n, _ in seen}}
     return TreeModel(weight, np.log(between / between.sum(axis=1, keepdims=True)), np.log(roots / roots.sum()))
 
 
@@ -192,7 +229,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel | None = None) -> DataF
     """``(page_id, url, text, n_chars)`` for every row of ``pages``.
 
     A null or empty page, or one without an article, has an empty text. Repeated rows are extracted
-    alike; columns other than ``page_id``, ``url`` and ``html`` are ignored.
+    alike; columns other than ``page_id``, ``url`` and ``html`` are ignored; an empty table gives no rows.
     """
     model = model or train()
 
