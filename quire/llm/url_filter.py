@@ -38,7 +38,9 @@ DEFAULT_LIST = (
 
 @dataclass(frozen=True)
 class MinedRule:
-    parts: frozenset[str]
+    """Fits a URL that has one part at least of every set; parts of one set always came together."""
+
+    parts: frozenset[frozenset[str]]
     verdict: str
     confidence: float
 
@@ -66,36 +68,56 @@ def url_parts(host: Column, path: Column) -> Column:
         F.transform(folders, lambda w: F.concat(F.lit("path "), w))))
 
 
+def _frequent_parts(labelled: DataFrame, least: int) -> list:
+    """``(together, verdicts, confidence)``: frequent parts, those with the very same URLs as one row.
+
+    Two parts have the same URLs if these are as many and their hashes add up to the same. A URL has few
+    parts, so few of them can be in a fixed share of all URLs.
+    """
+    row = [F.xxhash64("parts", F.lit(k)).cast("decimal(38,0)") for k in (1, 2)]
+    each = labelled.select(F.explode(F.array_distinct("parts")).alias("part"), "verdict", row[0].alias("a"), row[1].alias("b"))
+    one = each.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b"),
+                                   F.min("verdict").alias("first"), F.max("verdict").alias("last")).filter(F.col("n") >= least)
+    return one.groupBy("n", "a", "b").agg(F.sort_array(F.collect_list("part")).alias("together"),
+                                          F.min("first").alias("first"), F.max("last").alias("last")).collect()
+
+
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> list[MinedRule]:
     """Rules from ``(parts, verdict)``, mined from all rows.
 
     Kept are combinations of parts that occur in a share ``support`` of the URLs and come with one
-    verdict at ``confidence``, unless fewer of their parts say the same as surely.
-    Their number is bounded by the support, whatever the number of URLs.
+    verdict at ``confidence``, unless fewer of their parts say the same as surely. What cannot add
+    such a rule is left out before mining, since FP-growth lists every combination: a part that alone
+    settles the verdict, and all but one of the parts that always come together.
     """
-    if labelled.isEmpty():
+    rows = labelled.count()
+    if not rows:
         return []
-    items = labelled.select(F.array_append("parts", F.concat(F.lit("= "), F.col("verdict"))).alias("items"))
+    groups = _frequent_parts(labelled, -int(-support * rows // 1))
+    kept = [MinedRule(frozenset([frozenset(g.together)]), g.first, 1.0) for g in groups if g.first == g.last]
+    open_groups = {g.together[0]: frozenset(g.together) for g in groups if g.first != g.last}
+    names = F.lit(list(open_groups)) if open_groups else F.array().cast("array<string>")
+    items = labelled.select(F.array_append(F.array_intersect("parts", names), F.concat(F.lit("= "), F.col("verdict"))).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
     pure = found.filter(F.get("consequent", F.lit(0)).startswith("= ")).select(
         "antecedent", F.get("consequent", F.lit(0)).alias("verdict"), "confidence").collect()
-    kept: list[MinedRule] = []
     for r in sorted(pure, key=lambda r: (len(r.antecedent), sorted(r.antecedent))):
-        rule = MinedRule(frozenset(r.antecedent), r.verdict[2:], r.confidence)
+        rule = MinedRule(frozenset(open_groups[part] for part in r.antecedent), r.verdict[2:], r.confidence)
         if not any(k.parts < rule.parts and k.verdict == rule.verdict and k.confidence >= rule.confidence for k in kept):
             kept.append(rule)
     return kept
 
 
 def mined_verdict(parts: Column, rules: list[MinedRule]) -> Column:
-    """Verdict of the surest mined rule whose parts a URL has; ``allow`` where none fits."""
+    """Verdict of the surest mined rule that fits a URL; ``allow`` where none does."""
     index = defaultdict(list)
     for k, rule in enumerate(rules):
-        for part in rule.parts:
-            index[part].append(k)
+        for place, together in enumerate(rule.parts):
+            for part in together:
+                index[part].append((k, place))
 
     def judge(found: list[str]) -> str:
-        hits = Counter(k for part in found for k in index.get(part, ()))
+        hits = Counter(k for k, _ in {hit for part in found for hit in index.get(part, ())})
         full = [rules[k] for k, n in hits.items() if n == len(rules[k].parts)]
         best = max(full, key=lambda r: (r.confidence, len(r.parts), r.verdict), default=None)
         return best.verdict if best else ALLOW

@@ -243,8 +243,10 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([r[f] for r in found], t) for f, t in zip(fields, types)], fields)
 
     ranges = packages.select("path").mapInArrow(places, "path string, start bigint, sizes array<bigint>")
-    # the ranges of large packages are dealt out again, so that no task reads a whole one
-    return ranges.repartition("path", "start").mapInArrow(records, RECORD_TYPE)
+    # the ranges are dealt out again, so that no task reads a whole package; Spark would merge the tiny
+    # rows that name them into few tasks if it were not told a number
+    tasks = max(4 * packages.count(), packages.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(records, RECORD_TYPE)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -253,7 +255,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     One row per page: ``(page_id, payload_bytes, payload_digest, record_type, refers_to)``. Of equal
     payloads of at least 1000 bytes, the page with the largest id is stored and the others refer to
     it. Null pages have an empty payload; rows without an id are always stored; repeated rows give
-    repeated records; other columns are ignored.
+    repeated records; other columns are ignored; an empty table gives no rows.
     """
     return read_archives(write_archives(pages, folder), payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
