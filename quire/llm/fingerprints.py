@@ -26,7 +26,9 @@ def sketch(text: Column, fraction: float = FRACTION) -> Column:
     """Sorted distinct shingle hashes below ``fraction`` of the hash range, as ``array<int>``.
 
     A text of fewer than five words is one shingle. A text whose hashes all lie above the
-    threshold keeps its smallest one, so only a text without words has an empty sketch.
+    threshold keeps its smallest one, so only a text without words has an empty sketch. Such a hash
+    tells equal texts, but not whether a longer text contains this one: at a fraction of a quarter,
+    containment holds from about 20 words on (one text in 100 of that length has no hash below).
     """
     limit = int(fraction * 2 ** HASH_BITS)
 
@@ -41,9 +43,11 @@ def sketch(text: Column, fraction: float = FRACTION) -> Column:
     return let(word_array(text), lambda w: F.when(F.size(w) > 0, hashed(w)).otherwise(F.array().cast("array<int>")))
 
 
-def merge(a: Column, b: Column) -> Column:
-    """The sketch of two texts together."""
-    return F.sort_array(F.array_union(a, b))
+def merge(a: Column, b: Column, fraction: float = FRACTION) -> Column:
+    """The sketch of all shingles of two texts, from their sketches of the same ``fraction``."""
+    limit = int(fraction * 2 ** HASH_BITS)
+    return let(F.sort_array(F.array_union(a, b)), lambda both: F.when(
+        F.get(both, F.lit(0)) < limit, F.filter(both, lambda x: x < limit)).otherwise(F.slice(both, 1, 1)))
 
 
 def containment(a: Column, b: Column) -> Column:

@@ -148,15 +148,17 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, se
 def take_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns.
 
-    Rows that share an id share the copies taken of them as evenly as they divide.
+    Rows that share an id share the copies taken of them as evenly as they divide; rows without an
+    id count as one document where their texts are equal. Null and empty texts are never taken. The
+    texts are shuffled once, by a key that the numbering of rows and the join have in common.
     """
     columns = documents.columns
-    total, rows, of, turn, copy = (unused_name(documents, n) for n in ("total", "rows", "of", "turn", "copy"))
-    taken = mix_documents(documents, weights, seed).groupBy(F.col("doc_id").alias(of)).agg(
-        F.sum("copies").alias(total), F.count(F.lit(1)).alias(rows)).filter(F.col(total) > 0)
-    own = Window.partitionBy("doc_id").orderBy("text")
+    key, total, rows, turn, copy = (unused_name(documents, n) for n in ("key", "total", "rows", "turn", "copy"))
+    keyed = documents.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+    taken = mix_documents(keyed.select(F.col(key).alias("doc_id"), "source", "text"), weights, seed).groupBy(
+        F.col("doc_id").alias(key)).agg(F.sum("copies").alias(total), F.count(F.lit(1)).alias(rows)).filter(F.col(total) > 0)
+    own = Window.partitionBy(key).orderBy("text")
     copies = F.floor(F.col(total) / F.col(rows)) + (F.col(turn) <= F.col(total) % F.col(rows)).cast("int")
-    return (documents.withColumn(turn, F.row_number().over(own))
-            .join(taken, F.col("doc_id").eqNullSafe(F.col(of)))
+    return (keyed.withColumn(turn, F.row_number().over(own)).join(taken, key)
             .withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
             .select(*(F.col(f"`{c}`") for c in columns)))

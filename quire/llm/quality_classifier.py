@@ -34,14 +34,19 @@ FEATURES = ("log_words", "chars_per_word", "upper_share", "digit_share", "symbol
 
 
 def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit key per word from its length and its first and last eight bytes."""
+    """A 64-bit key per word from its length and its first and last eight bytes, and from all bytes of longer ones."""
+    from xxhash import xxh64_intdigest
+
     padded = np.r_[np.zeros(8, np.uint8), data, np.zeros(8, np.uint8)]
     eight = np.ndarray((len(data) + 9,), "<u8", padded, 0, (1,))  # the eight bytes from every position
     size = ends - starts
     cut = (64 - 8 * np.minimum(size, 8)).astype(np.uint64)
     with np.errstate(over="ignore"):
-        return ((eight[starts + 8] << cut) * np.uint64(0x9E3779B97F4A7C15)
+        keys = ((eight[starts + 8] << cut) * np.uint64(0x9E3779B97F4A7C15)
                 ^ (eight[ends] >> cut) * np.uint64(0xC2B2AE3D27D4EB4F) ^ size.astype(np.uint64))
+        for i in np.flatnonzero(size > 16):
+            keys[i] ^= np.uint64(xxh64_intdigest(data[starts[i]:ends[i]]))
+        return keys
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:

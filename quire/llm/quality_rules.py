@@ -17,7 +17,9 @@ from quire.llm.words import let, unused_name, word_array
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish. Prose of any language with spaces
+# between its words repeats short ones, which count as much where they are not in capitals.
+SHORT_WORD = r"\A[\p{Ll}\p{Lo}]{1,3}\z"
 STOP_WORDS = (
     "a and are as at be by for from in is it of on or that the this to was what with "
     "als auch auf das dem den der des die ein eine für im in ist mit nicht sich und von zu "
@@ -90,7 +92,9 @@ def measure_documents(documents: DataFrame, name: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     per_word = let(word_array(text), lambda w: F.struct(
         F.size(w).cast("bigint").alias("n_words"), repeated_words(w).alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("bigint").alias("n_stop_words")))
+        F.greatest(F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))), let(
+            F.filter(w, lambda x: (F.length(x) <= 3) & x.rlike(SHORT_WORD)),
+            lambda short: F.size(short) - F.size(F.array_distinct(short)))).cast("bigint").alias("n_stop_words")))
     counts = _counts(text)
     return (documents
             .select("*", F.explode(F.array(F.struct(
@@ -134,6 +138,6 @@ def judge_documents(documents: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULE
 
 
 def keep_good_documents(documents: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
-    """The documents that pass the rules, with their own columns unchanged."""
+    """The documents that pass the rules, with their own columns unchanged; see ``judge_documents`` for odd rows."""
     name = unused_name(documents, "counts")
     return measure_documents(documents, name).filter(_verdict(rules, name)[1]).drop(name)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from itertools import product
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,11 @@ SYMBOLS = ("insult", "threat", "hint", "target", "negation", "report", "aimed in
 # What a pattern adds to the log odds before any label is seen.
 PRIOR = {"insult": 3.0, "aimed insult": 4.0, "hint": 0.3, "aimed hint": 0.4, "denied hint": 0.0, "quoted hint": 0.1,
          "hint rate": 1.0, "threat": 0.5, "aimed threat": 3.5, "denied": 0.3, "quoted": 0.8}
-MOST_OF_A_PATTERN = 5
 
 WORD = r"[^\W\d_]+(?:'[^\W\d_]+)?"
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 
-# Stems of at least three letters are tried up to this length, besides whole words.
+# A stem is the beginning of a word, of three letters up to so many. Whole words may have any length.
 LONGEST_STEM = 8
 LEAST_DOCUMENTS = 3
 PURITY, HINT_PURITY = 0.95, 0.75
@@ -102,7 +102,7 @@ class Grammar:
     base: float = -3.0
 
     def reader(self):
-        """A function from a text to its counts of each pattern of ``PRIOR``.
+        """A function from a text to how much it has of each pattern of ``PRIOR``: the logarithm of its count.
 
         Different words that hint at an insult count once each for a pattern; from two on that are
         neither denied nor quoted, also per 100 words.
@@ -140,7 +140,7 @@ class Grammar:
             meant = len(hints["hint"] | hints["aimed hint"])
             if meant > 1:
                 counts[places["hint rate"]] = 100 * meant / len(text.split())
-            return [min(c, MOST_OF_A_PATTERN) for c in counts]
+            return [log2(1 + c) for c in counts]  # ten insults weigh more than one, but not ten times as much
 
         return read
 

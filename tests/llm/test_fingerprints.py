@@ -42,6 +42,26 @@ def test_a_passage_is_contained_in_the_long_text_that_quotes_it(spark):
     assert 600 < row.n < 900  # a quarter of 2,996 shingles
 
 
+def test_sketches_and_their_unions_follow_from_all_shingle_hashes(spark):
+    rng = random.Random(8)
+    words = [[rng.choice("abcdefgh") for _ in range(rng.choice([0, 1, 4, 6, 9, 40]))] for _ in range(80)]
+    runs = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set() for w in words]
+    every = sorted(set().union(*runs))
+    table = spark.createDataFrame([(k, list(r)) for k, r in enumerate(every)], "k int, words array<string>")
+    columns = [F.get("words", F.lit(i)) for i in range(5)]
+    hashes = {every[r.k]: r.h for r in table.select("k", F.shiftrightunsigned(F.xxhash64(*columns), 33).alias("h")).collect()}
+
+    def plain(shingles):
+        found = sorted({hashes[s] for s in shingles})
+        return [h for h in found if h < 2 ** 29] or found[:1]
+    pairs = spark.createDataFrame([(i, " ".join(words[i]), " ".join(words[i - 1])) for i in range(80)], "i int, a string, b string")
+    for r in pairs.select("i", sketch(F.col("a")).alias("a"), sketch(F.col("b")).alias("b")).select(
+            "i", "a", merge(F.col("a"), F.col("b")).alias("both"), containment(F.col("a"), F.col("b")).alias("near")).collect():
+        a, b = plain(runs[r.i]), plain(runs[r.i - 1])
+        assert r.a == a and r.both == plain(runs[r.i] | runs[r.i - 1])
+        assert r.near == (len(set(a) & set(b)) / min(len(a), len(b)) if a and b else float(a == b))
+
+
 def test_odd_rows(spark):
     rows = [(None, "x y z"), (None, None), (3, None), (3, "x y z"), (3, "x y z")]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as range", "'t' as tie")
