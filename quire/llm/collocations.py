@@ -29,8 +29,8 @@ from quire.session import stored
 SUPPORT, LONGEST, MOST = 100, 5, 2000
 SHARD_BITS = 3
 SHARDS = 1 << SHARD_BITS
-FILTER_BITS = 27  # 16 MB, however many phrases there are
-BYTES_AT_ONCE, KEYS_AT_ONCE = 2 << 20, 1 << 20
+FILTER_BITS = 26  # 8 MB, however many phrases there are
+BYTES_AT_ONCE, KEYS_AT_ONCE = 1 << 20, 1 << 19
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _ENDS + b"\t", bytes(range(97, 123)) + b"." * len(_ENDS) + b" ")
