@@ -12,10 +12,10 @@ import pandas as pd
 from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quire.functions import xmldoc
-from quire.functions.xmldoc import decode_document, scan_document, wanted_leads
+from quire.functions.xmldoc import decode_document, document_structure, scan_document, wanted_leads
 
 # Ship this module and the parser with the functions themselves, so executors need not have the
 # package installed.
@@ -88,3 +88,19 @@ def _decode(contents: pd.Series) -> pd.Series:
 def decode_xml(content: Column) -> Column:
     """XML file bytes as text, decoded by the encoding the file declares (UTF-8 by default)."""
     return _decode(content)
+
+
+STRUCTURE_TYPE = StructType().add("error", "string").add("paths", ArrayType(
+    StructType().add("xPath", "string").add("n", "long").add("filled", "long")))
+
+
+@pandas_udf(STRUCTURE_TYPE)
+def _structure(contents: pd.Series) -> pd.DataFrame:
+    found = [document_structure(data) for data in contents]
+    return pd.DataFrame({"error": [error for error, _ in found], "paths": [
+        [{"xPath": path, "n": n, "filled": filled} for path, n, filled in paths] for _, paths in found]})
+
+
+def xml_structure(content: Column) -> Column:
+    """Struct ``(error, paths)`` for XML files: every element and attribute path with its counts."""
+    return _structure(content)

@@ -20,6 +20,7 @@ UTF16_BOMS = (b"\xff\xfe", b"\xfe\xff")
 
 _XML_DECLARATION = re.compile(rb"\A<\?xml\s[^>]*\?>")
 _STANDALONE = re.compile(rb"\sstandalone\s*=\s*[\"']yes[\"']")
+_WHITE = " \t\r\n"
 _PARSER_ENCODINGS = ("utf-8", "ascii", "iso8859-1")
 
 # Encoding name in an XML declaration, read from the raw bytes.
@@ -237,6 +238,45 @@ def scan_document(data: bytes | None, wanted: dict[str, str | None] | None = Non
     return None, _finished_nodes(scan.nodes), ("".join(scan.out) if serialise else None)
 
 
+def document_structure(data: bytes | None) -> tuple[str | None, list[tuple[str, int, int]]]:
+    """Every element and attribute path of one document, as ``(path, occurrences, filled ones)``.
+
+    The error is that of ``scan_document``. An element is filled if there is more than white space
+    anywhere below it. Namespace declarations and attributes that only a DTD gives are left out.
+    """
+    error, _, _ = scan_document(data)
+    if error is not None:
+        return error, []
+    counts: dict[str, list[int]] = {}
+    above = [["", False]]
+
+    def count(path: str, filled: bool) -> None:
+        found = counts.setdefault(path, [0, 0])
+        found[0] += 1
+        found[1] += filled
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        path = f"{above[-1][0]}/{name}"
+        for key, value in attributes.items():
+            if key != "xmlns" and not key.startswith("xmlns:"):
+                count(f"{path}/@{key}", bool(value.strip(_WHITE)))
+        above.append([path, False])
+
+    def text(part: str) -> None:
+        above[-1][1] = above[-1][1] or bool(part.strip(_WHITE))
+
+    def end(_: str) -> None:
+        path, filled = above.pop()
+        above[-1][1] = above[-1][1] or filled
+        count(path, filled)
+
+    parser = expat.ParserCreate()
+    parser.specified_attributes = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
+    _parse(parser, _readable(bytes(data)))
+    return None, [(path, *found) for path, found in counts.items()]
+
+
 def _finished_nodes(found: list[dict]) -> list[dict]:
     """Output nodes in document order; each lists the first text of every wanted path below it
     (``kids``, keyed by the path relative to the node), so children need no search later."""

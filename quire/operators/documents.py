@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.xml_columns import decode_xml, parse_xml
+from quire.functions.xml_columns import decode_xml, parse_xml, xml_structure
 from quire.operators.path_filter import files_passing
 from quire.session import spread
 
@@ -144,3 +144,18 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
     return (digests.groupBy("content_sha256")
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.min("path").alias("first_path"))
             .filter(F.col("files") >= 2))
+
+
+def structure_profile(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    """``(xPath, documents, occurrences, maxPerDocument, filled)`` for all paths of the well-formed files.
+
+    Shows what field specs can ask for. A path is written like ``/article/front`` or
+    ``/article/@article-type``; ``filled`` counts occurrences that hold more than white space. Each
+    document is summed up where it is read, and paths combine before the shuffle.
+    """
+    parsed = F.struct(xml_structure(F.col("content")).alias("doc"))
+    split = split_parsed(spread(files).select("path", "length", F.inline(F.array(parsed))), cache)
+    rows = split.rows.select(F.inline("doc.paths")).groupBy("xPath").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("n").alias("occurrences"), F.max("n").alias("maxPerDocument"),
+        F.sum("filled").alias("filled"))
+    return Split(rows, split.quarantine)

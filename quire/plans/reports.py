@@ -543,3 +543,8 @@ def journal_directory(spark, folder, quarantine: str | None = None):
 def article_keywords(spark, folder, quarantine: str | None = None):
     """The ten words that best set each abstract apart."""
     return _accepted(spark, "keywords", lambda cache: catalogue.article_keywords(_files(spark, folder), cache=cache), quarantine)
+
+
+def xml_structure_profile(spark, folder, quarantine: str | None = None):
+    """Every element and attribute path of the article files and how often it occurs."""
+    return _accepted(spark, "structure", lambda cache: documents.structure_profile(_t(spark, folder, "article_files"), cache), quarantine)
