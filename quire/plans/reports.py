@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.columns import TOKEN_PATTERN, utc_year
-from quire.operators import articles, catalogue, documents, manifests, packing, records, spec, store, text, versions
+from quire.operators import articles, catalogue, documents, manifests, packing, records, search, spec, standing, store, text, versions
 from quire.plans import jobs
 from quire.session import fresh_path, spread, stored
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
@@ -74,6 +74,11 @@ def word_file_counts(spark, folder):
     return text.word_file_counts(_t(spark, folder, "text_files"))
 
 
+def text_search_index(spark, folder):
+    """Write the word index of the text files: each word's places in every file that has it."""
+    return search.write_index(_t(spark, folder, "text_files"), fresh_path(spark, "word-index"))
+
+
 def word_count_by_journal(spark, folder):
     """Token counts per folder that holds the text files."""
     return text.word_count_by_folder(_t(spark, folder, "text_files"))
@@ -529,6 +534,11 @@ def coauthor_pairs(spark, folder):
     return catalogue.coauthor_pairs(catalogue.article_catalogue(_files(spark, folder)).rows)
 
 
+def author_standing(spark, folder):
+    """Everyone's standing in the co-author network, with their number of co-authors."""
+    return standing.author_standing(coauthor_pairs(spark, folder))
+
+
 def review_time_by_journal(spark, folder, quarantine: str | None = None):
     """Days from receipt to acceptance per journal: median and 90th percentile."""
     fields = spec.load_spec(_t(spark, folder, "field_specs"), REVIEW_DATES)
