@@ -15,7 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quire.functions import xmldoc
-from quire.functions.xmldoc import decode_document, document_structure, scan_document, wanted_leads
+from quire.functions.xmldoc import decode_document, document_structure, document_text, scan_document, wanted_leads
 
 # Ship this module and the parser with the functions themselves, so executors need not have the
 # package installed.
@@ -104,3 +104,13 @@ def _structure(contents: pd.Series) -> pd.DataFrame:
 def xml_structure(content: Column) -> Column:
     """Struct ``(error, paths)`` for XML files: every element and attribute path with its counts."""
     return _structure(content)
+
+
+@pandas_udf(StructType().add("error", "string").add("text", "string"))
+def _text(contents: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([document_text(data) for data in contents], columns=["error", "text"])
+
+
+def xml_text(content: Column) -> Column:
+    """Struct ``(error, text)`` for XML articles: their readable lines; see ``document_text``."""
+    return _text(content)

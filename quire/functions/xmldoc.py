@@ -21,6 +21,7 @@ UTF16_BOMS = (b"\xff\xfe", b"\xfe\xff")
 _XML_DECLARATION = re.compile(rb"\A<\?xml\s[^>]*\?>")
 _STANDALONE = re.compile(rb"\sstandalone\s*=\s*[\"']yes[\"']")
 _WHITE = " \t\r\n"
+_WHITE_RUN = re.compile(f"[{_WHITE}]+")
 _PARSER_ENCODINGS = ("utf-8", "ascii", "iso8859-1")
 
 # Encoding name in an XML declaration, read from the raw bytes.
@@ -277,6 +278,49 @@ def document_structure(data: bytes | None) -> tuple[str | None, list[tuple[str,
     return None, [(path, *found) for path, found in counts.items()]
 
 
+# Where an article's readable text lies, below the root: its title, and titles and paragraphs of these parts.
+TITLE_PATH = ["front", "article-meta", "title-group", "article-title"]
+TEXT_PARTS = (["front", "article-meta", "abstract"], ["body"])
+TEXT_ELEMENTS = ("title", "p")
+
+
+def document_text(data: bytes | None) -> tuple[str | None, str]:
+    """The readable lines of one article, each ended by LF, in the order in which their elements begin.
+
+    The error is that of ``scan_document``. A title or paragraph inside another is a later line of
+    its own. White space in a line becomes single spaces; empty lines are left out.
+    """
+    error, _, _ = scan_document(data)
+    if error is not None:
+        return error, ""
+    names: list[str] = []
+    lines: list[list[str]] = []
+    open_lines: list[tuple[int, list[str]]] = []
+
+    def start(name: str, _: dict[str, str]) -> None:
+        below = names[1:]
+        names.append(name)
+        inside = bool(open_lines) or any(below[:len(part)] == part for part in TEXT_PARTS)
+        if names[1:] == TITLE_PATH or name in TEXT_ELEMENTS and inside:
+            lines.append([])
+            open_lines.append((len(names), lines[-1]))
+
+    def text(part: str) -> None:
+        if open_lines:
+            open_lines[-1][1].append(part)
+
+    def end(_: str) -> None:
+        if open_lines and open_lines[-1][0] == len(names):
+            open_lines.pop()
+        names.pop()
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, text
+    _parse(parser, _readable(bytes(data)))
+    plain = (_WHITE_RUN.sub(" ", "".join(line)).strip(" ") for line in lines)
+    return None, "".join(f"{line}\n" for line in plain if line)
+
+
 def _finished_nodes(found: list[dict]) -> list[dict]:
     """Output nodes in document order; each lists the first text of every wanted path below it
     (``kids``, keyed by the path relative to the node), so children need no search later."""

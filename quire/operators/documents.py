@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.xml_columns import decode_xml, parse_xml, xml_structure
+from quire.functions.xml_columns import decode_xml, parse_xml, xml_structure, xml_text
 from quire.operators.path_filter import files_passing
 from quire.session import spread
 
@@ -159,3 +159,10 @@ def structure_profile(files: DataFrame, cache: list[DataFrame] | None = None) ->
         F.count(F.lit(1)).alias("documents"), F.sum("n").alias("occurrences"), F.max("n").alias("maxPerDocument"),
         F.sum("filled").alias("filled"))
     return Split(rows, split.quarantine)
+
+
+def plain_texts(files: DataFrame, cache: list[DataFrame] | None = None) -> Split:
+    """``(path, text)``: title, abstract and body of every well-formed article, a line per paragraph."""
+    parsed = F.struct(xml_text(F.col("content")).alias("doc"))
+    split = split_parsed(spread(files).select("path", "length", F.inline(F.array(parsed))), cache)
+    return Split(split.rows.select("path", "doc.text"), split.quarantine)

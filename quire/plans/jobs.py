@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators import articles, manifests, records, spec, store, text
-from quire.operators.documents import files_named, missing_lines
+from quire.operators.documents import files_named, missing_lines, plain_texts
 from quire.operators.ordering import with_position
 from quire.session import check_output, stored
 from quire.sources.files import list_files, read_files
@@ -74,6 +74,27 @@ def line_count_job(files: DataFrame, out: str, mode: str = "errorifexists") -> J
     return JobResult(ranked, counters=counters)
 
 
+def articles_to_text_job(files: DataFrame, out: str, quarantine: str | None = None, mode: str = "errorifexists") -> JobResult:
+    """Write the readable text of every article as plain text files, for the word and line jobs.
+
+    The files hold many articles each, one after the other. Returns ``(path, text)``; malformed
+    documents go to quarantine.
+    """
+    _require(files=files, out=out)
+    spark = files.sparkSession
+    q_path = _quarantine_path(out, quarantine)
+    check_output(spark, out, mode)
+    check_output(spark, q_path, mode)
+    cache: list[DataFrame] = []
+    split = plain_texts(files, cache)
+    texts = stored(split.rows, "article-texts")
+    lines = texts.filter("text != ''").select(F.expr("left(text, length(text) - 1)").alias("value"))  # the writer ends it
+    write_together(spark, mode, (q_path, lambda path: write_parquet(split.quarantine, path, mode=mode)),
+                   (out, lambda path: lines.write.mode("overwrite" if mode == "overwrite" else "errorifexists").text(path)))
+    _release(cache)
+    return JobResult(texts, spark.read.parquet(q_path))
+
+
 def manifest_job(*stores: DataFrame, out: str, mode: str = "errorifexists") -> JobResult:
     """List every stored file and write ``size<TAB>path`` sorted by size, then path bytes.
     Returns ``(position, size, path)``."""

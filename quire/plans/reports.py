@@ -434,6 +434,11 @@ def line_count_job(spark, folder):
     return jobs.line_count_job(_t(spark, folder, "text_files"), fresh_path(spark, "line-count")).rows
 
 
+def articles_to_text_job(spark, folder):
+    """Write the articles as plain text files; returns each article's text."""
+    return jobs.articles_to_text_job(_files(spark, folder), fresh_path(spark, "article-text")).rows
+
+
 def manifest_job(spark, folder):
     """Run the listing job over the whole store; returns (position, size, path)."""
     return jobs.manifest_job(*_stores(spark, folder), out=fresh_path(spark, "manifest")).rows
