@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import articles, manifests, records, spec, store, text
 from quire.operators.documents import files_named, missing_lines, plain_texts
 from quire.operators.ordering import with_position
 from quire.session import check_output, stored
+from quire.sources.bundles import read_bundles
 from quire.sources.files import list_files, read_files
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet, write_together
 from quire.sources.tables import read_manifest_text
@@ -247,7 +248,6 @@ def relocated_manifest_extraction(lines: DataFrame, files: DataFrame, specs: Dat
         "manifest", "line_no", F.lit(None).cast("string").alias("path"), "reason").unionByName(extracted.quarantine))
 
 
-
 def folder_records_job(lines: DataFrame, root: str, store: str, specs: DataFrame, out: str, spec_name: str,
                        zone: str = "UTC", pattern: str = manifests.OLD_HOST, replacement: str = manifests.NEW_HOST,
                        quarantine: str | None = None, mode: str = "errorifexists") -> JobResult:
@@ -281,3 +281,35 @@ def folder_records_job(lines: DataFrame, root: str, store: str, specs: DataFrame
                    (out, lambda path: write_parquet(rows, path, mode=mode)))
     _release(cache)
     return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))
+
+
+BUNDLE_SUFFIX = ".tar.gz"
+
+
+def bundles_to_parquet_job(spark: SparkSession, root: str, store: str, specs: DataFrame, out: str, spec_name: str = "article_info",
+                           quarantine: str | None = None, mode: str = "errorifexists", zone: str = "UTC") -> JobResult:
+    """Extract a spec from the members of the compressed bundles below ``root`` and write them as Parquet.
+
+    One row per accepted member: ``bundle``, the place of its bundle below ``root`` put after
+    ``store`` and without its suffix, ``member`` and the spec's fields. Members are spread over all
+    tasks before they are parsed, as one bundle may hold a large part of them. Malformed members,
+    unreadable dates and broken bundles go to quarantine.
+    """
+    _require(root=root, specs=specs, out=out)
+    fields = spec.load_spec(specs, spec_name)
+    q_path = _quarantine_path(out, quarantine)
+    check_output(spark, out, mode)
+    check_output(spark, q_path, mode)
+    place = F.substr("bundle", F.lit(len(root.rstrip("/")) + 1))
+    name = F.concat(F.lit(store.rstrip("/")), F.left(place, F.length(place) - len(BUNDLE_SUFFIX)))
+    members = read_bundles(spark, root, BUNDLE_SUFFIX).withColumn("bundle", name).repartition("bundle", "member", "length")
+    # a broken bundle comes as a row without content, which the parser rejects like a malformed member
+    files = members.select(F.struct("bundle", "member", "broken").alias("path"), "length", "content")
+    cache: list[DataFrame] = []
+    extracted = spec.extract_fields(files, fields, path_name=_PATH, cache=cache, zone=zone)
+    rows = extracted.rows.select(f"{_PATH}.bundle", f"{_PATH}.member", *[F.col(f"`{f.name}`") for f in fields])
+    rejected = extracted.quarantine.select("path.bundle", "path.member", F.coalesce("path.broken", "reason").alias("reason"))
+    write_together(spark, mode, (q_path, lambda path: write_parquet(rejected, path, mode=mode)),
+                   (out, lambda path: write_parquet(rows, path, mode=mode)))
+    _release(cache)
+    return JobResult(spark.read.parquet(out), spark.read.parquet(q_path))

@@ -104,6 +104,18 @@ def _reader(root: str, most: int):
     return read_batches
 
 
+def deal_by_size(listed: DataFrame) -> DataFrame:
+    """Rows with ``path`` and ``length``, dealt to tasks so that their files' sizes add up to about the same."""
+    listed = stored(listed, "files-to-read")
+    weighed = listed.withColumn("length", F.col("length") + OPEN_BYTES)
+    total = weighed.agg(F.sum("length")).first()[0] or 0
+    half = max(1, min(TASK_BYTES // 2, -(-total // listed.sparkSession.sparkContext.defaultParallelism)))
+    places = stored(assign_containers(weighed, half), "tasks")
+    tasks = (places.agg(F.max("container")).first()[0] or 0) + 1
+    return (listed.join(places, "path").repartitionById(tasks, F.col("container").cast("int"))
+            .select(*listed.columns))
+
+
 def read_files(spark: SparkSession, root: str, text: bool = False, only: DataFrame | None = None,
                listing: DataFrame | None = None) -> DataFrame:
     """The files below ``root`` as ``(path, length, modification_time, content)``: the shape of
@@ -119,15 +131,7 @@ def read_files(spark: SparkSession, root: str, text: bool = False, only: DataFra
         "path", F.col("size").alias("length"), "modification_time")
     if only is not None:
         listed = listed.join(only.select("path"), "path", "left_semi")
-    listed = stored(listed, "files-to-read")
-    weighed = listed.withColumn("length", F.col("length") + OPEN_BYTES)
-    total = weighed.agg(F.sum("length")).first()[0] or 0
-    half = max(1, min(TASK_BYTES // 2, -(-total // spark.sparkContext.defaultParallelism)))
-    places = stored(assign_containers(weighed, half), "tasks")
-    tasks = (places.agg(F.max("container")).first()[0] or 0) + 1
-    listed = (listed.join(places, "path").repartitionById(tasks, F.col("container").cast("int"))
-              .select("path", "length", "modification_time"))
-    files = listed.mapInArrow(_reader(root, READ_BYTES), "path string, length bigint, modification_time timestamp, content binary")
+    files = deal_by_size(listed).mapInArrow(_reader(root, READ_BYTES), "path string, length bigint, modification_time timestamp, content binary")
     if text:
         files = files.withColumn("content", F.col("content").cast("string"))
     return files
