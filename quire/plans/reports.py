@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.columns import TOKEN_PATTERN, utc_year
-from quire.operators import articles, catalogue, documents, manifests, packing, records, search, spec, standing, store, text, versions
+from quire.operators import articles, catalogue, documents, manifests, packing, records, related, search, spec, standing, store, text, versions
 from quire.plans import jobs
 from quire.session import fresh_path, spread, stored
 from quire.sources.sinks import avro_schema_json, read_avro, write_avro, write_pairs, write_parquet
@@ -560,6 +560,12 @@ def article_keywords(spark, folder, quarantine: str | None = None):
     return _accepted(spark, "keywords", lambda cache: catalogue.article_keywords(_files(spark, folder), cache=cache), quarantine)
 
 
+def similar_articles(spark, folder, quarantine: str | None = None):
+    """For each article the ten others whose abstracts are most like its own."""
+    texts = _accepted(spark, "abstracts", lambda cache: catalogue.abstract_words(_files(spark, folder), cache), quarantine)
+    return related.similar_texts(texts)
+
+
 def xml_structure_profile(spark, folder, quarantine: str | None = None):
     """Every element and attribute path of the article files and how often it occurs."""
     return _accepted(spark, "structure", lambda cache: documents.structure_profile(_t(spark, folder, "article_files"), cache), quarantine)
