@@ -12,6 +12,11 @@ files. Examples::
     python -m quire avro-to-parquet out/records out/flat
     python -m quire xml-to-parquet manifest_lines.parquet article_files.parquet out/articles
     python -m quire resume-xml-to-parquet manifest_lines.parquet article_files.parquet out/articles work/
+    python -m quire articles-to-text --files /corpus/articles out/text
+    python -m quire bundles-to-parquet /corpus/bundles spec.json out/records
+    python -m quire mirror /corpus/articles hdfs://backup/corpus/articles
+    python -m quire index-words --files /corpus/text out/index
+    python -m quire find-phrase out/index "growth of beans"
     python -m quire stream-word-count landing/ out/counts state/words
 
 Streaming jobs read ``<folder>/<table>*.parquet`` files as they arrive, process what is there,
@@ -29,10 +34,12 @@ from pyspark.sql.types import StructType
 
 from quire.operators import records
 from quire.operators.manifests import NEW_HOST, OLD_HOST, parse_manifest_space
+from quire.operators.search import find_phrase, write_index
 from quire.operators.spec import field_coverage, load_spec, specs_from_json
 from quire.plans import jobs
 from quire.plans.resumable import run_resumable
 from quire.sources.files import list_files, read_files
+from quire.sources.mirror import mirror_folder
 from quire.sources.sinks import read_avro
 from quire.sources.tables import read_manifest_text
 from quire.streaming import incremental
@@ -86,6 +93,12 @@ def build_parser() -> argparse.ArgumentParser:
     job("xml-to-parquet", "manifest", "store", "output", manifest=True)
     job("resume-xml-to-parquet", "manifest", "store", "output", "work", manifest=True).add_argument(
         "--unit-bytes", type=int, default=None, help="bytes of files in a restartable unit (default: 128 GiB)")
+    job("articles-to-text", "input", "output")
+    job("bundles-to-parquet", "bundles", "spec", "output", files=False).add_argument(
+        "--spec-name", default=None, help="spec in a field_specs table (default: a JSON spec file)")
+    job("mirror", "source", "target", files=False)
+    job("index-words", "input", "output")
+    job("find-phrase", "index", "phrase", files=False)
     for name, table in (("stream-word-count", "text_files"), ("stream-line-counters", "text_files"),
                         ("stream-articles", "article_files"), ("stream-listing", "text_files")):
         sub = job(name, "folder", "output", "checkpoint", files=False)
@@ -130,6 +143,21 @@ def run(argv: list[str], spark: SparkSession | None = None) -> jobs.JobResult:
         rows = run_resumable(_manifest(spark, args.manifest, args.text_manifest), _table(spark, args.store, files),
                              args.output, args.work, unit_bytes=args.unit_bytes)
         result = jobs.JobResult(rows, spark.read.parquet(f"{args.output}.quarantine"))
+    elif args.job == "articles-to-text":
+        result = jobs.articles_to_text_job(_table(spark, args.input, files), args.output, mode=args.mode)
+    elif args.job == "bundles-to-parquet":
+        specs = spark.read.parquet(args.spec) if args.spec_name else specs_from_json(spark, args.spec)
+        result = jobs.bundles_to_parquet_job(spark, args.bundles, args.bundles, specs, args.output, args.spec_name or "spec", mode=args.mode)
+    elif args.job == "mirror":
+        result = jobs.JobResult(mirror_folder(spark, args.source, args.target))
+        for row in result.rows.groupBy("action").count().orderBy("action").collect():
+            print(json.dumps(row.asDict()))
+    elif args.job == "index-words":
+        result = jobs.JobResult(write_index(_table(spark, args.input, files, text=True), args.output, args.mode))
+    elif args.job == "find-phrase":
+        result = jobs.JobResult(find_phrase(spark.read.parquet(args.index), args.phrase))
+        for row in result.rows.toLocalIterator():
+            print(json.dumps(row.asDict()))
     elif args.job == "xml-to-parquet":
         lines = _manifest(spark, args.manifest, args.text_manifest)
         store, paths = _store(spark, args.store, lines, files)

@@ -13,7 +13,7 @@ from quire.operators import text
 from quire.plans.jobs import articles_to_text_job
 from quire.sources.files import read_files
 from quire.sources.tables import read_table
-from tests.samples import article_files, article_variants
+from samples import article_files, article_variants
 
 
 def lines_of(root):

@@ -9,7 +9,7 @@ import pytest
 
 from quire.plans.jobs import bundles_to_parquet_job
 from quire.sources.bundles import read_members
-from tests.samples import article_variants
+from samples import article_variants
 
 
 def packed(members, kind=tarfile.PAX_FORMAT):
