@@ -1,12 +1,14 @@
 """Arrow-batched Python columns around ``xmldoc``: the only per-document Python in the library.
 
 Each runs one expat pass per document inside an executor task; the rows stay partitioned as
-Spark read them and nothing is collected.
+Spark read them and nothing is collected. What is found in a document takes many times its bytes
+in Python, so it is handed on for a few documents at a time, however many Spark sends together.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import SparkContext, cloudpickle
@@ -22,9 +24,25 @@ from quire.functions.xmldoc import decode_document, document_structure, document
 cloudpickle.register_pickle_by_value(xmldoc)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PIECE_BYTES = 1024 * 1024  # of documents whose results are held together
+
 NODE_TYPE = "struct<id:int,key:string,text:string,anc:array<int>,kids:array<struct<path:string,text:string>>>"
 
 
+def pieces(batches: Iterator[pd.Series], most: int = PIECE_BYTES) -> Iterator[list[bytes | None]]:
+    """The documents of all batches in order, in lists that end once they hold ``most`` bytes."""
+    for contents in batches:
+        piece, held = [], 0
+        for data in contents:
+            piece.append(data)
+            held += len(data or b"") + 1000  # tiny documents have results too
+            if held >= most:
+                yield piece
+                piece, held = [], 0
+        if piece:
+            yield piece
+
+
 def node_fields(wanted: dict[str, str | None]) -> dict[str, str]:
     """The struct field that holds the nodes of each wanted path."""
     return {path: f"n{i}" for i, path in enumerate(wanted)}
@@ -62,27 +80,29 @@ def _parser(wanted: dict[str, str | None], serialise: bool):
     fields = node_fields(wanted)
 
     @pandas_udf(parsed_type(wanted))
-    def _parse(contents: pd.Series) -> pd.DataFrame:
-        errors, nodes, xmls = [], [], []
-        for data in contents:
-            error, found, xml = scan_document(data, wanted, serialise, leads)
-            errors.append(error)
-            xmls.append(xml)
-            grouped = {name: [] for name in fields.values()}
-            for node in found:
-                grouped[fields[node.pop("path")]].append(node)
-            nodes.append(grouped)
-        columns = {"error": errors, "xml": xmls}
-        if wanted:
-            columns["nodes"] = nodes
-        return pd.DataFrame(columns)
+    def _parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for piece in pieces(batches):
+            errors, nodes, xmls = [], [], []
+            for data in piece:
+                error, found, xml = scan_document(data, wanted, serialise, leads)
+                errors.append(error)
+                xmls.append(xml)
+                grouped = {name: [] for name in fields.values()}
+                for node in found:
+                    grouped[fields[node.pop("path")]].append(node)
+                nodes.append(grouped)
+            columns = {"error": errors, "xml": xmls}
+            if wanted:
+                columns["nodes"] = nodes
+            yield pd.DataFrame(columns)
 
     return _parse
 
 
 @pandas_udf(StringType())
-def _decode(contents: pd.Series) -> pd.Series:
-    return pd.Series([None if data is None else decode_document(bytes(data)) for data in contents])
+def _decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for piece in pieces(batches):
+        yield pd.Series([None if data is None else decode_document(bytes(data)) for data in piece])
 
 
 def decode_xml(content: Column) -> Column:
@@ -95,10 +115,11 @@ STRUCTURE_TYPE = StructType().add("error", "string").add("paths", ArrayType(
 
 
 @pandas_udf(STRUCTURE_TYPE)
-def _structure(contents: pd.Series) -> pd.DataFrame:
-    found = [document_structure(data) for data in contents]
-    return pd.DataFrame({"error": [error for error, _ in found], "paths": [
-        [{"xPath": path, "n": n, "filled": filled} for path, n, filled in paths] for _, paths in found]})
+def _structure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for piece in pieces(batches):
+        found = [document_structure(data) for data in piece]
+        yield pd.DataFrame({"error": [error for error, _ in found], "paths": [
+            [{"xPath": path, "n": n, "filled": filled} for path, n, filled in paths] for _, paths in found]})
 
 
 def xml_structure(content: Column) -> Column:
@@ -107,8 +128,9 @@ def xml_structure(content: Column) -> Column:
 
 
 @pandas_udf(StructType().add("error", "string").add("text", "string"))
-def _text(contents: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([document_text(data) for data in contents], columns=["error", "text"])
+def _text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for piece in pieces(batches):
+        yield pd.DataFrame([document_text(data) for data in piece], columns=["error", "text"])
 
 
 def xml_text(content: Column) -> Column:
